@@ -36,6 +36,32 @@ def profile_violations() -> Column:
     )
 
 
+def check_soreness(soreness_entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(valid, quarantine)`` of soreness writes; exact repeats give one quarantine row."""
+    rows = soreness_entries.distinct().withColumn("violations", soreness_violations())
+    bad = F.size("violations") > 0
+    quarantine = rows.filter(bad).select(
+        F.lit("soreness_entries").alias("source_table"),
+        "athlete_id",
+        F.col("written_at").alias("record_time"),
+        "violations",
+    )
+    return rows.filter(~bad).drop("violations"), quarantine
+
+
+def check_profiles(profile_updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(valid, quarantine)`` of profile updates; exact repeats give one quarantine row."""
+    rows = profile_updates.distinct().withColumn("violations", profile_violations())
+    bad = F.size("violations") > 0
+    quarantine = rows.filter(bad).select(
+        F.lit("profile_updates").alias("source_table"),
+        "athlete_id",
+        F.col("updated_at").alias("record_time"),
+        "violations",
+    )
+    return rows.filter(~bad).drop("violations"), quarantine
+
+
 def validate_records(soreness_entries: DataFrame, profile_updates: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Split athlete-entered rows into valid ones and a quarantine.
 
@@ -43,25 +69,9 @@ def validate_records(soreness_entries: DataFrame, profile_updates: DataFrame) ->
     holds one row per distinct failing input row: ``source_table``,
     ``athlete_id``, ``record_time`` and the sorted distinct ``violations``.
     """
-    sore = soreness_entries.distinct().withColumn("violations", soreness_violations())
-    prof = profile_updates.distinct().withColumn("violations", profile_violations())
-    bad = F.size("violations") > 0
-    quarantine = sore.filter(bad).select(
-        F.lit("soreness_entries").alias("source_table"),
-        "athlete_id",
-        F.col("written_at").alias("record_time"),
-        "violations",
-    ).unionByName(
-        prof.filter(bad).select(
-            F.lit("profile_updates").alias("source_table"),
-            "athlete_id",
-            F.col("updated_at").alias("record_time"),
-            "violations",
-        )
-    )
-    valid_sore = sore.filter(~bad).drop("violations")
-    valid_prof = prof.filter(~bad).drop("violations")
-    return valid_sore, valid_prof, quarantine
+    valid_sore, sore_q = check_soreness(soreness_entries)
+    valid_prof, prof_q = check_profiles(profile_updates)
+    return valid_sore, valid_prof, sore_q.unionByName(prof_q)
 
 
 def valid_profile_rows(profile_updates: DataFrame) -> DataFrame:
