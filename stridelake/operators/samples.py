@@ -54,10 +54,18 @@ def first_landing(run_records: DataFrame) -> DataFrame:
 
 
 def load_samples(run_records: DataFrame) -> DataFrame:
-    """Decoded run records -> the clean samples table (see module doc)."""
+    """Decoded run records -> the clean samples table (see module doc).
+
+    Records of one run sharing a timestamp collapse to one; when they differ,
+    the greatest record (compared field by field, NULL smallest) is kept, so
+    every run of the job keeps the same one.
+    """
     first = first_landing(run_records)
     cleaned = first.select(*[_clean(first, c) for c in SAMPLE_COLUMNS])
-    return cleaned.dropDuplicates(["athlete_id", "activity_id", "timestamp"])
+    key = ["athlete_id", "activity_id", "timestamp"]
+    rest = [c for c in SAMPLE_COLUMNS if c not in key]
+    kept = cleaned.groupBy(*key).agg(F.max(F.struct(*rest)).alias("_r"))
+    return kept.select(*key, *[F.col("_r")[c].alias(c) for c in rest])
 
 
 def month_of(ts: Column) -> Column:

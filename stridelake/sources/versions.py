@@ -27,5 +27,10 @@ def newest_by(df: DataFrame, keys: Sequence[str], order: Column | Sequence[Colum
 
 
 def current_version(df: DataFrame, keys: Sequence[str] = ("athlete_id", "file_name")) -> DataFrame:
-    """Per document key, the row with the greatest ``landed_at``; exact repeats collapse."""
-    return newest_by(df, keys, F.col("landed_at"))
+    """Per document key, the row with the greatest ``landed_at``; exact repeats collapse.
+
+    Differing rows landed at the same instant are resolved by comparing the
+    rows themselves, so repeated runs always keep the same version.
+    """
+    rest = [c for c in df.columns if c not in keys and c != "landed_at"]
+    return newest_by(df, keys, [F.col("landed_at"), F.struct(*rest)])
