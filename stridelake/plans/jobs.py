@@ -25,20 +25,39 @@ from stridelake.sources.store import new_run_folder
 # ---------------------------------------------------------------- samples
 
 
-def load_new_runs(run_records: DataFrame, samples_path: str) -> int:
-    """Append the clean samples of runs not yet in ``samples_path``; returns the rows appended.
-
-    A run already loaded is skipped whole, so later landings of it are ignored
-    and a rerun appends nothing.
+def load_new_runs(run_records: DataFrame, samples_path: str) -> None:
+    """Append the clean samples of each run's first landing to ``samples_path``.
+
+    A ledger beside the table (``<samples_path>_runs``) records each loaded
+    run with the time of its first landing. For a run already in the ledger,
+    only rows of that same landing are appended, and only timestamps not yet
+    in samples, so the rest of a landing split across batches still arrives
+    while later landings, replayed batches and reruns append nothing. The
+    ledger is written before the samples: a failure between the two writes is
+    repaired by the replay.
     """
     spark = run_records.sparkSession
-    fresh = clean_samples(run_records)
+    ledger_path = f"{samples_path}_runs"
+    batch_first = run_records.groupBy(*RUN).agg(F.min("landed_at").alias("_batch_first"))
+    ledger = read_table(spark, ledger_path)
+    if ledger is None:
+        known = spark.createDataFrame([], "athlete_id bigint, activity_id string, first_landed_at timestamp_ntz")
+    else:
+        known = ledger.join(batch_first.select(*RUN), RUN, "left_semi")
+    runs = batch_first.join(known, RUN, "left").select(
+        *RUN,
+        F.coalesce("first_landed_at", "_batch_first").alias("first_landed_at"),
+        F.col("first_landed_at").isNotNull().alias("_known"),
+    )
+    fresh_runs = runs.filter(~F.col("_known")).select(*RUN, "first_landed_at")
+    fresh_runs.write.mode("append").parquet(ledger_path)
+    first = run_records.join(runs, RUN, "inner").filter(F.col("landed_at") == F.col("first_landed_at"))
+    rows = clean_samples(first.drop("first_landed_at", "_known"))
     existing = read_table(spark, samples_path)
     if existing is not None:
-        fresh = fresh.join(existing.select(*RUN).distinct(), RUN, "left_anti")
-    before = existing.count() if existing is not None else 0
-    write_table(fresh, samples_path, "samples", mode="append")
-    return read_table(spark, samples_path).count() - before
+        seen = existing.join(known.select(*RUN), RUN, "left_semi").select(*RUN, "timestamp")
+        rows = rows.join(seen, [*RUN, "timestamp"], "left_anti")
+    write_table(rows, samples_path, "samples", mode="append")
 
 
 def load_samples(spark: SparkSession, root: str, out: str | None = None, params: Params = REPORT) -> DataFrame:
