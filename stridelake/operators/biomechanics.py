@@ -14,7 +14,18 @@ from pyspark.sql import functions as F
 from stridelake.functions.bands import band
 from stridelake.functions.rounding import half_even, half_up
 from stridelake.functions.text import pace_text
-from stridelake.operators.runs import RUN, ZONES, ms_between, newest, zone_distribution
+from stridelake.operators.runs import (
+    RUN,
+    ZONES,
+    broadcast_thresholds,
+    ms_between,
+    newest,
+    with_zone,
+    zone_count_columns,
+    zone_counts_by_histogram,
+    zone_pct_columns,
+    zone_shares,
+)
 
 def moving_samples(samples: DataFrame) -> DataFrame:
     """Samples taken while running: cadence above 0 and speed above 0.5 m/s."""
@@ -24,13 +35,13 @@ def moving_samples(samples: DataFrame) -> DataFrame:
 def run_biomechanics(samples: DataFrame, profiles: DataFrame, limit: int | None = 3) -> DataFrame:
     """Means, spreads, extremes, zone shares and thirds of each athlete's newest runs.
 
-    ``limit=None`` measures every run.
+    ``limit=None`` measures every run. Every run is measured in one pass over
+    the samples (numbering reuses the samples' run partitioning and order) and
+    the newest runs are picked from the per-run rows, so the samples are not
+    scanned a second time to find them.
     """
     moving = moving_samples(samples)
-    if limit is not None:
-        starts = moving.groupBy(*RUN).agg(F.min("timestamp").alias("start"))
-        chosen = newest(starts, limit, start="start")
-        moving = moving.join(chosen.select(*RUN), RUN, "left_semi")
+    thresholds = broadcast_thresholds(profiles)
 
     by_time = Window.partitionBy(*RUN).orderBy("timestamp")
     whole = Window.partitionBy(*RUN)
@@ -44,7 +55,12 @@ def run_biomechanics(samples: DataFrame, profiles: DataFrame, limit: int | None
     def third(cond: Column, col: Column) -> Column:
         return F.avg(F.when(cond, col))
 
+    zone_counts = []
+    if thresholds is not None:
+        numbered = with_zone(numbered, thresholds)
+        zone_counts = zone_count_columns()
     runs = numbered.groupBy(*RUN).agg(
+        *zone_counts,
         F.min("timestamp").alias("run_date"),
         F.max("timestamp").alias("_end"),
         F.max("distance").alias("total_distance_m"),
@@ -77,8 +93,14 @@ def run_biomechanics(samples: DataFrame, profiles: DataFrame, limit: int | None
         half_up(third(last, F.col("stance_time")), 0).alias("gct_last_third_ms"),
         half_up(F.max("enhanced_altitude") - F.min("enhanced_altitude"), 1).alias("elevation_range_m"),
     )
-    zones = zone_distribution(moving, profiles)
-    out = runs.join(zones, RUN, "left").withColumn(
+    if limit is not None:
+        runs = newest(runs, limit, start="run_date")
+    if thresholds is not None:
+        out = runs.select("*", *zone_pct_columns())
+    else:
+        chosen = moving.join(runs.select(*RUN), RUN, "left_semi")
+        out = runs.join(zone_shares(zone_counts_by_histogram(chosen, profiles)), RUN, "left")
+    out = out.withColumn(
         "duration_min", ms_between(F.col("run_date"), F.col("_end")) / 60000.0
     )
     return out.select(

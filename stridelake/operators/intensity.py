@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.dates import week_start
 from stridelake.functions.rounding import half_even, half_up
-from stridelake.operators.runs import RUN, ZONES, ms_between, with_edges, zone_counts
+from stridelake.operators.runs import (
+    RUN,
+    ZONES,
+    broadcast_thresholds,
+    ms_between,
+    with_edges,
+    with_zone,
+    zone_count_columns,
+    zone_counts_by_histogram,
+)
 
 WEEKLY_COLUMNS = ["athlete_id", "week_start", *[f"z{k}_min" for k in ZONES], "total_min", "source"]
 
@@ -27,14 +36,24 @@ def newest_weeks(df: DataFrame, weeks: int, col: str = "week_start") -> DataFram
 
 
 def weekly_intensity_samples(samples: DataFrame, profiles: DataFrame, as_of, weeks: int = 2) -> DataFrame:
-    """Minutes per zone and week from the samples themselves, newest ``weeks`` weeks."""
+    """Minutes per zone and week from the samples themselves, newest ``weeks`` weeks.
+
+    One aggregation per (run, week) gives the zone counts and the time span;
+    each run's weight (duration / sample count) then comes from a window over
+    those few rows per run, so the samples are read and shuffled once.
+    """
     day = F.to_date("timestamp")
-    hr = samples.filter(F.col("heart_rate").isNotNull() & (day <= F.lit(as_of)))
-    per_run = hr.groupBy(*RUN).agg(
-        (ms_between(F.min("timestamp"), F.max("timestamp")) / 60000.0 / F.count(F.lit(1))).alias("_w")
-    )
-    counts = zone_counts(hr.withColumn("week_start", week_start(day)), profiles, keys=[*RUN, "week_start"])
-    weighted = counts.join(per_run, RUN, "inner")
+    hr = samples.filter(F.col("heart_rate").isNotNull() & (day <= F.lit(as_of))).withColumn("week_start", week_start(day))
+    keys = [*RUN, "week_start"]
+    span = [F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")]
+    thresholds = broadcast_thresholds(profiles)
+    if thresholds is not None:
+        per_week = with_zone(hr, thresholds).groupBy(*keys).agg(*span, *zone_count_columns())
+    else:
+        per_week = zone_counts_by_histogram(hr, profiles, keys).join(hr.groupBy(*keys).agg(*span), keys)
+    run = Window.partitionBy(*RUN)
+    minutes = ms_between(F.min("_first").over(run), F.max("_last").over(run)) / 60000.0
+    weighted = per_week.withColumn("_w", minutes / F.sum("n").over(run))
     weekly = weighted.groupBy("athlete_id", "week_start").agg(
         *[F.sum(F.col(f"n_z{k}") * F.col("_w")).alias(f"z{k}_min") for k in ZONES]
     )

@@ -5,10 +5,13 @@ Every aggregation here groups by run first. Samples arrive partitioned by run
 done only on per-run rows, never on raw samples, so an account holding a large
 share of all runs does not land its samples in one task.
 
-Heart-rate zones need the athlete's threshold. Rather than joining the
-athletes table onto every sample, each run is first reduced to a histogram of
-its heart rates (at most a few hundred rows per run) and only that histogram
-meets the athletes table.
+Heart-rate zones need the athlete's threshold. The per-athlete threshold
+table is broadcast to the tasks when a bounded count proves it small (one row
+per athlete, ``BROADCAST_MAX_ROWS`` at most); a broadcast join keeps the
+samples' run partitioning, so zone counts fold into the same per-run
+aggregation as every other figure and the samples shuffle once. Beyond that
+bound, each run is first reduced to a histogram of its heart rates (a few
+hundred rows per run) and only the histogram meets the athletes table.
 """
 
 from __future__ import annotations
@@ -31,11 +34,40 @@ def ms_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MILLISECOND", start, end).cast("double")
 
 
+# Largest threshold table (rows, one per athlete) that is broadcast to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
 def athlete_thresholds(profiles: DataFrame) -> DataFrame:
     """``athlete_id, lthr`` from merged profiles."""
     return profiles.select("athlete_id", "lthr")
 
 
+def broadcast_thresholds(profiles: DataFrame, max_rows: int | None = None) -> DataFrame | None:
+    """The threshold table marked for broadcast when it has at most ``max_rows`` rows, else None.
+
+    ``max_rows`` defaults to ``BROADCAST_MAX_ROWS``. The check counts at most
+    ``max_rows + 1`` rows, so it stays cheap however large the table is.
+    """
+    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    thresholds = athlete_thresholds(profiles)
+    if thresholds.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(thresholds)
+    return None
+
+
+def with_zone(df: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Add ``_zone`` (1..5, NULL without HR) from a broadcast threshold table."""
+    joined = df.join(thresholds, "athlete_id", "left")
+    edges = zone_edges(F.col("lthr"))
+    return joined.withColumn("_zone", zone_of(F.col("heart_rate"), edges)).drop("lthr")
+
+
+def zone_count_columns(zone: str = "_zone") -> list[Column]:
+    """Aggregates ``n`` (all rows) and ``n_z1..n_z5`` over rows carrying a zone column."""
+    return [F.count(F.lit(1)).alias("n"), *[F.count_if(F.col(zone) == k).alias(f"n_z{k}") for k in ZONES]]
+
+
 def with_edges(df: DataFrame, profiles: DataFrame, keep_lthr: bool = False) -> DataFrame:
     """Attach zone edges ``e1..e4`` for each row's athlete (defaults without a threshold)."""
     joined = df.join(athlete_thresholds(profiles), "athlete_id", "left")
@@ -47,6 +79,14 @@ def with_edges(df: DataFrame, profiles: DataFrame, keep_lthr: bool = False) -> D
 
 def zone_counts(samples: DataFrame, profiles: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
     """Per group of ``keys``: ``n`` samples (NULL heart rates included) and ``n_z1..n_z5``."""
+    thresholds = broadcast_thresholds(profiles)
+    if thresholds is not None:
+        return with_zone(samples, thresholds).groupBy(*keys).agg(*zone_count_columns())
+    return zone_counts_by_histogram(samples, profiles, keys)
+
+
+def zone_counts_by_histogram(samples: DataFrame, profiles: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
+    """``zone_counts`` for athlete tables too large to broadcast: histogram first, then join."""
     hist = samples.groupBy(*keys, "heart_rate").agg(F.count(F.lit(1)).alias("_n"))
     edged = with_edges(hist, profiles)
     zone = zone_of(F.col("heart_rate"), [F.col(f"e{i}") for i in (1, 2, 3, 4)])
@@ -58,9 +98,7 @@ def zone_counts(samples: DataFrame, profiles: DataFrame, keys: Sequence[str] = R
 
 def zone_shares(counts: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
     """``pct_z1..pct_z5`` = 100 x zone count / all samples, half away from zero to 1 place."""
-    return counts.select(
-        *keys, *[half_up(F.lit(100.0) * F.col(f"n_z{k}") / F.col("n"), 1).alias(f"pct_z{k}") for k in ZONES]
-    )
+    return counts.select(*keys, *zone_pct_columns())
 
 
 def zone_distribution(samples: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -93,7 +131,7 @@ def run_summary(samples: DataFrame) -> DataFrame:
 
 def recent_runs(samples: DataFrame, profiles: DataFrame, limit: int = 4) -> DataFrame:
     """Each athlete's ``limit`` newest runs with duration, distance, power, HR, zones and form means."""
-    runs = samples.groupBy(*RUN).agg(
+    stats = [
         F.min("timestamp").alias("run_date"),
         F.max("timestamp").alias("_end"),
         F.max("distance").alias("total_distance_meters"),
@@ -109,13 +147,17 @@ def recent_runs(samples: DataFrame, profiles: DataFrame, limit: int = 4) -> Data
         F.avg("stance_time").alias("avg_stance_time_ms"),
         F.avg("temperature").alias("avg_temperature_c"),
         F.avg("enhanced_altitude").alias("avg_altitude_m"),
-    )
-    chosen = newest(runs, limit, start="run_date")
-    chosen_samples = samples.join(chosen.select(*RUN), RUN, "left_semi")
-    zones = zone_distribution(chosen_samples, profiles)
-    out = chosen.join(zones, RUN, "left").withColumn(
-        "duration_minutes", ms_between(F.col("run_date"), F.col("_end")) / 60000.0
-    )
+    ]
+    thresholds = broadcast_thresholds(profiles)
+    if thresholds is not None:
+        runs = with_zone(samples, thresholds).groupBy(*RUN).agg(*stats, *zone_count_columns())
+        chosen = newest(runs, limit, start="run_date")
+        out = chosen.select("*", *zone_pct_columns())
+    else:
+        chosen = newest(samples.groupBy(*RUN).agg(*stats), limit, start="run_date")
+        zones = zone_shares(zone_counts_by_histogram(samples.join(chosen.select(*RUN), RUN, "left_semi"), profiles))
+        out = chosen.join(zones, RUN, "left")
+    out = out.withColumn("duration_minutes", ms_between(F.col("run_date"), F.col("_end")) / 60000.0)
     return out.select(
         *RUN,
         "run_date",
@@ -137,6 +179,11 @@ def recent_runs(samples: DataFrame, profiles: DataFrame, limit: int = 4) -> Data
     )
 
 
+def zone_pct_columns() -> list[Column]:
+    """``pct_z1..pct_z5`` from ``n`` and ``n_z1..n_z5``: half away from zero to 1 place."""
+    return [half_up(F.lit(100.0) * F.col(f"n_z{k}") / F.col("n"), 1).alias(f"pct_z{k}") for k in ZONES]
+
+
 def hr_profile(samples: DataFrame, profiles: DataFrame) -> DataFrame:
     """Highest observed HR, an aerobic ceiling at 80% of it, and zone ranges when LTHR is set."""
     seen = samples.groupBy("athlete_id").agg(F.max("heart_rate").alias("max_hr_observed"))
