@@ -63,6 +63,23 @@ def training_flags(
     )
 
 
+def assemble(athletes: DataFrame, panels: list[DataFrame]) -> DataFrame:
+    """One row per athlete of ``athletes`` with one column per panel.
+
+    Each panel is ``athlete_id`` plus one column holding at most one value per
+    athlete. Panels are stacked and grouped once by athlete, so assembling any
+    number of panels costs one shuffle instead of one join each.
+    """
+    names = [p.columns[1] for p in panels]
+    types = {n: p.schema[n].dataType for p, n in zip(panels, names)}
+    stacked = athletes.select("athlete_id", *[F.lit(None).cast(types[n]).alias(n) for n in names])
+    for panel, name in zip(panels, names):
+        stacked = stacked.unionByName(
+            panel.select("athlete_id", *[F.col(n) if n == name else F.lit(None).cast(types[n]).alias(n) for n in names])
+        )
+    return stacked.groupBy("athlete_id").agg(*[F.first(n, ignorenulls=True).alias(n) for n in names])
+
+
 def soreness_flag(level: Column) -> Column:
     return F.when(level >= SORENESS_HIGH, "high").when(level >= SORENESS_MODERATE, "moderate").when(level.isNotNull(), "low")
 
@@ -103,8 +120,6 @@ def athlete_context(
     races = predictions.groupBy(key).agg(
         F.sort_array(F.collect_list(F.struct("race", "seconds", "formatted"))).alias("race_predictions")
     )
-    ctx = athletes.select(key).distinct()
-    for part in (recovery, sore, profile, gear, body, upcoming, races):
-        ctx = ctx.join(part, key, "left")
+    ctx = assemble(athletes.select(key), [recovery, sore, profile, gear, body, upcoming, races])
     payload = F.struct("recovery", "soreness", "profile", "shoes", "weight", "workouts", "race_predictions")
     return ctx.select(key, "recovery", "soreness", "profile", "shoes", "weight", "workouts", "race_predictions", F.to_json(payload).alias("context_json"))

@@ -20,6 +20,8 @@ ATL_WEIGHT = 0.25
 CTL_DAYS = 42
 # Older acute-load terms weigh under 0.75**128 (about 1e-16) and are dropped.
 ATL_MEMORY_DAYS = 128
+# Runs with at least this many power values take the 95th percentile from a sketch.
+SKETCH_MIN_VALUES = 100
 
 
 def run_load_inputs(
@@ -41,15 +43,21 @@ def run_load_inputs(
     keep = F.col("heart_rate").isNotNull() & (day <= F.lit(as_of))
     if days is not None:
         keep = keep & (day >= F.date_sub(F.lit(as_of), days))
-    exact = F.percentile(F.col("power"), F.lit(0.95))
+    rows = samples.filter(keep)
     if percentile == "exact":
-        ftp = exact
+        ftp = F.percentile(F.col("power"), F.lit(0.95))
     elif percentile == "approx":
-        sketch = F.percentile_approx(F.col("power"), F.lit(0.95), F.lit(accuracy)).cast("double")
-        ftp = F.when(F.count("power") >= 100, sketch).otherwise(exact)
+        # A sketch's answer is one of the values, within 1/accuracy of the rank; from
+        # SKETCH_MIN_VALUES values on that lies between the 94th and 96th percentiles.
+        # Smaller runs take the exact percentile, which then holds at most that many values.
+        rows = rows.withColumn("_n_power", F.count("power").over(Window.partitionBy(*RUN)))
+        big = F.col("_n_power") >= SKETCH_MIN_VALUES
+        sketch = F.percentile_approx(F.when(big, F.col("power")), F.lit(0.95), F.lit(accuracy)).cast("double")
+        exact = F.percentile(F.when(~big, F.col("power")), F.lit(0.95))
+        ftp = F.coalesce(sketch, exact)
     else:
         raise ValueError(f"unknown percentile method {percentile!r}")
-    runs = samples.filter(keep).groupBy(*RUN).agg(
+    runs = rows.groupBy(*RUN).agg(
         F.min("timestamp").alias("_start"),
         F.max("timestamp").alias("_end"),
         F.avg("heart_rate").alias("avg_hr"),

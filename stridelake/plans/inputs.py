@@ -18,6 +18,7 @@ from stridelake.operators import documents as D
 from stridelake.operators import profiles as P
 from stridelake.operators.samples import load_samples
 from stridelake.sources.landed import Landed
+from stridelake.sources.store import materialize
 
 
 @dataclass(frozen=True)
@@ -47,18 +48,22 @@ REPORT = Params()
 class Inputs:
     """Landed tables under ``root`` and the frames derived from them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, shared_samples: bool = False):
+        """``shared_samples``: compute the clean samples once (checkpointed) for jobs with many outputs."""
         self.spark = spark
         self.root = root
         self.landed = Landed(spark, root)
+        self.shared_samples = shared_samples
 
     @cached_property
     def samples(self) -> DataFrame:
-        return load_samples(self.landed.run_records)
+        samples = load_samples(self.landed.run_records)
+        return materialize(samples) if self.shared_samples else samples
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return P.merge_profiles(self.landed.profile_updates)
+        profiles = P.merge_profiles(self.landed.profile_updates)
+        return materialize(profiles) if self.shared_samples else profiles
 
     @cached_property
     def soreness(self) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridelake.operators.coaching import assemble
 from stridelake.operators import gear as G
 from stridelake.operators import intensity as I
 from stridelake.operators import load as L
@@ -235,7 +236,7 @@ def _panel(df: DataFrame, name: str, order: list[str]) -> DataFrame:
 
 def athlete_dashboard(spark: SparkSession, root: str, params: Params = REPORT) -> DataFrame:
     """Every dashboard panel for all athletes at once, one row per athlete."""
-    i = Inputs(spark, root)
+    i = Inputs(spark, root, shared_samples=True)
     daily = L.daily_load(L.run_tss(L.run_load_inputs(i.samples, params.as_of, params.load_days), i.profiles), params.as_of)
     curve = L.load_curve(daily)
     status = L.load_status(curve, params.as_of)
@@ -259,10 +260,5 @@ def athlete_dashboard(spark: SparkSession, root: str, params: Params = REPORT) -
         _panel(shoes, "shoes", ["shoe_position"]),
         race.select("athlete_id", F.struct(*[c for c in race.columns if c != "athlete_id"]).alias("race_outlook")),
     ]
-    athletes = panels[0].select("athlete_id")
-    for p in panels[1:]:
-        athletes = athletes.unionByName(p.select("athlete_id"))
-    out = athletes.distinct()
-    for p in panels:
-        out = out.join(p, "athlete_id", "left")
-    return out
+    athletes = spark.createDataFrame([], "athlete_id bigint")
+    return assemble(athletes, panels)

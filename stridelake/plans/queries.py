@@ -309,7 +309,7 @@ def race_outlook(spark: SparkSession, root: str, params: Params = REPORT) -> Dat
 
 
 def training_flags(spark: SparkSession, root: str, params: Params = REPORT) -> DataFrame:
-    i = Inputs(spark, root)
+    i = Inputs(spark, root, shared_samples=True)
     t = i.landed
     athletes = (
         t.health_docs.select("athlete_id")
@@ -325,7 +325,7 @@ def training_flags(spark: SparkSession, root: str, params: Params = REPORT) -> D
 
 def athlete_context(spark: SparkSession, root: str, params: Params = REPORT) -> DataFrame:
     """One nested coaching-context record per athlete."""
-    i = Inputs(spark, root)
+    i = Inputs(spark, root, shared_samples=True)
     t = i.landed
     athletes = (
         t.health_docs.select("athlete_id")

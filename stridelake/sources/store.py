@@ -15,7 +15,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
@@ -38,3 +38,15 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job under the shared folder."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_root(spark)}/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    For jobs that feed one large intermediate (the clean samples) into many
+    outputs: the checkpoint is reliable storage, so a lost executor does not
+    force recomputation from the landed files, and it keeps the plan's
+    partitioning, so later aggregations by the same key need no new shuffle.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -22,6 +22,7 @@ changes nothing; a rerun with no new files runs no batch at all.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -184,16 +185,19 @@ def start_sync_streams(
             .writeStream.foreachBatch(merge)
             .option("checkpointLocation", f"{sync.out}/_checkpoints/{kind}")
             .trigger(availableNow=True)
+            .queryName(f"sync_{kind}_{uuid.uuid4().hex[:6]}")
             .start()
         )
-        q.awaitTermination()
         queries.append(q)
 
+    # The streams write disjoint tables, so they run side by side.
     run("run_records", lambda b, i: load_new_runs(b, sync.samples_path))
     for kind in MONTHLY:
         run(kind, lambda b, i, k=kind: sync.merge_monthly(k, b, i))
     for kind in SNAPSHOTS:
         run(kind, lambda b, i, k=kind: sync.merge_snapshot(k, b, i))
+    for q in queries:
+        q.awaitTermination()
     return queries
 
 
