@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.rounding import half_even
 from stridelake.functions.text import signed_minutes_text
+from stridelake.operators.joins import checked_broadcast
 from stridelake.operators.runs import RUN
 
 # Half-marathon distance in km.
 HALF_MARATHON_KM = 21.0975
+# Largest shoe table (rows, one per athlete and shoe) that is broadcast.
+MAX_BROADCAST_SHOES = 2_000_000
 
 
 def shoe_wear(samples: DataFrame, profiles: DataFrame, as_of) -> DataFrame:
@@ -19,7 +22,9 @@ def shoe_wear(samples: DataFrame, profiles: DataFrame, as_of) -> DataFrame:
     Shoes have no end date, so a run counts for every shoe started on or
     before it. The range condition is joined per athlete against per-run-day
     rows (one row per run and calendar day), never against raw samples, and
-    fans out only by the athlete's own shoe count.
+    fans out only by the athlete's own shoe count. The shoe table is broadcast
+    when a bounded count proves it small, so an athlete with a large share of
+    all runs is not gathered into one task.
     """
     shoes = profiles.select("athlete_id", F.posexplode("shoes").alias("_pos", "s")).select(
         "athlete_id",
@@ -34,8 +39,10 @@ def shoe_wear(samples: DataFrame, profiles: DataFrame, as_of) -> DataFrame:
         .groupBy(*RUN, day.alias("day"))
         .agg(F.max("distance").alias("_d"))
     )
-    hits = shoes.join(run_days, (shoes.athlete_id == run_days.athlete_id) & (run_days.day >= shoes.start_date), "inner")
-    per_run = hits.groupBy(shoes.athlete_id, "shoe_position", "activity_id").agg(F.max("_d").alias("_d"))
+    small = checked_broadcast(shoes, MAX_BROADCAST_SHOES)
+    side = small if small is not None else shoes
+    hits = run_days.join(side, (side.athlete_id == run_days.athlete_id) & (run_days.day >= side.start_date), "inner")
+    per_run = hits.groupBy(run_days.athlete_id, "shoe_position", "activity_id").agg(F.max("_d").alias("_d"))
     per_shoe = per_run.groupBy("athlete_id", "shoe_position").agg(F.sum("_d").alias("_m"))
     out = shoes.join(per_shoe, ["athlete_id", "shoe_position"], "left").withColumn(
         "km_used", F.coalesce(half_even(F.col("_m") / 1000.0, 1), F.lit(0.0))

@@ -107,13 +107,13 @@ def merge_profiles(profile_updates: DataFrame) -> DataFrame:
     device = valid.filter(F.col("source") == "device").select(
         "athlete_id", "updated_at", "lthr_bpm", F.col("lthr_bpm").cast("long").alias("lthr")
     )
+    # The two newest readings per athlete; the group limit applies before the shuffle.
     newest_first = Window.partitionBy("athlete_id").orderBy(F.desc("updated_at"), F.desc("lthr_bpm"))
-    readings = (
-        device.withColumn("_rank", F.row_number().over(newest_first))
-        .withColumn("_previous", F.lead("lthr").over(newest_first))
-        .filter(F.col("_rank") == 1)
-        .select("athlete_id", "lthr", F.coalesce(F.col("_previous") != F.col("lthr"), F.lit(False)).alias("lthr_changed"))
-    )
+    two = device.withColumn("_rank", F.row_number().over(newest_first)).filter(F.col("_rank") <= 2)
+    readings = two.groupBy("athlete_id").agg(
+        F.max(F.when(F.col("_rank") == 1, F.col("lthr"))).alias("lthr"),
+        F.max(F.when(F.col("_rank") == 2, F.col("lthr"))).alias("_previous"),
+    ).select("athlete_id", "lthr", F.coalesce(F.col("_previous") != F.col("lthr"), F.lit(False)).alias("lthr_changed"))
     user = newest_by(
         valid.filter(F.col("source") == "user").select(
             "athlete_id", "updated_at", "target_race_date", "target_pace_min_per_km", "race_name", "shoes"

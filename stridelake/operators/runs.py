@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from stridelake.functions.rounding import half_even, half_up
 from stridelake.functions.text import pace_text
 from stridelake.functions.zones import zone_edges, zone_of
+from stridelake.operators.joins import checked_broadcast
 
 RUN = ["athlete_id", "activity_id"]
 ZONES = (1, 2, 3, 4, 5)
@@ -50,10 +51,7 @@ def broadcast_thresholds(profiles: DataFrame, max_rows: int | None = None) -> Da
     ``max_rows + 1`` rows, so it stays cheap however large the table is.
     """
     max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    thresholds = athlete_thresholds(profiles)
-    if thresholds.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(thresholds)
-    return None
+    return checked_broadcast(athlete_thresholds(profiles), max_rows)
 
 
 def with_zone(df: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -69,8 +67,13 @@ def zone_count_columns(zone: str = "_zone") -> list[Column]:
 
 
 def with_edges(df: DataFrame, profiles: DataFrame, keep_lthr: bool = False) -> DataFrame:
-    """Attach zone edges ``e1..e4`` for each row's athlete (defaults without a threshold)."""
-    joined = df.join(athlete_thresholds(profiles), "athlete_id", "left")
+    """Attach zone edges ``e1..e4`` for each row's athlete (defaults without a threshold).
+
+    The threshold table is broadcast when small enough, so rows keep their
+    partitioning and an athlete with many rows never lands in one task.
+    """
+    thresholds = broadcast_thresholds(profiles)
+    joined = df.join(thresholds if thresholds is not None else athlete_thresholds(profiles), "athlete_id", "left")
     extra = ["lthr"] if keep_lthr else []
     return joined.select(
         *df.columns, *extra, *[e.alias(f"e{i}") for i, e in zip(ZONES, zone_edges(F.col("lthr")))]

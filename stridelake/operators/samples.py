@@ -8,9 +8,11 @@ NaN in a measure becomes NULL, and vendor-internal ``unknown_*`` fields are
 dropped. Nothing else is filtered: stops, NULL heart rates and one-record runs
 stay.
 
-Partitioning: the only shuffle is by run. A run is bounded (at most a few
-hours of records), so the shuffle stays balanced even when one account holds a
-large share of all runs, and every later per-run aggregation reuses it.
+Partitioning: rows move once, by run. A run's first landing is bounded (at
+most a few hours of records), so the shuffle stays balanced even when one
+account holds a large share of all runs; a run landed so many times that its
+copies would overload a task is trimmed to its first landing before the
+shuffle. Every later per-run step reuses the run partitioning.
 """
 
 from __future__ import annotations
@@ -37,6 +39,12 @@ MEASURES = [
 
 SAMPLE_COLUMNS = ["athlete_id", "activity_id", "timestamp", *MEASURES, "source_file"]
 
+# A run with more records than this over all its landings (a five-hour run at one
+# record per second has 18,000) is trimmed to its first landing before the shuffle.
+HOT_RUN_ROWS = 100_000
+# At most this many such runs are broadcast to the tasks.
+MAX_HOT_RUNS = 100_000
+
 
 def _clean(df: DataFrame, name: str) -> Column:
     col = F.col(name)
@@ -45,22 +53,48 @@ def _clean(df: DataFrame, name: str) -> Column:
     return col
 
 
-def first_landing(run_records: DataFrame) -> DataFrame:
-    """Only the rows of each run's earliest landing."""
-    run = Window.partitionBy(*RUN)
-    return run_records.withColumn("_first_landing", F.min("landed_at").over(run)).filter(
-        F.col("landed_at") == F.col("_first_landing")
+def hot_run_landings(run_records: DataFrame, hot_rows: int | None = None, max_hot_runs: int | None = None) -> DataFrame | None:
+    """First landing of every run holding more than ``hot_rows`` records over all its landings.
+
+    Such runs are copies landed many times. They are few by construction (at
+    most total rows / ``hot_rows``). Returns None when there are none (nothing
+    to trim) or when a bounded count finds more than ``max_hot_runs`` (then
+    they are not few enough to broadcast); otherwise the runs marked for a
+    broadcast join.
+    """
+    hot_rows = HOT_RUN_ROWS if hot_rows is None else hot_rows
+    max_hot_runs = MAX_HOT_RUNS if max_hot_runs is None else max_hot_runs
+    per_run = run_records.groupBy(*RUN).agg(
+        F.min("landed_at").alias("_first_landing"), F.count(F.lit(1)).alias("_rows")
     )
+    hot = per_run.filter(F.col("_rows") > hot_rows).select(*RUN, "_first_landing")
+    found = hot.limit(max_hot_runs + 1).count()
+    if 0 < found <= max_hot_runs:
+        return F.broadcast(hot)
+    return None
 
 
-def load_samples(run_records: DataFrame) -> DataFrame:
+def load_samples(run_records: DataFrame, split_hot_runs: bool = True) -> DataFrame:
     """Decoded run records -> the clean samples table (see module doc).
 
-    Records of one run sharing a timestamp collapse to one; when they differ,
-    the greatest record (compared field by field, NULL smallest) is kept, so
-    every run of the job keeps the same one.
+    Runs landed so many times that their copies would overload one task are
+    trimmed to their first landing before the shuffle (``hot_run_landings``).
+    Then rows move once, by run: each run keeps its earliest landing, and
+    records sharing a timestamp collapse to one -- the greatest record
+    (compared field by field, NULL smallest) when they differ, so every run of
+    the job keeps the same one.
     """
-    first = first_landing(run_records)
+    rows = run_records
+    if split_hot_runs:
+        hot = hot_run_landings(run_records)
+        if hot is not None:
+            rows = rows.join(hot, RUN, "left").filter(
+                F.col("_first_landing").isNull() | (F.col("landed_at") == F.col("_first_landing"))
+            ).drop("_first_landing")
+    run = Window.partitionBy(*RUN)
+    first = rows.withColumn("_first_landing", F.min("landed_at").over(run)).filter(
+        F.col("landed_at") == F.col("_first_landing")
+    )
     cleaned = first.select(*[_clean(first, c) for c in SAMPLE_COLUMNS])
     key = ["athlete_id", "activity_id", "timestamp"]
     rest = [c for c in SAMPLE_COLUMNS if c not in key]

@@ -120,3 +120,23 @@ def test_activity_ids_compare_as_text(spark):
     got = {(r.athlete_id, r.activity_id): r for r in U.run_summary(spark.createDataFrame(rows, SAMPLES)).collect()}
     assert set(got) == {(1, "123"), (1, "12345"), (2, "123")}
     assert (got[(1, "123")].total_distance_km, got[(1, "12345")].total_distance_km, got[(2, "123")].total_distance_km) == (0.02, 0.08, 0.09)
+
+
+def test_run_landed_many_times_keeps_first_landing(spark, monkeypatch):
+    from stridelake.operators import samples as S
+
+    monkeypatch.setattr(S, "HOT_RUN_ROWS", 10)
+    base = dt.datetime(2026, 1, 1, 7, 0)
+    rows = []
+    for copy in range(6):
+        landed = dt.datetime(2026, 1, 2, 8, copy)
+        for i in range(5):
+            hr = 140 + copy
+            rows.append((1, "9", "run_2026-01-01_9.zip", landed, base + dt.timedelta(seconds=i), hr, 80, float(i), 3.0, None, None, None, None, None, None, None, None))
+    rows.append((1, "8", "run_2026-01-01_8.zip", base, base, 150, 80, 0.0, 3.0, None, None, None, None, None, None, None, None))
+    from stridelake.sources.schemas import LANDED
+
+    records = spark.createDataFrame(rows, LANDED["run_records"])
+    assert S.hot_run_landings(records) is not None
+    got = S.load_samples(records).collect()
+    assert sorted((r.activity_id, r.heart_rate) for r in got) == [("8", 150)] + [("9", 140)] * 5
