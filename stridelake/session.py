@@ -18,6 +18,23 @@ JOB_SETTINGS = {
 }
 
 
+# Starting points for a large cluster (hundreds of executors, tens of TB per job):
+# many initial shuffle partitions that AQE coalesces to ~256 MB each, 256 MB input
+# splits, skew splitting for partitions over 5x the median and 512 MB, and a
+# broadcast limit that fits the per-athlete tables this library broadcasts.
+CLUSTER_SETTINGS = {
+    **JOB_SETTINGS,
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
 def build_session(master: str = "local[*]", app: str = "stridelake", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
     """A session with the job settings; extra ``conf`` entries override them."""
     builder = SparkSession.builder.master(master).appName(app)
