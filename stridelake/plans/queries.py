@@ -309,6 +309,7 @@ def race_outlook(spark: SparkSession, root: str, params: Params = REPORT) -> Dat
 
 
 def training_flags(spark: SparkSession, root: str, params: Params = REPORT) -> DataFrame:
+    # Samples feed both the form snapshot and the load curve: compute them once.
     i = Inputs(spark, root, shared_samples=True)
     t = i.landed
     athletes = (
@@ -325,7 +326,7 @@ def training_flags(spark: SparkSession, root: str, params: Params = REPORT) -> D
 
 def athlete_context(spark: SparkSession, root: str, params: Params = REPORT) -> DataFrame:
     """One nested coaching-context record per athlete."""
-    i = Inputs(spark, root, shared_samples=True)
+    i = Inputs(spark, root)
     t = i.landed
     athletes = (
         t.health_docs.select("athlete_id")
