@@ -18,7 +18,7 @@ def physical(df) -> str:
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL) + ["training_flags", "athlete_context"])
 def test_no_python_and_no_cartesian_product(spark, data_root, name):
     plan = physical(getattr(queries, name)(spark, f"{data_root}/sf0.001"))
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition"):
         assert bad not in plan, f"{name} plans {bad}"
 
 
