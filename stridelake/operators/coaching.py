@@ -26,9 +26,10 @@ def training_flags(
     """Rest, cancel-intensity, drills, carbohydrate and recovery-nutrition flags for ``as_of``.
 
     Inputs are the results of ``readiness_snapshot``, ``upsert_daily_inputs``,
-    ``run_form_snapshot``, ``planned_workouts`` and ``load_status``;
-    ``athletes`` lists who gets a row. A NULL or missing input never raises a
-    flag.
+    ``run_form_snapshot`` (the newest run of each athlete; when several rows
+    are given, the latest date and then the greatest id is taken),
+    ``planned_workouts`` and ``load_status``; ``athletes`` lists who gets a
+    row. A NULL or missing input never raises a flag.
     """
     today = F.lit(as_of).cast("date")
     sore = soreness.filter(F.col("date") == today).select("athlete_id", F.col("soreness").alias("_soreness"))

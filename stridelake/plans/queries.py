@@ -319,7 +319,10 @@ def training_flags(spark: SparkSession, root: str, params: Params = REPORT) -> D
         .unionByName(t.soreness_entries.select("athlete_id"))
         .distinct()
     )
-    form = B.run_form_snapshot(B.run_biomechanics(i.samples, i.profiles, params.form_runs), i.device_zones)
+    bio = B.run_biomechanics(i.samples, i.profiles, params.form_runs)
+    # The newest run by its start time (the snapshot keeps only the date).
+    latest = U.newest(bio.select("athlete_id", "activity_id", "run_date"), 1, start="run_date")
+    form = B.run_form_snapshot(bio, i.device_zones).join(latest.select("athlete_id", "activity_id"), ["athlete_id", "activity_id"], "left_semi")
     status = L.load_status(L.load_curve(_daily(i, params, params.load_days)), params.as_of)
     return K.training_flags(athletes, _snapshot(i, params), i.soreness, form, i.workouts(params.as_of), status, params.as_of)
 

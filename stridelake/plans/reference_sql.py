@@ -898,6 +898,52 @@ WITH {SAMPLES}
 SELECT athlete_id, activity_id, ts AS "timestamp", heart_rate, cadence, {", ".join(_DOUBLES)}, source_file FROM samples
 """
 
+TRAINING_FLAGS = f"""
+WITH {SAMPLES}, {PROFILES}, {_MOVING_RUNS.format(newest='WHERE rk <= 3')}, {HR_ZONES_FLAT}, {_FORM},
+{_DAILY_DOCS}, {_trend(8)}, {_SNAPSHOT}, {_SORENESS}, {_PLANNED},
+{_load_inputs(_WINDOW_42)}, {_TSS}, {_DAILY}, {_CURVE},
+status AS (SELECT athlete_id, CASE WHEN ctl <> 0 THEN round_even(atl / ctl, 2) END AS acr_ratio FROM curve WHERE date = {AS_OF}),
+newest_run AS (SELECT athlete_id, activity_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY athlete_id ORDER BY run_date DESC, activity_id DESC) AS rk_new FROM bio) WHERE rk_new = 1),
+latest AS (SELECT f.* FROM form f JOIN newest_run n ON n.athlete_id = f.athlete_id AND n.activity_id = f.activity_id),
+long_today AS (SELECT DISTINCT athlete_id FROM workouts WHERE date = {AS_OF} AND duration_min > 60),
+everyone AS (SELECT athlete_id FROM health_docs UNION SELECT athlete_id FROM run_records
+             UNION SELECT athlete_id FROM plan_docs UNION SELECT athlete_id FROM soreness_entries)
+SELECT e.athlete_id,
+  COALESCE(r.hrv_delta_ms < -10, FALSE) OR COALESCE(r.rhr_delta_bpm > 5, FALSE) OR COALESCE(r.body_battery < 40, FALSE) AS rest,
+  COALESCE(r.hrv_ms < r.hrv_7d_avg_ms, FALSE) OR COALESCE(r.body_battery < 40, FALSE) OR COALESCE(so.soreness > 5, FALSE) AS cancel_intensity,
+  COALESCE(l.gct_drift_ms > 15, FALSE) OR COALESCE(l.cadence_drift_spm < -5, FALSE) AS drills,
+  lt.athlete_id IS NOT NULL AS carbs,
+  COALESCE(st.acr_ratio > 1.5, FALSE) AS recovery_nutrition
+FROM everyone e
+LEFT JOIN readiness r ON r.athlete_id = e.athlete_id
+LEFT JOIN soreness so ON so.athlete_id = e.athlete_id AND so.date = {AS_OF}
+LEFT JOIN latest l ON l.athlete_id = e.athlete_id
+LEFT JOIN long_today lt ON lt.athlete_id = e.athlete_id
+LEFT JOIN status st ON st.athlete_id = e.athlete_id
+"""
+
+def _count(table: str, statement: str, dated: bool = False) -> str:
+    where = " WHERE date IS NOT NULL" if dated else ""
+    return f"SELECT '{table}' AS table_name, CAST(count(*) AS BIGINT) AS \"rows\" FROM ({statement}){where}"
+
+
+# Rows written per silver table; daily rows without a date are quarantined instead.
+SILVER_ROW_COUNTS = "\nUNION ALL\n".join(
+    [
+        _count("samples", LOAD_SAMPLES),
+        _count("sleep", FLATTEN_SLEEP, dated=True),
+        _count("health", FLATTEN_HEALTH, dated=True),
+        _count("hydration", FLATTEN_HYDRATION, dated=True),
+        _count("weight", FLATTEN_WEIGHT, dated=True),
+        _count("hr_zones", FLATTEN_HR_ZONES),
+        _count("strength_sessions", FLATTEN_STRENGTH_SESSIONS),
+        _count("strength_sets", FLATTEN_STRENGTH_SETS),
+        _count("planned_workouts", PLANNED_WORKOUTS),
+        _count("race_predictions", RACE_PREDICTIONS),
+    ]
+)
+
 REFERENCE_SQL: dict[str, str] = {
     "read_bronze": READ_BRONZE,
     "flatten_sleep": FLATTEN_SLEEP,
@@ -948,4 +994,8 @@ REFERENCE_SQL: dict[str, str] = {
     "weekly_intensity_device": WEEKLY_INTENSITY_DEVICE,
     "weekly_intensity": WEEKLY_INTENSITY,
     "load_samples": LOAD_SAMPLES,
+    "training_flags": TRAINING_FLAGS,
+    "full_rebuild": SILVER_ROW_COUNTS,
+    "incremental_sync": SILVER_ROW_COUNTS,
+    "stream_run_ingest": LOAD_SAMPLES,
 }

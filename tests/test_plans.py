@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from compare import diff, duckdb_over, rows_of_spark, run_sql
 from stridelake.operators import runs as U
 from stridelake.plans import queries
+from stridelake import catalog
 from stridelake.plans.reference_sql import REFERENCE_SQL
 
 SAMPLE_QUERIES = ["zone_distribution", "recent_runs", "run_biomechanics", "weekly_intensity_samples", "run_load_inputs", "run_summary"]
@@ -15,7 +16,7 @@ def physical(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL) + ["training_flags", "athlete_context"])
+@pytest.mark.parametrize("name", sorted(catalog.QUERIES))
 def test_no_python_and_no_cartesian_product(spark, data_root, name):
     plan = physical(getattr(queries, name)(spark, f"{data_root}/sf0.001"))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition"):

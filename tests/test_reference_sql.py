@@ -3,7 +3,7 @@
 import pytest
 
 from compare import diff, duckdb_over, rows_of_spark, run_sql
-from stridelake.plans import queries
+from stridelake import catalog
 from stridelake.plans.reference_sql import REFERENCE_SQL
 
 _connections = {}
@@ -19,6 +19,6 @@ def _duckdb(folder):
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_query_matches_reference_sql(spark, data_root, name, scale):
     folder = f"{data_root}/{scale}"
-    df = getattr(queries, name)(spark, folder)
+    df = catalog.get(name)(spark, folder)
     expected = run_sql(_duckdb(folder), REFERENCE_SQL[name])
     assert not diff(rows_of_spark(df), expected, df.columns), diff(rows_of_spark(df), expected, df.columns)
