@@ -20,7 +20,8 @@ from stridelake.operators import profiles as P
 from stridelake.operators import recovery as R
 from stridelake.operators.samples import RUN, SAMPLE_COLUMNS, load_samples as clean_samples
 from stridelake.plans.inputs import REPORT, Inputs, Params
-from stridelake.sources.silver import DAILY_TABLES, read_table, write_table
+from stridelake.functions.dates import file_date
+from stridelake.sources.silver import DAILY_TABLES, month_of, read_table, write_table
 from stridelake.sources.store import new_run_folder
 
 # ---------------------------------------------------------------- samples
@@ -36,29 +37,46 @@ def load_new_runs(run_records: DataFrame, samples_path: str) -> None:
     while later landings, replayed batches and reruns append nothing. The
     ledger is written before the samples: a failure between the two writes is
     repaired by the replay.
+
+    The ledger is partitioned by the month in the run's file name, which every
+    landing of a run shares, and samples by the month of each record; a batch
+    reads only the months its own rows name, so its cost follows the batch,
+    not the history.
     """
     spark = run_records.sparkSession
     ledger_path = f"{samples_path}_runs"
-    batch_first = run_records.groupBy(*RUN).agg(F.min("landed_at").alias("_batch_first"))
+    rows = run_records.withColumn("run_month", F.coalesce(month_of(file_date(F.col("source_file"))), F.lit("unknown")))
+    batch_first = rows.groupBy(*RUN, "run_month").agg(F.min("landed_at").alias("_batch_first"))
+    run_months = [r[0] for r in batch_first.select("run_month").distinct().collect()]
+    sample_months = [r[0] for r in rows.select(month_of(F.col("timestamp"))).distinct().collect()]
     ledger = read_table(spark, ledger_path)
     if ledger is None:
         known = spark.createDataFrame([], "athlete_id bigint, activity_id string, first_landed_at timestamp_ntz")
     else:
-        known = ledger.join(batch_first.select(*RUN), RUN, "left_semi")
+        known = (
+            ledger.filter(F.col("run_month").isin(run_months))
+            .join(batch_first.select(*RUN), RUN, "left_semi")
+            .select(*RUN, "first_landed_at")
+        )
     runs = batch_first.join(known, RUN, "left").select(
         *RUN,
+        "run_month",
         F.coalesce("first_landed_at", "_batch_first").alias("first_landed_at"),
         F.col("first_landed_at").isNotNull().alias("_known"),
     )
-    fresh_runs = runs.filter(~F.col("_known")).select(*RUN, "first_landed_at")
-    fresh_runs.write.mode("append").parquet(ledger_path)
-    first = run_records.join(runs, RUN, "inner").filter(F.col("landed_at") == F.col("first_landed_at"))
-    rows = clean_samples(first.drop("first_landed_at", "_known"))
+    fresh_runs = runs.filter(~F.col("_known")).select(*RUN, "first_landed_at", "run_month")
+    fresh_runs.write.mode("append").partitionBy("run_month").parquet(ledger_path)
+    first = run_records.join(runs.drop("run_month"), RUN, "inner").filter(F.col("landed_at") == F.col("first_landed_at"))
+    cleaned = clean_samples(first.drop("first_landed_at", "_known"), split_hot_runs=False)
     existing = read_table(spark, samples_path)
     if existing is not None:
-        seen = existing.join(known.select(*RUN), RUN, "left_semi").select(*RUN, "timestamp")
-        rows = rows.join(seen, [*RUN, "timestamp"], "left_anti")
-    write_table(rows, samples_path, "samples", mode="append")
+        seen = (
+            existing.filter(F.col("month").isin(sample_months))
+            .join(known.select(*RUN), RUN, "left_semi")
+            .select(*RUN, "timestamp")
+        )
+        cleaned = cleaned.join(seen, [*RUN, "timestamp"], "left_anti")
+    write_table(cleaned, samples_path, "samples", mode="append")
 
 
 def load_samples(spark: SparkSession, root: str, out: str | None = None, params: Params = REPORT) -> DataFrame:
