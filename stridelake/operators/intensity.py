@@ -35,68 +35,124 @@ def newest_weeks(df: DataFrame, weeks: int, col: str = "week_start") -> DataFram
     return df.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= weeks).drop("_rank")
 
 
-def weekly_intensity_samples(samples: DataFrame, profiles: DataFrame, as_of, weeks: int = 2) -> DataFrame:
-    """Minutes per zone and week from the samples themselves, newest ``weeks`` weeks.
+def _run_weeks(samples: DataFrame, profiles: DataFrame, as_of) -> DataFrame:
+    """One row per run and week of sample date, for both weekly-minute sources.
 
-    One aggregation per (run, week) gives the zone counts and the time span;
-    each run's weight (duration / sample count) then comes from a window over
-    those few rows per run, so the samples are read and shuffled once.
+    Columns: ``n`` and ``n_z1..n_z5`` (samples with a heart rate dated up to
+    ``as_of``), their first and last time (``_hr_first``, ``_hr_last``), and
+    the first and last time of all samples (``_first``, ``_last``). One
+    aggregation on the samples' run partitioning serves both sources.
     """
     day = F.to_date("timestamp")
-    hr = samples.filter(F.col("heart_rate").isNotNull() & (day <= F.lit(as_of))).withColumn("week_start", week_start(day))
+    counted = F.col("heart_rate").isNotNull() & (day <= F.lit(as_of))
+    rows = samples.withColumn("week_start", week_start(day)).withColumn("_counted", counted)
     keys = [*RUN, "week_start"]
-    span = [F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")]
+    spans = [
+        F.min("timestamp").alias("_first"),
+        F.max("timestamp").alias("_last"),
+        F.min(F.when(F.col("_counted"), F.col("timestamp"))).alias("_hr_first"),
+        F.max(F.when(F.col("_counted"), F.col("timestamp"))).alias("_hr_last"),
+    ]
     thresholds = broadcast_thresholds(profiles)
     if thresholds is not None:
-        per_week = with_zone(hr, thresholds).groupBy(*keys).agg(*span, *zone_count_columns())
-    else:
-        per_week = zone_counts_by_histogram(hr, profiles, keys).join(hr.groupBy(*keys).agg(*span), keys)
-    run = Window.partitionBy(*RUN)
-    minutes = ms_between(F.min("_first").over(run), F.max("_last").over(run)) / 60000.0
-    weighted = per_week.withColumn("_w", minutes / F.sum("n").over(run))
-    weekly = weighted.groupBy("athlete_id", "week_start").agg(
-        *[F.sum(F.col(f"n_z{k}") * F.col("_w")).alias(f"z{k}_min") for k in ZONES]
-    )
-    total = sum((F.col(f"z{k}_min") for k in ZONES[1:]), F.col("z1_min"))
-    return newest_weeks(weekly, weeks).select(
-        "athlete_id",
-        "week_start",
-        *[f"z{k}_min" for k in ZONES],
-        total.alias("total_min"),
-        F.lit("samples").alias("source"),
-    )
+        zoned = with_zone(rows, thresholds).withColumn("_zone", F.when(F.col("_counted"), F.col("_zone")))
+        counts = [F.count_if(F.col("_counted")).alias("n"), *[F.count_if(F.col("_zone") == k).alias(f"n_z{k}") for k in ZONES]]
+        return zoned.groupBy(*keys).agg(*spans, *counts)
+    counts = zone_counts_by_histogram(rows.filter(F.col("_counted")), profiles, keys)
+    return rows.groupBy(*keys).agg(*spans).join(counts, keys, "left").fillna(0, ["n", *[f"n_z{k}" for k in ZONES]])
+
 
+def _weekly_minutes(
+    samples: DataFrame, profiles: DataFrame, device_zones: DataFrame | None, as_of, weeks: int, source: str
+) -> DataFrame:
+    """Weekly zone minutes from ``source``: "samples", "device", or "auto" (device when the athlete has any).
 
-def weekly_intensity_device(samples: DataFrame, device_zones: DataFrame, as_of, weeks: int = 2) -> DataFrame:
-    """Minutes per zone and week from run durations and device zone shares, newest ``weeks`` weeks."""
-    runs = samples.groupBy(*RUN).agg(F.min("timestamp").alias("_start"), F.max("timestamp").alias("_end"))
-    runs = runs.filter(F.to_date("_start") <= F.lit(as_of)).select(
-        *RUN,
-        week_start(F.to_date("_start")).alias("week_start"),
-        (ms_between(F.col("_start"), F.col("_end")) / 60000.0).alias("_minutes"),
+    One chain over one aggregation: each (run, week) row carries the minutes
+    its samples weigh and, on the run's start week, the run's device minutes;
+    a window over the run's few rows supplies run totals; one grouping per
+    (athlete, week) sums both; each athlete keeps one source and its newest
+    ``weeks`` weeks.
+    """
+    run = Window.partitionBy(*RUN)
+    rows = _run_weeks(samples, profiles, as_of)
+    rows = rows.select(
+        "*",
+        (ms_between(F.min("_hr_first").over(run), F.max("_hr_last").over(run)) / 60000.0 / F.sum("n").over(run)).alias("_w"),
+        F.min("_first").over(run).alias("_start"),
+        F.max("_last").over(run).alias("_end"),
+    )
+    if source == "samples":
+        rows = rows.select("*", *[F.lit(None).cast("double").alias(f"_pct{k}") for k in ZONES], F.lit(None).cast("boolean").alias("_matched"))
+    else:
+        device = device_zones.select(*RUN, *[F.col(f"pct_z{k}").alias(f"_pct{k}") for k in ZONES], F.lit(True).alias("_matched"))
+        rows = rows.join(device, RUN, "left")
+    start_week = (F.col("week_start") == week_start(F.to_date("_start"))) & (F.to_date("_start") <= F.lit(as_of))
+    device_run = start_week & F.col("_matched").isNotNull()
+    minutes = ms_between(F.col("_start"), F.col("_end")) / 60000.0
+    weekly = rows.groupBy("athlete_id", "week_start").agg(
+        *[F.sum(F.when(F.col("n") > 0, F.col(f"n_z{k}") * F.col("_w"))).alias(f"_s{k}") for k in ZONES],
+        *[F.sum(F.when(device_run, minutes * F.col(f"_pct{k}") / 100.0)).alias(f"_d{k}") for k in ZONES],
+        F.max(F.col("n") > 0).alias("_has_samples"),
+        F.max(device_run).alias("_has_device"),
     )
-    matched = runs.join(device_zones.select(*RUN, *[f"pct_z{k}" for k in ZONES]), RUN, "inner")
-    weekly = matched.groupBy("athlete_id", "week_start").agg(
-        *[F.sum(F.col("_minutes") * F.col(f"pct_z{k}") / 100.0).alias(f"_z{k}") for k in ZONES]
+    if source == "auto":
+        has_device = device_zones.select("athlete_id").distinct().withColumn("_device_athlete", F.lit(True))
+        weekly = weekly.join(has_device, "athlete_id", "left")
+        use_device = F.col("_device_athlete").isNotNull()
+    else:
+        use_device = F.lit(source == "device")
+    weekly = weekly.withColumn("_use_device", use_device).filter(
+        F.when(F.col("_use_device"), F.col("_has_device")).otherwise(F.col("_has_samples"))
     )
-    total = sum((F.col(f"_z{k}") for k in ZONES[1:]), F.col("_z1"))
-    return newest_weeks(weekly, weeks).select(
+    device_total = half_up(sum((F.col(f"_d{k}") for k in ZONES[1:]), F.col("_d1")), 1)
+    samples_total = sum((F.coalesce(F.col(f"_s{k}"), F.lit(0.0)) for k in ZONES[1:]), F.coalesce(F.col("_s1"), F.lit(0.0)))
+    out = newest_weeks(weekly, weeks).select(
         "athlete_id",
         "week_start",
-        *[half_up(F.coalesce(F.col(f"_z{k}"), F.lit(0.0)), 1).alias(f"z{k}_min") for k in ZONES],
-        half_up(total, 1).alias("total_min"),
-        F.lit("device").alias("source"),
+        *[
+            F.when(F.col("_use_device"), half_up(F.coalesce(F.col(f"_d{k}"), F.lit(0.0)), 1))
+            .otherwise(F.coalesce(F.col(f"_s{k}"), F.lit(0.0)))
+            .alias(f"z{k}_min")
+            for k in ZONES
+        ],
+        F.when(F.col("_use_device"), device_total).otherwise(samples_total).alias("total_min"),
+        F.when(F.col("_use_device"), F.lit("device")).otherwise(F.lit("samples")).alias("source"),
     )
+    return out.select(*WEEKLY_COLUMNS)
+
+
+def weekly_intensity_samples(samples: DataFrame, profiles: DataFrame, as_of, weeks: int = 2) -> DataFrame:
+    """Minutes per zone and week from the samples themselves, newest ``weeks`` weeks.
+
+    Each sample with a heart rate weighs its run's duration (first to last
+    such sample) divided by their count and counts in the week of its own
+    date, so a run across Sunday midnight splits.
+    """
+    return _weekly_minutes(samples, profiles, None, as_of, weeks, "samples")
+
+
+def weekly_intensity_device(
+    samples: DataFrame, device_zones: DataFrame, as_of, weeks: int = 2, profiles: DataFrame | None = None
+) -> DataFrame:
+    """Minutes per zone and week from run durations and device zone shares, newest ``weeks`` weeks.
+
+    Each run adds its duration times the device's zone shares to the week it
+    started; runs without device zones, or starting after ``as_of``, drop out.
+    """
+    if profiles is None:
+        profiles = samples.sparkSession.createDataFrame([], "athlete_id bigint, lthr bigint")
+    return _weekly_minutes(samples, profiles, device_zones, as_of, weeks, "device")
 
 
 def weekly_intensity(
     samples: DataFrame, profiles: DataFrame, device_zones: DataFrame, as_of, weeks: int = 2
 ) -> DataFrame:
-    """Weekly zone minutes: device figures for athletes with any device zones, else sample figures."""
-    with_device = device_zones.select("athlete_id").distinct()
-    device = weekly_intensity_device(samples, device_zones, as_of, weeks)
-    computed = weekly_intensity_samples(samples, profiles, as_of, weeks).join(with_device, "athlete_id", "left_anti")
-    return device.select(*WEEKLY_COLUMNS).unionByName(computed.select(*WEEKLY_COLUMNS))
+    """Weekly zone minutes: device figures for athletes with any device zones, else sample figures.
+
+    Both sources derive from one per-(run, week) aggregation, so the samples
+    are read and shuffled once.
+    """
+    return _weekly_minutes(samples, profiles, device_zones, as_of, weeks, "auto")
 
 
 def intensity_balance(weekly: DataFrame) -> DataFrame:

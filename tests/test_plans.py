@@ -9,7 +9,10 @@ from stridelake.plans import queries
 from stridelake import catalog
 from stridelake.plans.reference_sql import REFERENCE_SQL
 
-SAMPLE_QUERIES = ["zone_distribution", "recent_runs", "run_biomechanics", "weekly_intensity_samples", "run_load_inputs", "run_summary"]
+SAMPLE_QUERIES = [
+    "zone_distribution", "recent_runs", "run_biomechanics", "weekly_intensity_samples", "weekly_intensity",
+    "intensity_balance", "run_load_inputs", "run_summary",
+]
 
 
 def physical(df) -> str:
