@@ -22,7 +22,6 @@ from stridelake.operators.runs import (
     ms_between,
     with_edges,
     with_zone,
-    zone_count_columns,
     zone_counts_by_histogram,
 )
 

@@ -211,16 +211,6 @@ def hr_profile(samples: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def run_day_distance(samples: DataFrame, as_of) -> DataFrame:
-    """Greatest distance of each run per calendar day, up to ``as_of``."""
-    day = F.to_date("timestamp")
-    return (
-        samples.filter(day <= F.lit(as_of))
-        .groupBy(*RUN, day.alias("day"))
-        .agg(F.max("distance").alias("max_distance"))
-    )
-
-
 def km_since(samples: DataFrame, profiles: DataFrame, start_date, as_of) -> DataFrame:
     """Kilometres per athlete from ``start_date`` to ``as_of``; 0.0 for athletes without runs.
 

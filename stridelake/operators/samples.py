@@ -100,8 +100,3 @@ def load_samples(run_records: DataFrame, split_hot_runs: bool = True) -> DataFra
     rest = [c for c in SAMPLE_COLUMNS if c not in key]
     kept = cleaned.groupBy(*key).agg(F.max(F.struct(*rest)).alias("_r"))
     return kept.select(*key, *[F.col("_r")[c].alias(c) for c in rest])
-
-
-def month_of(ts: Column) -> Column:
-    """Month partition value ``yyyy-MM`` of a timestamp or date."""
-    return F.date_format(ts, "yyyy-MM")

@@ -9,7 +9,6 @@ and ``streaming``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stridelake.operators import biomechanics as B
 from stridelake.operators import catalog as C

@@ -39,6 +39,7 @@ from stridelake.sources.store import new_run_folder
 from stridelake.sources.versioned import read_current, write_version
 
 FILE_MONTH = "file_month"
+RUN_KEY = ["athlete_id", "activity_id"]
 
 # Document kinds merged by file month: landed table -> {silver table: flattener}.
 MONTHLY: dict[str, dict[str, Callable[[DataFrame], DataFrame]]] = {
@@ -114,16 +115,17 @@ class SilverSync:
             return
         log = self.spark.read.schema(schema(LANDED[kind] + f", {FILE_MONTH} STRING")).parquet(self.log_path(kind))
         touched = log.filter(F.col(FILE_MONTH).isin(months))
+        docs = touched.drop(FILE_MONTH)
         for table in MONTHLY[kind]:
-            docs = touched.drop(FILE_MONTH)
             flat = self._flatten(kind, table, docs)
-            month_of_doc = touched.select("athlete_id", "file_name", FILE_MONTH).distinct()
-            keys = ["athlete_id", "activity_id"] if "activity_id" in flat.columns and "file_name" not in flat.columns else None
-            if keys:
-                month_of_doc = touched.groupBy(*keys).agg(F.max_by(FILE_MONTH, "landed_at").alias(FILE_MONTH))
-                flat = flat.join(month_of_doc, keys, "inner")
+            if "file_name" in flat.columns:
+                # One row per document: its month is the month of its file.
+                doc_months = touched.select("athlete_id", "file_name", FILE_MONTH).distinct()
+                flat = flat.join(doc_months, ["athlete_id", "file_name"], "inner")
             else:
-                flat = flat.join(month_of_doc, ["athlete_id", "file_name"], "inner")
+                # One row per activity: its month is that of its newest landing.
+                doc_months = touched.groupBy(*RUN_KEY).agg(F.max_by(FILE_MONTH, "landed_at").alias(FILE_MONTH))
+                flat = flat.join(doc_months, RUN_KEY, "inner")
             self._publish(table, flat, batch_id, FILE_MONTH)
 
     def merge_snapshot(self, kind: str, batch: DataFrame, batch_id: int) -> None:
