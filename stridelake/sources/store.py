@@ -22,10 +22,13 @@ _CONF = "spark.checkpoint.dir"
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder of the cluster (``spark.checkpoint.dir``)."""
-    root = spark.sparkContext.getConf().get(_CONF, None) or spark.conf.get(_CONF, None)
+    sc = spark.sparkContext
+    root = sc.getConf().get(_CONF, None) or spark.conf.get(_CONF, None)
     if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master
+    master = sc.master
     if not master.startswith("local"):
         raise RuntimeError(f"{_CONF} is not set; jobs that write need a shared folder on the cluster")
     root = tempfile.mkdtemp(prefix="stridelake-")

@@ -64,3 +64,20 @@ def test_repartitioning_changes_nothing(spark, data_root):
     a = rows_of_spark(U.run_summary(base.samples).select(*cols))
     b = rows_of_spark(U.run_summary(base.samples.repartition(13, "timestamp")).select(*cols))
     assert not diff(a, b, cols)
+
+
+def test_zone_shares_add_up_to_the_share_of_samples_with_heart_rate(spark, data_root):
+    base = queries.Inputs(spark, f"{data_root}/sf0.001")
+    shares = U.zone_distribution(base.samples, base.profiles)
+    with_hr = base.samples.groupBy("athlete_id", "activity_id").agg(
+        (F.count("heart_rate") / F.count(F.lit(1)) * 100).alias("hr_pct")
+    )
+    for r in shares.join(with_hr, ["athlete_id", "activity_id"]).collect():
+        total = r.pct_z1 + r.pct_z2 + r.pct_z3 + r.pct_z4 + r.pct_z5
+        assert abs(total - r.hr_pct) <= 0.25 + 1e-9
+
+
+def test_weekly_zone_minutes_add_up(spark, data_root):
+    for r in queries.weekly_intensity(spark, f"{data_root}/sf0.01").collect():
+        parts = r.z1_min + r.z2_min + r.z3_min + r.z4_min + r.z5_min
+        assert abs(parts - r.total_min) <= (0.25 if r.source == "device" else 1e-6)
