@@ -35,8 +35,27 @@ def month_of(col: Column) -> Column:
     return F.date_format(col, "yyyy-MM")
 
 
+def _has_data_files(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{{,*/}}*.parquet")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
 def write_table(df: DataFrame, path: str, table: str | None = None, mode: str = "errorifexists") -> None:
-    """Write ``df`` as Parquet at ``path``, by month when ``table`` is a partitioned silver table."""
+    """Write ``df`` as Parquet at ``path``, by month when ``table`` is a partitioned silver table.
+
+    A table written whole (not appended to) without rows still gets one
+    schema-only file, so it reads back as an empty table with its columns.
+    Appended tables skip this: later month folders beside a root file would
+    not read as one partitioned table.
+    """
+    _write(df, path, table, mode)
+    if mode != "append" and not _has_data_files(df.sparkSession, path):
+        df.sparkSession.createDataFrame([], df.schema).write.mode("append").parquet(path)
+
+
+def _write(df: DataFrame, path: str, table: str | None, mode: str) -> None:
     source = PARTITIONED_BY.get(table) if table else None
     if source is None:
         df.write.mode(mode).parquet(path)

@@ -73,3 +73,16 @@ def test_context_has_one_record_per_athlete(spark, data_root):
     rows = queries.athlete_context(spark, f"{data_root}/odd").collect()
     assert len(rows) == len({r.athlete_id for r in rows})
     assert all(r.context_json.startswith("{") for r in rows)
+
+
+def test_rebuild_writes_empty_tables_with_their_schema(spark, data_root, tmp_path):
+    import shutil
+
+    landed = tmp_path / "landed"
+    landed.mkdir()
+    for name in ("run_records", "sleep_docs"):
+        shutil.copy(f"{data_root}/sf0.001/{name}.parquet", landed / f"{name}.parquet")
+    counts = {r.table_name: r.rows for r in jobs.full_rebuild(spark, str(landed), str(tmp_path / "silver")).collect()}
+    assert counts["health"] == 0 and counts["sleep"] > 0 and counts["samples"] > 0
+    health = spark.read.parquet(str(tmp_path / "silver" / "health"))
+    assert "resting_heart_rate" in health.columns and health.count() == 0
