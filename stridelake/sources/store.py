@@ -18,6 +18,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
+# Folders made for local sessions without a shared folder, by application id.
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,13 +30,13 @@ def shared_root(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
-    master = sc.master
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"{_CONF} is not set; jobs that write need a shared folder on the cluster")
-    root = tempfile.mkdtemp(prefix="stridelake-")
-    spark.conf.set(_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    app = sc.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="stridelake-")
+        sc.setCheckpointDir(_LOCAL_ROOTS[app])
+    return _LOCAL_ROOTS[app]
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
