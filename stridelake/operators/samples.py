@@ -91,7 +91,9 @@ def load_samples(run_records: DataFrame, split_hot_runs: bool = True) -> DataFra
             rows = rows.join(hot, RUN, "left").filter(
                 F.col("_first_landing").isNull() | (F.col("landed_at") == F.col("_first_landing"))
             ).drop("_first_landing")
-    run = Window.partitionBy(*RUN)
+    # Ordered by time over the whole run, so the one sort by (run, timestamp)
+    # also serves the de-duplication below and later numbering within a run.
+    run = Window.partitionBy(*RUN).orderBy("timestamp").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first = rows.withColumn("_first_landing", F.min("landed_at").over(run)).filter(
         F.col("landed_at") == F.col("_first_landing")
     )
