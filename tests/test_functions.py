@@ -73,3 +73,25 @@ def test_band_cut_goes_up_except_last(spark):
     assert got == ["a", "b", "d", "d", "e", None]
     single = [r[0] for r in df.select(band(F.col("v"), (170,), ("low", "high"))).collect()]
     assert single == ["low", "low", "low", "high", "high", None]
+
+
+def test_clock_and_pace_text_against_plain_python(spark):
+    import math
+    import random
+
+    rng = random.Random(11)
+    seconds = [rng.randint(1, 30000) for _ in range(400)] + [59, 60, 3599, 3600, 3661]
+    speeds = [rng.uniform(0.05, 8.0) for _ in range(400)] + [2.78, 1.0, 1000 / 359.9999, 1000 / 360.0]
+
+    def clock(s):
+        return f"{s // 3600}:{s % 3600 // 60:02d}:{s % 60:02d}" if s >= 3600 else f"{s // 60}:{s % 60:02d}"
+
+    def pace(v):
+        secs = 1000.0 / v
+        minutes = math.floor(secs / 60)
+        return f"{minutes}:{math.floor(secs - minutes * 60):02d} min/km"
+
+    got = spark.createDataFrame([(s,) for s in seconds], "s long").select(clock_text(F.col("s"))).collect()
+    assert [r[0] for r in got] == [clock(s) for s in seconds]
+    got = spark.createDataFrame([(v,) for v in speeds], "v double").select(pace_text(F.col("v"))).collect()
+    assert [r[0] for r in got] == [pace(v) for v in speeds]
