@@ -21,6 +21,8 @@ NAMES = ("item_id", "item_start", "start", "end", "edits")
 MATCH = "struct<item_id:long,item_start:int,start:int,end:int,edits:int>"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BITS = 22
+#: Above the length of any window; tells places within a window apart.
+_LONGEST = 1024
 
 
 class Passages(NamedTuple):
@@ -63,6 +65,8 @@ def index_passages(items: list[tuple[int | None, str]], q: int, window: int, edi
     """Cut the items into windows that overlap by half and index their q-grams.
 
     Items shorter than ``least`` characters are left out: they occur by chance."""
+    if window >= _LONGEST:
+        raise ValueError(f"windows must be shorter than {_LONGEST} characters")
     item, start, codes = [], [], []
     for item_id, text in items:
         if len(text) < least:
@@ -103,7 +107,7 @@ def banded_alignment(passage: np.ndarray, region: np.ndarray, budget: int) -> tu
     return (int(cost[end]), int(begin[end]), end) if cost[end] <= budget else None
 
 
-def find_passages(length: int, codes: np.ndarray, hits: np.ndarray, hashes: np.ndarray, index: Passages) -> Iterator[tuple[int | None, int, int, int, int]]:
+def find_passages(codes: np.ndarray, hits: np.ndarray, hashes: np.ndarray, index: Passages) -> Iterator[tuple[int | None, int, int, int, int]]:
     """(item, item start, start, end, edits) of the passages in one text.
 
     ``hits`` are the places of the text whose q-gram some passage has."""
@@ -112,26 +116,28 @@ def find_passages(length: int, codes: np.ndarray, hits: np.ndarray, hashes: np.n
     each = high - low
     at = np.repeat(hits, each)
     gram = np.repeat(low - np.concatenate([[0], np.cumsum(each)[:-1]]), each) + np.arange(each.sum())
-    owner, place = index.owner[gram], index.place[gram]
-    diagonal = at - place + length  # never negative, as ``place`` is below the length of any window found here
+    owner = index.owner[gram]
+    enough = (np.bincount(owner, minlength=len(index.codes)) >= index.needed)[owner]
+    if not enough.any():
+        return
+    owner, place, at = owner[enough].astype(np.int64), index.place[gram[enough]], at[enough]
+    diagonal = at - place + _LONGEST  # never negative
     span = 2 * index.budget[owner] + 1
-    regions: dict[int, list[int]] = {}
+    regions: dict[int, set[int]] = {}
     for shift in (0, 1):  # bands of twice the span that overlap by half hold any run of k diagonals whole
-        band = (diagonal + shift * span) // (2 * span)
-        key = (owner.astype(np.int64) << 40) | band
-        order = np.argsort(key, kind="stable")
+        band = owner << 32 | (diagonal + shift * span) // (2 * span)
         # A q-gram of the passage counts once per band, however often the text repeats it.
-        pairs = np.unique(np.stack([key, place]), axis=1)
-        keys_, counts = np.unique(pairs[0], return_counts=True)
-        for full, count in zip(keys_.tolist(), counts.tolist()):
-            window = full >> 40
-            if count >= index.needed[window]:
-                first, last = np.searchsorted(key[order], [full, full + 1])
-                regions.setdefault(window, []).extend(np.unique(diagonal[order[first:last]] - length).tolist())
+        distinct = np.unique(band * _LONGEST + place) // _LONGEST
+        bands, counts = np.unique(distinct, return_counts=True)
+        full = bands[counts >= index.needed[bands >> 32]]
+        if len(full):
+            held = np.isin(band, full)
+            for window, there in zip(owner[held].tolist(), (diagonal[held] - _LONGEST).tolist()):
+                regions.setdefault(window, set()).add(there)
     for window, diagonals in regions.items():
         passage, budget = index.codes[window], int(index.budget[window])
         reached = -1
-        for diagonal_ in sorted(set(diagonals)):
+        for diagonal_ in sorted(diagonals):
             if diagonal_ <= reached:
                 continue
             begin = max(0, diagonal_ - budget)
@@ -177,7 +183,7 @@ def passage_finder(benchmark: DataFrame, q: int = 10, window: int = 160, edits:
             if not near.any():
                 return []
             inside = np.convolve(near, np.ones(fewest, dtype=int)) > 0
-            return [dict(zip(NAMES, match)) for match in find_passages(len(text), codes, hits[inside], hashes, index)]
+            return [dict(zip(NAMES, match)) for match in find_passages(codes, hits[inside], hashes, index)]
 
         for some in texts:
             yield pd.Series([passages(text or "") for text in some.tolist()])

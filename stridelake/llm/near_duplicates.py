@@ -193,7 +193,7 @@ def verify_links(width: int, threshold: float) -> Callable[[Iterator[pa.RecordBa
     return verify
 
 
-def near_duplicates(documents: DataFrame, threshold: float = 0.8, width: int = 5, trees: int = 16, recall: float = 0.998) -> DataFrame:
+def near_duplicates(documents: DataFrame, threshold: float = 0.8, width: int = 5, trees: int = 20, recall: float = 0.9999) -> DataFrame:
     """``doc_id, class_id, copies, n_links`` for every document.
 
     Documents whose sets of ``width``-word runs have a Jaccard similarity of at least

@@ -51,16 +51,18 @@ def repeated_words(words: Column, width: int = 3) -> Column:
     Windows are sorted by hash, equal neighbours are repeats, and each repeat covers
     the words up to the next one, at most ``width``.
     """
-    starts = F.sequence(F.lit(0), F.size(words) - width)
-    windows = F.transform(starts, lambda k: F.struct(F.xxhash64(*(F.get(words, k + i) for i in range(width))).alias("h"), k.alias("k")))
-    hash_at = lambda x, i: F.get(x, i)["h"]
-    repeats = bound(
-        F.sort_array(windows),
-        lambda x: F.sort_array(F.transform(F.filter(x, lambda w, i: F.coalesce((hash_at(x, i - 1) == w["h"]), F.lit(False)) | F.coalesce(hash_at(x, i + 1) == w["h"], F.lit(False))), lambda w: w["k"])),
-    )
-    start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(-width).alias("last"))
-    covered = F.aggregate(repeats, start, lambda a, k: F.struct((a["n"] + F.least(F.lit(width), k - a["last"])).alias("n"), k.alias("last")), lambda a: a["n"])
-    return F.when(F.size(words) < width + 1, F.lit(0).cast("long")).otherwise(covered)
+    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - width), lambda k: F.xxhash64(*(F.get(words, k + i) for i in range(width))))
+
+    def covered(found: Column) -> Column:
+        placed = F.sort_array(F.transform(found, lambda h, k: F.struct(h.alias("h"), k.alias("k"))))
+        same = lambda x, i, w: F.coalesce(F.get(x, i)["h"] == w["h"], F.lit(False))
+        repeats = bound(placed, lambda x: F.sort_array(F.transform(F.filter(x, lambda w, i: same(x, i - 1, w) | same(x, i + 1, w)), lambda w: w["k"])))
+        start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(-width).alias("last"))
+        return F.aggregate(repeats, start, lambda a, k: F.struct((a["n"] + F.least(F.lit(width), k - a["last"])).alias("n"), k.alias("last")), lambda a: a["n"])
+
+    none = F.lit(0).cast("long")
+    counted = bound(hashes, lambda found: F.when(F.size(F.array_distinct(found)) == F.size(found), none).otherwise(covered(found)))
+    return F.when(F.size(words) <= width, none).otherwise(counted)
 
 
 def text_figures(documents: DataFrame) -> DataFrame:

@@ -60,12 +60,13 @@ def randomness(token: Column, encoding: Column) -> Column:
     Three times the least of the three tests' p-values, 1 at most."""
     alphabet = F.create_map(*(F.lit(x) for pair in ENCODINGS.items() for x in pair))[encoding]
     characters = F.split(F.regexp_replace(F.translate(token, "-_", "+/"), "=+$", ""), "")
-    codes = F.transform(F.filter(characters, lambda c: c != ""), lambda c: F.instr(alphabet, c).cast("double") - 1)
+    characters = F.filter(characters, lambda c: c != "")
+    codes = bound(alphabet, lambda a: F.struct(F.transform(characters, lambda c: F.instr(a, c).cast("double") - 1).alias("codes"), F.size(characters).cast("double").alias("n"), F.length(a).cast("double").alias("size")))
 
-    def tests(x: Column) -> Column:
-        n, size = F.size(x).cast("double"), F.length(alphabet).cast("double")
+    def tests(v: Column) -> Column:
+        x, n, size = v["codes"], v["n"], v["size"]
         total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, v: a + v)
-        squares = total(F.transform(F.sequence(F.lit(0), F.length(alphabet) - 1), lambda c: F.pow(F.size(F.filter(x, lambda v: v == c)).cast("double"), F.lit(2.0))))
+        squares = total(F.transform(F.sequence(F.lit(0), size.cast("int") - 1), lambda c: F.pow(F.size(F.filter(x, lambda v: v == c)).cast("double"), F.lit(2.0))))
         free = size - 1
         uniform = (F.cbrt((squares * size / n - n) / free) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free))
         high = total(F.transform(x, lambda v: (v >= size / 2).cast("double")))
@@ -86,9 +87,9 @@ def candidates(text: Column) -> Column:
     tokens = F.filter(spans(text, TOKEN, "random", 3), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]"))
 
     def tested(s: Column) -> Column:
-        encoding = encoding_of(s["value"])
         length = F.least(F.floor(F.log2(F.length(s["value"]))), F.lit(10)).cast("string")
-        return F.struct(s.alias("span"), F.concat_ws("/", encoding, length).alias("band"), F.when(encoding.isNotNull(), randomness(s["value"], encoding)).alias("p"))
+        judged = lambda e: F.struct(s.alias("span"), F.concat_ws("/", e, length).alias("band"), F.when(e.isNotNull(), randomness(s["value"], e)).alias("p"))
+        return bound(encoding_of(s["value"]), judged)
 
     return F.transform(tokens, tested)
 
