@@ -126,7 +126,7 @@ def apply_rules(documents: DataFrame, rules: list[Rule] | None = None, sample_sh
     """
     rules = rules or standard_rules()
     figures = text_figures(documents)
-    sample = figures.sample(sample_share, seed=11).limit(sample_rows).persist()
+    sample = text_figures(documents.sample(sample_share, seed=11)).limit(sample_rows).persist()
     order = ordered_by_yield(sample, rules)
     sample.unpersist()
     return figures.withColumn("rejected_by", cascade(order)).withColumn("kept", F.col("rejected_by").isNull())
