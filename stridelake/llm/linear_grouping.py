@@ -16,6 +16,7 @@ Spark then numbers the documents of each length and looks up their places.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from stridelake.llm.free_space import FreeSpace, Run
 from stridelake.llm.numbering import number_within
-from stridelake.llm.pieces import encoder, slices
+from stridelake.llm.pieces import encoder
 from stridelake.sources.store import materialize
 
 PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
@@ -36,16 +37,13 @@ def cut_into_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id:
 
     A document is its token ids followed by ``end_id``; only longer ones are cut.
     """
-    import zlib
-
     @F.pandas_udf(PIECES)
     def cut(texts: pd.Series) -> pd.Series:
-        coder, last, step, out = encoder(tokenizer), int(end_id).to_bytes(4, "little"), 4 * capacity, []
-        for some in slices(texts.tolist()):
-            for ids in coder.ids(some):
-                ids += last
-                parts = [(at, ids[at : at + step]) for at in range(0, len(ids), step)]
-                out.append([{"piece": k, "start": at // 4, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)} for k, (at, part) in enumerate(parts)])
+        last, step, out = int(end_id).to_bytes(4, "little"), 4 * capacity, []
+        for ids in map(encoder(tokenizer).ids, texts):
+            ids += last
+            parts = [(at, ids[at : at + step]) for at in range(0, len(ids), step)]
+            out.append([{"piece": k, "start": at // 4, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)} for k, (at, part) in enumerate(parts)])
         return pd.Series(out)
 
     return documents.select("doc_id", F.inline(cut(F.coalesce("text", F.lit("")))))

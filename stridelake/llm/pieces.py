@@ -7,27 +7,37 @@ Natural text repeats its chunks, and each distinct one is encoded once per worke
 
 from __future__ import annotations
 
-import re
+import unicodedata
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-#: Chunks remembered per worker before the cache starts afresh (about 250 MB).
-CACHED_CHUNKS = 1_000_000
-#: White space on which Python and the tokenizers library may disagree.
-SPACE_CODES = [*range(0x1C, 0x20), 0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200C), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0xFEFF]
-UNUSUAL_SPACE = re.compile("[" + "".join(map(chr, SPACE_CODES)) + "]")
+#: Chunks in each of the two generations of a worker's cache (about 150 MB each).
+CACHED_CHUNKS = 900_000
+#: Marks that a tokenizer splits off a word.
 PUNCTUATION = ".,;:!?|*#$%&"
+#: Letters whose lower case depends on their place, or is more than one letter.
+ODD_CASE = ("\N{GREEK CAPITAL LETTER SIGMA}", "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}")
+
+
+def byte_letters() -> dict[int, str]:
+    """The printable letter that stands for each byte in a byte-level vocabulary; a space stays one.
+
+    Printable Latin-1 characters stand for themselves, the others for letters from code 256 on."""
+    table, spare = {}, 256
+    for byte in range(256):
+        if not (33 <= byte <= 126 or 161 <= byte <= 172 or byte >= 174):
+            table[byte], spare = chr(spare), spare + 1
+    return table | {32: " "}
 
 
 class ChunkEncoder:
     """Encodes texts exactly as the tokenizer does without adding special tokens.
 
     ``ids`` gives the ids of a text as little-endian unsigned 32-bit integers,
-    ``count`` only their number. Texts with special-token strings or unusual
-    white space go to the tokenizer whole.
+    ``count`` only their number. Texts with special-token strings go to the tokenizer
+    whole. When the cache is full, chunks not used since it last was are forgotten.
     """
 
     def __init__(self, path: str):
@@ -35,19 +45,31 @@ class ChunkEncoder:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {"": b""}
-        self.counts: dict[str, int] = {"": 0}
+        self.older: dict[str, bytes] = {}
+        # Words in normal form skip the tokenizer's own normalisation, which takes longer than encoding.
+        self.letters = byte_letters()
+        self.bare = Tokenizer(self.tokenizer.model)
+        self.bare.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        probe = "plain words na\N{LATIN SMALL LETTER I WITH DIAERESIS}ve \N{CYRILLIC SMALL LETTER YA}"
+        self.skips = self._bare(probe) == self.tokenizer.encode(probe.title(), add_special_tokens=False).ids
 
     def _whole(self, text: str) -> bytes:
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
+    def _bare(self, text: str) -> list[int]:
+        return self.bare.encode_batch_fast([text.encode().decode("latin-1").translate(self.letters)], add_special_tokens=False)[0].ids
+
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Ids of words made of letters only, many per call of the tokenizer."""
         out: dict[str, bytes] = {}
         for at in range(0, len(words), 1000):
             some = words[at : at + 1000]
-            ids = np.asarray(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, dtype="<u4")
+            text = " ".join(some)
+            normal = self.skips and unicodedata.is_normalized("NFC", text) and not any(letter in text for letter in ODD_CASE)
+            found = self._bare(text.lower()) if normal else self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = np.asarray(found, dtype="<u4")
             ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
             if len(ends) == len(some):
                 data, start = ids.tobytes(), 0
@@ -58,40 +80,51 @@ class ChunkEncoder:
                 out.update((word, self._whole(word)) for word in some)
         return out
 
-    def learn(self, chunks: set[str]) -> None:
-        """Encode the chunks not seen before; afterwards all of ``chunks`` are known."""
-        if len(self.known) + len(chunks) > CACHED_CHUNKS:
-            self.known, self.counts = {"": b""}, {"": 0}
-        new = chunks - self.known.keys()
-        split = {chunk: chunk.rstrip(PUNCTUATION) for chunk in new}
-        words = {word for word in split.values() if word.isalpha()}
-        ids = self._encode_words(list(words - self.known.keys()))
-        tails: dict[str, bytes] = {}
-        for chunk, word in split.items():
-            if word in words:
-                tail = chunk[len(word) :]
-                if tail not in tails:
-                    tails[tail] = self._whole(tail)
-                head = ids[word] if word in ids else self.known[word]
-                self.known[chunk] = head + tails[tail]
+    def _learn(self, new: set[str]) -> None:
+        """Add the ids of chunks that the cache doesn't hold, from its older generation where it has them."""
+        if len(self.known) > CACHED_CHUNKS:
+            self.known, self.older = {"": b""}, self.known
+        known, words = self.known, {}
+        for chunk in new:
+            ids = self.older.get(chunk) if self.older else None
+            if ids is not None:
+                known[chunk] = ids
+            elif (word := chunk.rstrip(PUNCTUATION)).isalpha():
+                words[chunk] = word
             else:
-                self.known[chunk] = self._whole(chunk)
-            self.counts[chunk] = len(self.known[chunk]) // 4
-
-    def _chunks(self, texts: list[str | None]) -> list[list[str] | None]:
-        """The chunks of each text, all of them known; None for texts to encode whole."""
-        parts = [None if self.special.search(t) or UNUSUAL_SPACE.search(t) else t.split() for t in (x or "" for x in texts)]
-        self.learn(set(chain.from_iterable(p for p in parts if p)))
-        return parts
-
-    def ids(self, texts: list[str | None]) -> list[bytes]:
-        parts, known = self._chunks(texts), self.known
-        return [self._whole(t) if p is None else b"".join(map(known.__getitem__, p)) for t, p in zip(texts, parts)]
-
-    def count(self, texts: list[str | None]) -> list[int]:
-        """Pieces per text: each distinct chunk's count times its frequency in the text."""
-        parts, counts = self._chunks(texts), self.counts
-        return [len(self._whole(t)) // 4 if p is None else sum(map(counts.__getitem__, p)) for t, p in zip(texts, parts)]
+                known[chunk] = self._whole(chunk)
+        heads = self._encode_words([word for word in set(words.values()) if word not in known])
+        for chunk, word in words.items():
+            tail = chunk[len(word) :]
+            if tail and tail not in known:
+                known[tail] = self._whole(tail)
+            head = heads[word] if word in heads else known[word]
+            known[chunk] = head + known[tail] if tail else head
+
+    def _parts(self, text: str) -> list[bytes]:
+        """Ids of the text's chunks, in order."""
+        if any(token in text for token in self.special):
+            return [self._whole(text)]
+        if self.skips and not any(letter in text for letter in ODD_CASE):
+            text = text.lower()  # as the tokenizer does; fewer distinct chunks
+        chunks = text.replace("\n", " ").split(" ")
+        ids = list(map(self.known.get, chunks))
+        if missing := ids.count(None):
+            places, at = [], -1
+            for _ in range(missing):
+                at = ids.index(None, at + 1)
+                places.append(at)
+            self._learn({chunks[at] for at in places})
+            for at in places:
+                ids[at] = self.known[chunks[at]]
+        return ids
+
+    def ids(self, text: str | None) -> bytes:
+        return b"".join(self._parts(text or ""))
+
+    def count(self, text: str | None) -> int:
+        """Number of tokens: the lengths of the chunks' ids, each distinct chunk encoded once."""
+        return sum(map(len, self._parts(text or ""))) // 4
 
 
 @lru_cache(maxsize=2)
@@ -99,14 +132,3 @@ def encoder(path: str) -> ChunkEncoder:
     """One encoder per worker process and tokenizer file."""
     return ChunkEncoder(path)
 
-
-def slices(texts: list[str | None], characters: int = 4_000_000):
-    """Consecutive runs of texts of about so many characters, to bound the memory of one step."""
-    start = size = 0
-    for k, text in enumerate(texts):
-        size += len(text or "")
-        if size >= characters:
-            yield texts[start : k + 1]
-            start, size = k + 1, 0
-    if start < len(texts):
-        yield texts[start:]

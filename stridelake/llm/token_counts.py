@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.pieces import encoder, slices
+from stridelake.llm.pieces import encoder
 
 
 def token_count(text: Column, tokenizer: str) -> Column:
@@ -22,8 +22,7 @@ def token_count(text: Column, tokenizer: str) -> Column:
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        coder = encoder(tokenizer)
-        return pd.Series([n for some in slices(texts.tolist()) for n in coder.count(some)], dtype="int64")
+        return pd.Series(list(map(encoder(tokenizer).count, texts)), dtype="int64")
 
     return count(text)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.llm.free_space import FreeSpace
-from stridelake.llm.pieces import encoder, slices
+from stridelake.llm.pieces import encoder
 
 SCHEMA = "sequence_id long, doc_ids array<long>, starts array<long>, input_ids binary, cumulative_lengths array<int>, position_ids binary"
 #: Tokens packed together; about 60 MB of ids.
@@ -82,7 +82,7 @@ def token_matrices(documents: DataFrame, tokenizer: str, capacity: int = 4096, e
         for batch in batches:
             docs, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
             base = batch.column("base")[0].as_py() if base is None and batch.num_rows else base
-            encoded = (ids + last for some in slices(texts) for ids in coder.ids(some))
+            encoded = (coder.ids(text) + last for text in texts)
             for doc, ids in zip(docs, encoded):
                 waiting += [(doc, k // 4, ids[k : k + step]) for k in range(0, len(ids), step)]
                 held += len(ids) // 4
