@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from stridelake.llm.decontamination import drop_leaked
 from stridelake.llm.linear_grouping import pack_documents
 from stridelake.llm.near_duplicates import keep_one_each
-from stridelake.llm.quality_classifier import classify_quality
+from stridelake.llm.quality_classifier import keep_good
 from stridelake.llm.queries import table, tokenizer_file
 from stridelake.llm.secret_scan import redact_secrets
 from stridelake.sources.store import new_run_folder
 
 
-def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def good_only(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts. Labels come from the ``labels`` table."""
-    return classify_quality(docs, table(spark, sf_dir, "labels")).where("predicted = 1").select(*docs.columns)
+    return keep_good(docs, table(spark, sf_dir, "labels"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, secrets in their texts replaced; ``n_chars`` follows the text."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("quality classifier", keep_good),
+    ("quality classifier", good_only),
     ("near duplicates", keep_one_of_each),
     ("benchmark decontamination", without_benchmark),
     ("secret scan", without_secrets),

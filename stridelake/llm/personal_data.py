@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.spans import apart_from, bound, count_of, in_order, redacted, spans, written
+from stridelake.llm.spans import apart_from, bound, count_of, in_order, replace_text, spans, written
 
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 ADDRESS = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
@@ -139,7 +139,7 @@ def find_personal_data(documents: DataFrame, sample_rows: int = 20_000, precisio
 
 def redact_personal_data(documents: DataFrame, sample_rows: int = 20_000, precision: float = 0.98) -> DataFrame:
     """``documents`` with personal data replaced by its kind in brackets."""
-    return find_personal_data(documents, sample_rows, precision).withColumn("text", redacted(F.col("text"), F.col("personal"))).drop("known", "personal")
+    return replace_text(documents, lambda rows: find_personal_data(rows, sample_rows, precision), "personal")
 
 
 def personal_data_report(documents: DataFrame, sample_rows: int = 20_000, precision: float = 0.98) -> DataFrame:

@@ -135,3 +135,8 @@ def classify_quality(documents: DataFrame, labels: DataFrame, max_labelled: int
     model = train_ranking(documents, labels, max_labelled)
     scored = documents.withColumns({"held_out": in_fold(F.col("doc_id")), "score": quality_score(F.col("text"), model)})
     return scored.withColumn("predicted", (F.col("score") >= CUT).cast("int"))
+
+
+def keep_good(documents: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> DataFrame:
+    """``documents`` whose score reaches the cut."""
+    return documents.where(quality_score(F.col("text"), train_ranking(documents, labels, max_labelled)) >= CUT)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.spans import apart_from, bound, count_of, in_order, redacted, spans, written
+from stridelake.llm.spans import apart_from, bound, count_of, in_order, replace_text, spans, written
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+"""
 ASSIGN_NAME = r"""^(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -129,7 +129,7 @@ def scan_secrets(documents: DataFrame, false_share: float = 0.05) -> DataFrame:
 
 def redact_secrets(documents: DataFrame, false_share: float = 0.05) -> DataFrame:
     """``documents`` with each secret replaced by its kind in brackets; other texts stay as they are."""
-    return scan_secrets(documents, false_share).withColumn("text", redacted(F.col("text"), F.col("secrets"))).drop("known", "secrets")
+    return replace_text(documents, lambda rows: scan_secrets(rows, false_share), "secrets")
 
 
 def secret_report(documents: DataFrame, false_share: float = 0.05) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
@@ -72,3 +72,11 @@ def redacted(text: Column, found: Column) -> Column:
 
     finish = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
     return F.when(F.size(found) == 0, text).otherwise(F.aggregate(found, start, step, finish))
+
+
+def replace_text(documents: DataFrame, scan: Callable[[DataFrame], DataFrame], found: str) -> DataFrame:
+    """``documents`` with the spans that ``scan`` puts into its column ``found`` replaced in the text.
+
+    All other columns stay, whatever their names."""
+    scanned = scan(documents.select("doc_id", "text", F.struct("*").alias("_row")))
+    return scanned.select(*((redacted(F.col("text"), F.col(found)) if c == "text" else F.col("_row")[c]).alias(c) for c in documents.columns))
