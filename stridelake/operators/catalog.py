@@ -35,7 +35,7 @@ def read_bronze(landed: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 def catalog_activities(catalog: DataFrame) -> DataFrame:
     """The catalog with its id as text, one row per listed activity (newest listing wins)."""
     rows = catalog.withColumn("activity_id", F.col("activityId").cast("string"))
-    return newest_by(rows.drop("activityId"), ["athlete_id", "activity_id"], F.col("listed_at"))
+    return newest_by(rows.drop("activityId"), ["athlete_id", "activity_id"], [F.col("listed_at")])
 
 
 def select_activities(catalog: DataFrame, activity_type: str, start, end) -> DataFrame:

@@ -236,9 +236,8 @@ def planned_workouts(plan_docs: DataFrame, as_of) -> DataFrame:
     plan = newest_file(plan_docs)
     tasks = plan.select("athlete_id", "name", "endDate", F.posexplode("taskList").alias("_pos", "t"))
     w = F.col("t")["taskWorkout"]
-    cal = F.nullif(F.col("t")["calendarDate"], F.lit(""))
-    sched = F.nullif(w["scheduledDate"], F.lit(""))
-    day = F.coalesce(iso_date(cal), iso_date(F.substring(sched, 1, 10)))
+    # The text is chosen first: an unreadable calendar date leaves the task undated.
+    day = iso_date(F.coalesce(F.nullif(F.col("t")["calendarDate"], F.lit("")), F.substring(w["scheduledDate"], 1, 10)))
     tasks = tasks.withColumn("date", day).filter(
         F.col("date").isNotNull() & ~F.coalesce(w["restDay"], F.lit(False))
     )

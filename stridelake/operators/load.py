@@ -18,51 +18,26 @@ from stridelake.operators.runs import RUN, ms_between
 ATL_WEIGHT = 0.25
 # Chronic load is a plain mean over this many days (today included).
 CTL_DAYS = 42
-# Older acute-load terms weigh under 0.75**128 (about 1e-16) and are dropped.
-ATL_MEMORY_DAYS = 128
-# Runs with at least this many power values take the 95th percentile from a sketch.
-SKETCH_MIN_VALUES = 100
-
-
-def run_load_inputs(
-    samples: DataFrame,
-    as_of,
-    days: int | None = 42,
-    percentile: str = "exact",
-    accuracy: int = 10000,
-) -> DataFrame:
+
+
+def run_load_inputs(samples: DataFrame, as_of, days: int | None = 42) -> DataFrame:
     """Per run: date, seconds, mean HR, mean power, 95th-percentile power and HR numerator.
 
     Uses samples with a heart rate dated from ``as_of - days`` to ``as_of``
     (``days=None``: no lower bound); a run crossing the cutoff keeps only its
-    later samples. ``percentile="approx"`` takes the 95th percentile from a
-    bounded-memory quantile sketch for runs with at least 100 power values and
-    exactly otherwise; see ``run_tss_approx``.
+    later samples.
     """
     day = F.to_date("timestamp")
     keep = F.col("heart_rate").isNotNull() & (day <= F.lit(as_of))
     if days is not None:
         keep = keep & (day >= F.date_sub(F.lit(as_of), days))
     rows = samples.filter(keep)
-    if percentile == "exact":
-        ftp = F.percentile(F.col("power"), F.lit(0.95))
-    elif percentile == "approx":
-        # A sketch's answer is one of the values, within 1/accuracy of the rank; from
-        # SKETCH_MIN_VALUES values on that lies between the 94th and 96th percentiles.
-        # Smaller runs take the exact percentile, which then holds at most that many values.
-        rows = rows.withColumn("_n_power", F.count("power").over(Window.partitionBy(*RUN)))
-        big = F.col("_n_power") >= SKETCH_MIN_VALUES
-        sketch = F.percentile_approx(F.when(big, F.col("power")), F.lit(0.95), F.lit(accuracy)).cast("double")
-        exact = F.percentile(F.when(~big, F.col("power")), F.lit(0.95))
-        ftp = F.coalesce(sketch, exact)
-    else:
-        raise ValueError(f"unknown percentile method {percentile!r}")
     runs = rows.groupBy(*RUN).agg(
         F.min("timestamp").alias("_start"),
         F.max("timestamp").alias("_end"),
         F.avg("heart_rate").alias("avg_hr"),
         F.avg("power").alias("avg_power_w"),
-        ftp.alias("ftp_proxy_w"),
+        F.percentile("power", F.lit(0.95)).alias("ftp_proxy_w"),
     )
     duration = ms_between(F.col("_start"), F.col("_end")) / 1000.0
     return runs.select(
@@ -107,13 +82,18 @@ def daily_load(tss: DataFrame, as_of) -> DataFrame:
     )
 
 
-def _atl(history: Column) -> Column:
-    """Fold the acute-load recurrence over an array of daily TSS, oldest first."""
-    return F.aggregate(
-        F.slice(history, 2, F.greatest(F.size(history) - 1, F.lit(0))),
-        F.element_at(history, 1),
-        lambda acc, x: acc * (1.0 - ATL_WEIGHT) + x * ATL_WEIGHT,
-    )
+def with_acute_load(daily: DataFrame) -> DataFrame:
+    """Daily rows with the acute load, one pass over each athlete's days from the first on."""
+    days = F.sort_array(F.collect_list(F.struct("date", "tss")))
+    start = F.struct(F.lit(None).cast("double").alias("atl"), F.array().cast("array<struct<date:date,tss:double,_atl:double>>").alias("days"))
+
+    def next_day(done: Column, day: Column) -> Column:
+        atl = F.coalesce(done["atl"] * (1.0 - ATL_WEIGHT) + day["tss"] * ATL_WEIGHT, day["tss"])
+        row = F.struct(day["date"].alias("date"), day["tss"].alias("tss"), atl.alias("_atl"))
+        return F.struct(atl.alias("atl"), F.concat(done["days"], F.array(row)).alias("days"))
+
+    folded = daily.groupBy("athlete_id").agg(days.alias("_days"))
+    return folded.select("athlete_id", F.inline(F.aggregate("_days", start, next_day, lambda done: done["days"])))
 
 
 def load_curve(daily: DataFrame) -> DataFrame:
@@ -124,14 +104,12 @@ def load_curve(daily: DataFrame) -> DataFrame:
     Outputs are rounded half to even to 1 place; TSB = CTL - ATL of the
     rounded values.
     """
-    by_day = Window.partitionBy("athlete_id").orderBy("date")
-    memory = by_day.rowsBetween(-(ATL_MEMORY_DAYS - 1), Window.currentRow)
-    chronic = by_day.rowsBetween(-(CTL_DAYS - 1), Window.currentRow)
-    curve = daily.select(
+    chronic = Window.partitionBy("athlete_id").orderBy("date").rowsBetween(-(CTL_DAYS - 1), Window.currentRow)
+    curve = with_acute_load(daily).select(
         "athlete_id",
         "date",
         "tss",
-        _atl(F.collect_list("tss").over(memory)).alias("_atl"),
+        "_atl",
         F.avg("tss").over(chronic).alias("_ctl"),
     )
     atl, ctl = half_even(F.col("_atl"), 1), half_even(F.col("_ctl"), 1)

@@ -100,16 +100,17 @@ def merge_profiles(profile_updates: DataFrame) -> DataFrame:
 
     Invalid rows are ignored. ``lthr`` is the truncated newest device reading
     (ties: the greater value); ``lthr_changed`` tells whether it differs from
-    the reading before it. Race, pace and shoes come together from the newest
+    the reading at the time before it, so a repeated row changes nothing. Race, pace and shoes come together from the newest
     user edit; device rows change nothing else and user rows never change LTHR.
     """
     valid = valid_profile_rows(profile_updates)
     device = valid.filter(F.col("source") == "device").select(
         "athlete_id", "updated_at", "lthr_bpm", F.col("lthr_bpm").cast("long").alias("lthr")
     )
-    # The two newest readings per athlete; the group limit applies before the shuffle.
-    newest_first = Window.partitionBy("athlete_id").orderBy(F.desc("updated_at"), F.desc("lthr_bpm"))
-    two = device.withColumn("_rank", F.row_number().over(newest_first)).filter(F.col("_rank") <= 2)
+    # The greatest reading of the two newest times per athlete; repeats combine before the shuffle.
+    per_time = device.groupBy("athlete_id", "updated_at").agg(F.max("lthr").alias("lthr"))
+    newest_first = Window.partitionBy("athlete_id").orderBy(F.desc("updated_at"))
+    two = per_time.withColumn("_rank", F.row_number().over(newest_first)).filter(F.col("_rank") <= 2)
     readings = two.groupBy("athlete_id").agg(
         F.max(F.when(F.col("_rank") == 1, F.col("lthr"))).alias("lthr"),
         F.max(F.when(F.col("_rank") == 2, F.col("lthr"))).alias("_previous"),

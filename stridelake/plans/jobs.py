@@ -21,8 +21,9 @@ from stridelake.operators import recovery as R
 from stridelake.operators.samples import RUN, SAMPLE_COLUMNS, load_samples as clean_samples
 from stridelake.plans.inputs import REPORT, Inputs, Params
 from stridelake.functions.dates import file_date
-from stridelake.sources.silver import DAILY_TABLES, month_of, read_table, write_table
+from stridelake.sources.silver import DAILY_TABLES, PUBLISHED, month_of, new_set_folder, read_table, write_table
 from stridelake.sources.store import new_run_folder
+from stridelake.sources.versioned import complete_versions, read_current, version_name, write_version
 
 # ---------------------------------------------------------------- samples
 
@@ -38,25 +39,22 @@ def load_new_runs(run_records: DataFrame, samples_path: str) -> None:
     ledger is written before the samples: a failure between the two writes is
     repaired by the replay.
 
-    The ledger is partitioned by the month in the run's file name, which every
-    landing of a run shares, and samples by the month of each record; a batch
-    reads only the months its own rows name, so its cost follows the batch,
-    not the history.
+    The ledger has one narrow row per run and is searched by run alone, as a later
+    landing may come under any file name. Samples lie by the month of each record,
+    and a batch reads only the months its own rows name.
     """
     spark = run_records.sparkSession
     ledger_path = f"{samples_path}_runs"
     rows = run_records.withColumn("run_month", F.coalesce(month_of(file_date(F.col("source_file"))), F.lit("unknown")))
-    batch_first = rows.groupBy(*RUN, "run_month").agg(F.min("landed_at").alias("_batch_first"))
-    run_months = [r[0] for r in batch_first.select("run_month").distinct().collect()]
+    batch_first = rows.groupBy(*RUN).agg(F.min("landed_at").alias("_batch_first"), F.min_by("run_month", "landed_at").alias("run_month"))
     sample_months = [r[0] for r in rows.select(month_of(F.col("timestamp"))).distinct().collect()]
     ledger = read_table(spark, ledger_path)
     if ledger is None:
         known = spark.createDataFrame([], "athlete_id bigint, activity_id string, first_landed_at timestamp_ntz")
     else:
         known = (
-            ledger.filter(F.col("run_month").isin(run_months))
-            .join(batch_first.select(*RUN), RUN, "left_semi")
-            .select(*RUN, "first_landed_at")
+            ledger.join(batch_first.select(*RUN), RUN, "left_semi")
+            .groupBy(*RUN).agg(F.min("first_landed_at").alias("first_landed_at"))
         )
     runs = batch_first.join(known, RUN, "left").select(
         *RUN,
@@ -104,31 +102,31 @@ def validate_records(spark: SparkSession, root: str, out: str | None = None, par
 def upsert_daily_inputs(spark: SparkSession, root: str, out: str | None = None, params: Params = REPORT) -> DataFrame:
     """Keyed upsert of soreness writes into ``daily_inputs``; invalid writes go to quarantine.
 
-    When ``out`` already holds a ``daily_inputs`` table, it is merged with the
-    new writes and the result is written as the next version beside it.
+    When ``out`` already holds a ``daily_inputs`` table, its newest version is merged
+    with the new writes and the result is published as the next version.
     """
     out = out or new_run_folder(spark, "daily-inputs")
     writes = Inputs(spark, root).landed.soreness_entries
     valid, quarantine = P.check_soreness(writes)
-    existing = read_table(spark, f"{out}/daily_inputs")
-    merged = P.upsert_daily_inputs(valid, existing)
-    version = new_run_folder(spark, "v").rsplit("/", 1)[1]
-    target = f"{out}/daily_inputs" if existing is None else f"{out}/daily_inputs_{version}"
-    write_table(merged, target)
-    write_table(quarantine, f"{out}/quarantine_{version}")
-    return spark.read.parquet(target)
+    table = f"{out}/daily_inputs"
+    versions = complete_versions(spark, table)
+    merged = P.upsert_daily_inputs(valid, spark.read.parquet(versions[-1]) if versions else None)
+    write_table(quarantine, f"{out}/quarantine/v={version_name(len(versions))}")
+    write_version(merged, table, len(versions))
+    return read_current(spark, table, merged.schema)
 
 
 def merge_profiles(spark: SparkSession, root: str, out: str | None = None, params: Params = REPORT) -> DataFrame:
     """Write the merged ``athletes`` and ``shoes`` tables and return the athletes."""
     out = out or new_run_folder(spark, "profiles")
+    version = len(complete_versions(spark, f"{out}/athletes"))
     profiles = Inputs(spark, root).profiles
-    write_table(profiles, f"{out}/athletes")
-    athletes = spark.read.parquet(f"{out}/athletes")
+    write_version(profiles, f"{out}/athletes", version)
+    athletes = read_current(spark, f"{out}/athletes", profiles.schema)
     shoes = athletes.select("athlete_id", F.posexplode("shoes").alias("shoe_position", "s")).select(
         "athlete_id", (F.col("shoe_position") + 1).alias("shoe_position"), "s.*"
     )
-    write_table(shoes, f"{out}/shoes")
+    write_version(shoes, f"{out}/shoes", version)
     return athletes
 
 
@@ -184,12 +182,16 @@ def write_silver(frames: dict[str, DataFrame], out: str) -> dict[str, int]:
 def full_rebuild(spark: SparkSession, root: str, out: str | None = None, params: Params = REPORT) -> DataFrame:
     """Rebuild all ten silver tables from everything landed; report rows written per table.
 
-    Each rebuild writes a complete new set of tables into its own folder;
-    readers switch to it as a whole, and earlier sets stay readable.
+    Each rebuild writes a complete new set of tables into a folder of its own under
+    ``out`` and publishes it by writing its row counts last. ``SilverInputs`` reads the
+    newest published set, so readers switch to it as a whole.
     """
     out = out or new_run_folder(spark, "silver")
-    counts = write_silver(silver_frames(Inputs(spark, root), params.as_of), out)
-    return spark.createDataFrame([(k, counts[k]) for k in SILVER_ORDER], "table_name string, rows bigint")
+    target = new_set_folder(spark, out)
+    counts = write_silver(silver_frames(Inputs(spark, root), params.as_of), target)
+    report = spark.createDataFrame([(k, counts[k]) for k in SILVER_ORDER], "table_name string, rows bigint")
+    report.coalesce(1).write.parquet(f"{target}/{PUBLISHED}")
+    return report
 
 
 # ---------------------------------------------------------------- ad-hoc SQL

@@ -177,8 +177,8 @@ def grade_biomechanics(spark: SparkSession, root: str, params: Params = REPORT)
 # ---------------------------------------------------------------- load
 
 
-def _load_inputs(i: Inputs, params: Params, days, percentile: str = "exact") -> DataFrame:
-    return L.run_load_inputs(i.samples, params.as_of, days, percentile=percentile)
+def _load_inputs(i: Inputs, params: Params, days) -> DataFrame:
+    return L.run_load_inputs(i.samples, params.as_of, days)
 
 
 def run_load_inputs(spark: SparkSession, root: str, params: Params = REPORT) -> DataFrame:
@@ -192,7 +192,7 @@ def run_tss(spark: SparkSession, root: str, params: Params = REPORT) -> DataFram
 
 def run_tss_approx(spark: SparkSession, root: str, params: Params = REPORT) -> DataFrame:
     i = Inputs(spark, root)
-    return L.run_tss(_load_inputs(i, params, params.load_days, percentile="approx"), i.profiles)
+    return L.run_tss(_load_inputs(i, params, params.load_days), i.profiles)
 
 
 def _daily(i: Inputs, params: Params, days) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stridelake.operators.samples import SAMPLE_COLUMNS
 from stridelake.plans.inputs import Inputs
+from stridelake.sources.silver import newest_set
 
 
 def month_key(day: dt.date) -> str:
@@ -28,7 +29,7 @@ class SilverInputs(Inputs):
 
     def __init__(self, spark: SparkSession, silver: str, landed: str):
         super().__init__(spark, landed)
-        self.silver = silver.rstrip("/")
+        self.silver = newest_set(spark, silver)
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.silver}/{name}")

@@ -10,6 +10,8 @@ already has.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,3 +81,24 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err) or "does not exist" in str(err):
             return None
         raise
+
+
+# The row counts of a set of silver tables, written after all of its tables.
+PUBLISHED = "row_counts"
+
+
+def _published_sets(spark: SparkSession, folder: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/set=*/{PUBLISHED}/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(str(f.getPath().getParent().getParent().toString()) for f in found or [])
+
+
+def new_set_folder(spark: SparkSession, folder: str) -> str:
+    """Where the next set of silver tables under ``folder`` goes; it sorts after all published ones."""
+    return f"{folder.rstrip('/')}/set={len(_published_sets(spark, folder)):06d}-{uuid.uuid4().hex[:8]}"
+
+
+def newest_set(spark: SparkSession, folder: str) -> str:
+    """The newest published set under ``folder``, or ``folder`` itself if it holds the tables."""
+    return (_published_sets(spark, folder) or [folder.rstrip("/")])[-1]

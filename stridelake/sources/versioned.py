@@ -15,6 +15,7 @@ complete and writes nothing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -47,16 +48,20 @@ def complete_versions(spark: SparkSession, path: str) -> list[str]:
     return sorted(folders, key=lambda p: p.rsplit("v=", 1)[1])
 
 
-def write_version(df: DataFrame, path: str, batch: int, partition: str | None = None) -> bool:
+def write_version(df: DataFrame, path: str, batch: int, partition: str | None = None, replaced: Sequence[str] | None = None) -> bool:
     """Write ``df`` as version ``batch`` of the table at ``path``.
 
+    ``replaced`` names the partitions this version stands for; those without rows in
+    ``df`` get an empty folder, so that readers see them empty.
+
     Returns False (writing nothing) when that version is already complete. A
     version left incomplete by a failed attempt is written again under a new
     attempt suffix.
     """
     spark = df.sparkSession
     target = f"{path.rstrip('/')}/v={version_name(batch)}"
-    if _exists(spark, f"{target}/_SUCCESS"):
+    if done := [p for p in complete_versions(spark, path) if p.rsplit("v=", 1)[1].startswith(version_name(batch))]:
+        _add_empty(spark, done[-1], partition, replaced)
         return False
     if _exists(spark, target):
         target = f"{target}_{uuid.uuid4().hex[:8]}"
@@ -64,9 +69,16 @@ def write_version(df: DataFrame, path: str, batch: int, partition: str | None =
     if partition:
         writer = writer.partitionBy(partition)
     writer.parquet(target)
+    _add_empty(spark, target, partition, replaced)
     return True
 
 
+def _add_empty(spark: SparkSession, version: str, partition: str | None, replaced: Sequence[str] | None) -> None:
+    fs, jvm = _fs(spark, version)
+    for value in replaced or ():
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{version}/{partition}={value}"))
+
+
 def read_current(spark: SparkSession, path: str, schema: StructType, partition: str | None = None) -> DataFrame:
     """The current content of a versioned table; an empty typed frame when nothing is written."""
     versions = complete_versions(spark, path)

@@ -22,6 +22,9 @@ from stridelake.sources.schemas import LANDED
 from stridelake.sources.store import new_run_folder
 
 RUN_FILES = "run_records*.parquet"
+# By default a file a week older than the newest one read is never read at all; backfills
+# and copies that keep their times must be.
+MAX_FILE_AGE = "36500d"
 
 
 def start_run_ingest(
@@ -34,7 +37,7 @@ def start_run_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream from ``landing`` into ``samples_path``."""
-    reader = spark.readStream.schema(LANDED["run_records"])
+    reader = spark.readStream.schema(LANDED["run_records"]).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(f"{landing.rstrip('/')}/{files}")

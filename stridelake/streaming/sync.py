@@ -36,6 +36,7 @@ from stridelake.plans.jobs import SILVER_ORDER, load_new_runs
 from stridelake.sources.schemas import LANDED, schema
 from stridelake.sources.silver import read_table
 from stridelake.sources.store import new_run_folder
+from stridelake.streaming.runs import MAX_FILE_AGE
 from stridelake.sources.versioned import read_current, write_version
 
 FILE_MONTH = "file_month"
@@ -114,19 +115,25 @@ class SilverSync:
         if not months:
             return
         log = self.spark.read.schema(schema(LANDED[kind] + f", {FILE_MONTH} STRING")).parquet(self.log_path(kind))
-        touched = log.filter(F.col(FILE_MONTH).isin(months))
-        docs = touched.drop(FILE_MONTH)
+        by_activity = all("file_name" not in self.silver_schema(kind, table).names for table in MONTHLY[kind])
+        if by_activity:
+            # A refetch may come under another month's file name: the months that held the activity go too.
+            again = log.join(batch.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
+            months = [r[0] for r in again.select(FILE_MONTH).distinct().collect()]
+            held = log.filter(F.col(FILE_MONTH).isin(months)).select(*RUN_KEY).distinct()
+            touched = log.join(held, RUN_KEY, "left_semi")
+            # One row per activity: its month is that of its newest landing.
+            doc_months = touched.groupBy(*RUN_KEY).agg(F.max_by(FILE_MONTH, F.struct("landed_at", FILE_MONTH)).alias(FILE_MONTH))
+            keys = RUN_KEY
+        else:
+            # One row per document: its month is the month of its file.
+            touched = log.filter(F.col(FILE_MONTH).isin(months))
+            doc_months = touched.select("athlete_id", "file_name", FILE_MONTH).distinct()
+            keys = ["athlete_id", "file_name"]
+        doc_months = doc_months.filter(F.col(FILE_MONTH).isin(months))
         for table in MONTHLY[kind]:
-            flat = self._flatten(kind, table, docs)
-            if "file_name" in flat.columns:
-                # One row per document: its month is the month of its file.
-                doc_months = touched.select("athlete_id", "file_name", FILE_MONTH).distinct()
-                flat = flat.join(doc_months, ["athlete_id", "file_name"], "inner")
-            else:
-                # One row per activity: its month is that of its newest landing.
-                doc_months = touched.groupBy(*RUN_KEY).agg(F.max_by(FILE_MONTH, "landed_at").alias(FILE_MONTH))
-                flat = flat.join(doc_months, RUN_KEY, "inner")
-            self._publish(table, flat, batch_id, FILE_MONTH)
+            flat = self._flatten(kind, table, touched.drop(FILE_MONTH)).join(doc_months, keys, "inner")
+            self._publish(table, flat, batch_id, FILE_MONTH, months)
 
     def merge_snapshot(self, kind: str, batch: DataFrame, batch_id: int) -> None:
         """Merge a batch into each athlete's newest document and republish the snapshot table."""
@@ -137,11 +144,11 @@ class SilverSync:
         current = read_current(self.spark, self.state_path(kind), schema(LANDED[kind]))
         self._publish(table, self._flatten(kind, table, current), batch_id, None)
 
-    def _publish(self, table: str, flat: DataFrame, batch_id: int, partition: str | None) -> None:
+    def _publish(self, table: str, flat: DataFrame, batch_id: int, partition: str | None, replaced: list[str] | None = None) -> None:
         if table in DAILY:
-            write_version(flat.filter(F.col("date").isNull()), self.quarantine_path(table), batch_id, partition)
+            write_version(flat.filter(F.col("date").isNull()), self.quarantine_path(table), batch_id, partition, replaced)
             flat = flat.filter(F.col("date").isNotNull())
-        write_version(flat, self.silver_path(table), batch_id, partition)
+        write_version(flat, self.silver_path(table), batch_id, partition, replaced)
 
     # -------------------------------------------------------------- reads
 
@@ -176,7 +183,7 @@ def start_sync_streams(
     queries = []
 
     def stream(kind: str):
-        reader = spark.readStream.schema(LANDED[kind])
+        reader = spark.readStream.schema(LANDED[kind]).option("maxFileAge", MAX_FILE_AGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(f"{landing.rstrip('/')}/{kind}*.parquet")

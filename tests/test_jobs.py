@@ -5,6 +5,7 @@ import pytest
 from compare import diff, rows_of_spark
 from stridelake.plans import jobs, queries
 from stridelake.plans.jobs import SILVER_ORDER
+from stridelake.sources.silver import newest_set
 
 
 def test_full_rebuild_twice_gives_identical_tables(spark, data_root, tmp_path):
@@ -13,16 +14,17 @@ def test_full_rebuild_twice_gives_identical_tables(spark, data_root, tmp_path):
     second = {r.table_name: r.rows for r in jobs.full_rebuild(spark, folder, str(tmp_path / "b")).collect()}
     assert list(first) == list(SILVER_ORDER) and first == second
     for table in SILVER_ORDER:
-        a = spark.read.parquet(str(tmp_path / "a" / table))
-        b = spark.read.parquet(str(tmp_path / "b" / table))
+        a = spark.read.parquet(f"{newest_set(spark, str(tmp_path / 'a'))}/{table}")
+        b = spark.read.parquet(f"{newest_set(spark, str(tmp_path / 'b'))}/{table}")
         assert not diff(rows_of_spark(a), rows_of_spark(b), a.columns), table
-    quarantined = spark.read.parquet(str(tmp_path / "a" / "quarantine" / "sleep"))
+    quarantined = spark.read.parquet(f"{newest_set(spark, str(tmp_path / 'a'))}/quarantine/sleep")
     assert quarantined.filter("date IS NOT NULL").count() == 0
 
 
 def test_full_rebuild_writes_month_partitions(spark, data_root, tmp_path):
     jobs.full_rebuild(spark, f"{data_root}/sf0.001", str(tmp_path))
-    months = {p.name for p in (tmp_path / "samples").iterdir() if p.name.startswith("month=")}
+    samples = next(tmp_path.glob("set=*/samples"))
+    months = {p.name for p in samples.iterdir() if p.name.startswith("month=")}
     assert months and all(len(m) == len("month=2025-07") for m in months)
 
 
@@ -84,5 +86,5 @@ def test_rebuild_writes_empty_tables_with_their_schema(spark, data_root, tmp_pat
         shutil.copy(f"{data_root}/sf0.001/{name}.parquet", landed / f"{name}.parquet")
     counts = {r.table_name: r.rows for r in jobs.full_rebuild(spark, str(landed), str(tmp_path / "silver")).collect()}
     assert counts["health"] == 0 and counts["sleep"] > 0 and counts["samples"] > 0
-    health = spark.read.parquet(str(tmp_path / "silver" / "health"))
+    health = spark.read.parquet(f"{newest_set(spark, str(tmp_path / 'silver'))}/health")
     assert "resting_heart_rate" in health.columns and health.count() == 0

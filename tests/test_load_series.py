@@ -32,22 +32,11 @@ def test_load_curve_equals_sequential_recurrence_over_long_history(spark):
         assert r.ctl == float(np.round(c, 1)) or on_tie(c)
 
 
-def test_approximate_threshold_power_stays_within_rank_bounds(spark):
-    rng = np.random.default_rng(3)
-    rows = []
-    sizes = [1, 2, 5, 40, 99, 100, 150, 3000]
-    for run, n in enumerate(sizes):
-        t0 = dt.datetime(2026, 1, 1, 7, 0) + dt.timedelta(days=run)
-        power = rng.gamma(9.0, 25.0, n)
-        for i in range(n):
-            rows.append((1, str(run), t0 + dt.timedelta(seconds=i), 140, 80, float(i), 3.0, float(power[i]), None, None, None, None, None, None, "f"))
-    samples = spark.createDataFrame(rows, SAMPLES)
-    approx = {r.activity_id: r.ftp_proxy_w for r in L.run_load_inputs(samples, dt.date(2026, 1, 31), None, percentile="approx").collect()}
-    exact = {r.activity_id: r.ftp_proxy_w for r in L.run_load_inputs(samples, dt.date(2026, 1, 31), None).collect()}
-    by_run = {}
-    for r in rows:
-        by_run.setdefault(r[1], []).append(r[7])
-    for run, values in by_run.items():
-        lo, mid, hi = np.percentile(values, [94, 95, 96])
-        assert exact[run] == pytest.approx(mid)
-        assert lo - 1e-9 <= approx[run] <= hi + 1e-9
+def test_acute_load_follows_the_recurrence_over_long_histories(spark):
+    start, series = dt.date(2024, 11, 1), [float((k * 37) % 101) for k in range(400)]
+    daily = spark.createDataFrame([(1, start + dt.timedelta(days=k), x) for k, x in enumerate(series)], "athlete_id long, date date, tss double")
+    got = [r._atl for r in L.with_acute_load(daily.repartition(3)).orderBy("date").collect()]
+    want = [series[0]]
+    for x in series[1:]:
+        want.append(0.75 * want[-1] + 0.25 * x)
+    assert got == pytest.approx(want, abs=1e-12)
