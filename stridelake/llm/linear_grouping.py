@@ -40,7 +40,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id:
     @F.pandas_udf(PIECES)
     def cut(texts: pd.Series) -> pd.Series:
         last, step, out = int(end_id).to_bytes(4, "little"), 4 * capacity, []
-        for ids in map(encoder(tokenizer).ids, texts):
+        for ids in encoder(tokenizer).ids(texts):
             ids += last
             parts = [(at, ids[at : at + step]) for at in range(0, len(ids), step)]
             out.append([{"piece": k, "start": at // 4, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)} for k, (at, part) in enumerate(parts)])

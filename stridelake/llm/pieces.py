@@ -8,13 +8,17 @@ Natural text repeats its chunks, and each distinct one is encoded once per worke
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Chunks in each of the two generations of a worker's cache (about 150 MB each).
 CACHED_CHUNKS = 900_000
+#: Texts looked up together.
+TOGETHER = 16
 #: Marks that a tokenizer splits off a word.
 PUNCTUATION = ".,;:!?|*#$%&"
 #: Letters whose lower case depends on their place, or is more than one letter.
@@ -101,30 +105,38 @@ class ChunkEncoder:
             head = heads[word] if word in heads else known[word]
             known[chunk] = head + known[tail] if tail else head
 
-    def _parts(self, text: str) -> list[bytes]:
-        """Ids of the text's chunks, in order."""
-        if any(token in text for token in self.special):
-            return [self._whole(text)]
-        if self.skips and not any(letter in text for letter in ODD_CASE):
-            text = text.lower()  # as the tokenizer does; fewer distinct chunks
-        chunks = text.replace("\n", " ").split(" ")
-        ids = list(map(self.known.get, chunks))
-        if missing := ids.count(None):
-            places, at = [], -1
-            for _ in range(missing):
+    def _parts(self, texts: Iterable[str]) -> list[list[bytes]]:
+        """Ids of the chunks of each text, in order; chunks new to the cache are encoded together."""
+        out, gaps, new = [], [], set()
+        for text in texts:
+            if any(token in text for token in self.special):
+                out.append([self._whole(text)])
+                continue
+            if self.skips and not any(letter in text for letter in ODD_CASE):
+                text = text.lower()  # as the tokenizer does; fewer distinct chunks
+            chunks = text.replace("\n", " ").split(" ")
+            ids, at = list(map(self.known.get, chunks)), -1
+            out.append(ids)
+            for _ in range(ids.count(None)):
                 at = ids.index(None, at + 1)
-                places.append(at)
-            self._learn({chunks[at] for at in places})
-            for at in places:
-                ids[at] = self.known[chunks[at]]
-        return ids
-
-    def ids(self, text: str | None) -> bytes:
-        return b"".join(self._parts(text or ""))
-
-    def count(self, text: str | None) -> int:
-        """Number of tokens: the lengths of the chunks' ids, each distinct chunk encoded once."""
-        return sum(map(len, self._parts(text or ""))) // 4
+                gaps.append((ids, at, chunks[at]))
+                new.add(chunks[at])
+        if new:
+            self._learn(new)
+            for ids, at, chunk in gaps:
+                ids[at] = self.known[chunk]
+        return out
+
+    def ids(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of each text as bytes."""
+        for some in batched((text or "" for text in texts), TOGETHER):
+            yield from map(b"".join, self._parts(some))
+
+    def count(self, texts: Iterable[str | None]) -> Iterator[int]:
+        """Number of tokens of each text: the lengths of its chunks' ids, each distinct chunk encoded once."""
+        for some in batched((text or "" for text in texts), TOGETHER):
+            for parts in self._parts(some):
+                yield sum(map(len, parts)) // 4
 
 
 @lru_cache(maxsize=2)

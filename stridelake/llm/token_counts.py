@@ -22,7 +22,7 @@ def token_count(text: Column, tokenizer: str) -> Column:
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(map(encoder(tokenizer).count, texts)), dtype="int64")
+        return pd.Series(list(encoder(tokenizer).count(texts)), dtype="int64")
 
     return count(text)
 

@@ -28,6 +28,7 @@ def pack_window(pieces: list[tuple[int | None, int, bytes]], capacity: int, pad_
     """Rows of the matrix for pieces given as (doc_id, start in the document, ids)."""
     pieces.sort(key=lambda piece: -len(piece[2]))
     space, rows, at = FreeSpace(capacity), {}, 0
+    ramp = np.arange(capacity, dtype="<u4").tobytes()
     while at < len(pieces):
         length, end = len(pieces[at][2]) // 4, at
         while end < len(pieces) and len(pieces[end][2]) == 4 * length:
@@ -41,13 +42,12 @@ def pack_window(pieces: list[tuple[int | None, int, bytes]], capacity: int, pad_
         parts = [pieces[k] for _, k in row]
         ends = np.cumsum([0] + [len(ids) // 4 for _, _, ids in parts])
         padding = capacity - int(ends[-1])
-        positions = np.concatenate([np.arange(n, dtype="<u4") for n in np.diff(ends)] + [np.arange(padding, dtype="<u4")])
         yield {
             "doc_ids": [doc for doc, _, _ in parts],
             "starts": [start for _, start, _ in parts],
             "input_ids": b"".join(ids for _, _, ids in parts) + np.full(padding, pad_id, dtype="<u4").tobytes(),
             "cumulative_lengths": ends.tolist(),
-            "position_ids": positions.tobytes(),
+            "position_ids": b"".join(ramp[: len(ids)] for _, _, ids in parts) + ramp[: 4 * padding],
         }
 
 
@@ -82,7 +82,7 @@ def token_matrices(documents: DataFrame, tokenizer: str, capacity: int = 4096, e
         for batch in batches:
             docs, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
             base = batch.column("base")[0].as_py() if base is None and batch.num_rows else base
-            encoded = (coder.ids(text) + last for text in texts)
+            encoded = (ids + last for ids in coder.ids(texts))
             for doc, ids in zip(docs, encoded):
                 waiting += [(doc, k // 4, ids[k : k + step]) for k in range(0, len(ids), step)]
                 held += len(ids) // 4
