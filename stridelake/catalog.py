@@ -20,7 +20,7 @@ QUERIES = (
     "weekly_intensity", "intensity_balance", "efficiency_trend", "efficiency_shift", "health_trend",
     "daily_readiness", "readiness_snapshot", "readiness_deltas", "hydration_trend", "weight_snapshot",
     "weight_trendline", "recovery_correlations", "strength_summary", "shoe_wear", "race_outlook",
-    "training_flags", "athlete_context",
+    "training_flags", "athlete_context", "athlete_days", "best_efforts", "plan_adherence",
 )
 JOBS = (
     "load_samples", "validate_records", "upsert_daily_inputs", "merge_profiles", "full_rebuild",

@@ -8,7 +8,7 @@ struct anywhere on a path yields NULL, never an error.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.dates import file_date, iso_date, local_timestamp
@@ -231,23 +231,29 @@ def active_plan(plan_docs: DataFrame) -> DataFrame:
     )
 
 
-def planned_workouts(plan_docs: DataFrame, as_of) -> DataFrame:
-    """Dated, non-rest tasks of each athlete's newest plan document."""
-    plan = newest_file(plan_docs)
-    tasks = plan.select("athlete_id", "name", "endDate", F.posexplode("taskList").alias("_pos", "t"))
+def workout_minutes(workout: Column) -> Column:
+    return half_even(F.coalesce(workout["estimatedDurationInSecs"], F.lit(0.0)) / 60.0, 0).cast("long")
+
+
+def workout_tasks(plans: DataFrame) -> DataFrame:
+    """``plans`` with a row per dated, non-rest task: its position ``_pos``, ``date`` and task ``t``."""
+    tasks = plans.select("*", F.posexplode("taskList").alias("_pos", "t")).drop("taskList")
     w = F.col("t")["taskWorkout"]
     # The text is chosen first: an unreadable calendar date leaves the task undated.
     day = iso_date(F.coalesce(F.nullif(F.col("t")["calendarDate"], F.lit("")), F.substring(w["scheduledDate"], 1, 10)))
-    tasks = tasks.withColumn("date", day).filter(
-        F.col("date").isNotNull() & ~F.coalesce(w["restDay"], F.lit(False))
-    )
+    return tasks.withColumn("date", day).filter(F.col("date").isNotNull() & ~F.coalesce(w["restDay"], F.lit(False)))
+
+
+def planned_workouts(plan_docs: DataFrame, as_of) -> DataFrame:
+    """Dated, non-rest tasks of each athlete's newest plan document."""
+    tasks, w = workout_tasks(newest_file(plan_docs)), F.col("t")["taskWorkout"]
     return tasks.select(
         "athlete_id",
         (F.col("_pos") + 1).cast("int").alias("task_position"),
         "date",
         w["workoutName"].alias("name"),
         w["workoutDescription"].alias("description"),
-        half_even(F.coalesce(w["estimatedDurationInSecs"], F.lit(0.0)) / 60.0, 0).cast("long").alias("duration_min"),
+        workout_minutes(w).alias("duration_min"),
         w["trainingEffectLabel"].alias("type"),
         w["sportType"]["sportTypeKey"].alias("sport"),
         w["adaptiveCoachingWorkoutStatus"].alias("status"),

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 
 def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame | None:
-    """``df`` marked for broadcast when a bounded count proves at most ``max_rows`` rows, else None.
+    """``df`` marked for broadcast when a count proves at most ``max_rows`` rows, else None.
 
-    The count stops after ``max_rows + 1`` rows, so the check stays cheap
-    however large ``df`` is. Callers join without the hint when None comes
+    Callers join without the hint when None comes
     back and leave the strategy (and skew splitting) to adaptive execution.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return None

@@ -74,11 +74,15 @@ def run_tss(load_inputs: DataFrame, profiles: DataFrame) -> DataFrame:
 def daily_load(tss: DataFrame, as_of) -> DataFrame:
     """TSS per athlete and day from the athlete's first run to ``as_of``; rest days are 0."""
     per_day = tss.groupBy("athlete_id", F.col("run_date").alias("date")).agg(F.sum("tss").alias("_tss"))
-    spine = per_day.groupBy("athlete_id").agg(F.min("date").alias("_first")).select(
-        "athlete_id", F.explode(F.sequence(F.col("_first"), F.lit(as_of).cast("date"))).alias("date")
+    # Each day with a run also yields the rest days up to the next one.
+    following = F.lead("date").over(Window.partitionBy("athlete_id").orderBy("date"))
+    last = F.coalesce(F.date_sub(following, 1), F.lit(as_of).cast("date"))
+    days = per_day.filter(F.col("date") <= F.lit(as_of)).select(
+        "athlete_id", F.col("date").alias("_run_day"), "_tss", F.sequence("date", last).alias("_days")
     )
-    return spine.join(per_day, ["athlete_id", "date"], "left").select(
-        "athlete_id", "date", F.coalesce(F.col("_tss"), F.lit(0.0)).alias("tss")
+    load = F.when(F.col("date") == F.col("_run_day"), F.col("_tss"))
+    return days.select("*", F.explode("_days").alias("date")).select(
+        "athlete_id", "date", F.coalesce(load, F.lit(0.0)).alias("tss")
     )
 
 

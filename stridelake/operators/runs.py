@@ -47,8 +47,7 @@ def athlete_thresholds(profiles: DataFrame) -> DataFrame:
 def broadcast_thresholds(profiles: DataFrame, max_rows: int | None = None) -> DataFrame | None:
     """The threshold table marked for broadcast when it has at most ``max_rows`` rows, else None.
 
-    ``max_rows`` defaults to ``BROADCAST_MAX_ROWS``. The check counts at most
-    ``max_rows + 1`` rows, so it stays cheap however large the table is.
+    ``max_rows`` defaults to ``BROADCAST_MAX_ROWS``.
     """
     max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     return checked_broadcast(athlete_thresholds(profiles), max_rows)
@@ -214,17 +213,13 @@ def hr_profile(samples: DataFrame, profiles: DataFrame) -> DataFrame:
 def km_since(samples: DataFrame, profiles: DataFrame, start_date, as_of) -> DataFrame:
     """Kilometres per athlete from ``start_date`` to ``as_of``; 0.0 for athletes without runs.
 
-    A run crossing ``start_date`` counts only its samples on or after it.
+    A run crossing ``start_date`` counts only its samples on or after it. Samples
+    outside the dates are read too, because their athletes get a row.
     """
-    day = F.to_date("timestamp")
-    per_run = (
-        samples.filter(day.between(F.lit(start_date), F.lit(as_of)))
-        .groupBy(*RUN)
-        .agg(F.max("distance").alias("_m"))
-    )
-    per_athlete = per_run.groupBy("athlete_id").agg(F.sum("_m").alias("_m"))
-    everyone = samples.select("athlete_id").distinct().unionByName(profiles.select("athlete_id")).distinct()
-    return everyone.join(per_athlete, "athlete_id", "left").select(
+    counts = F.to_date("timestamp").between(F.lit(start_date), F.lit(as_of))
+    per_run = samples.groupBy(*RUN).agg(F.max(F.when(counts, F.col("distance"))).alias("_m"))
+    everyone = per_run.select("athlete_id", "_m").unionByName(profiles.select("athlete_id", F.lit(None).cast("double").alias("_m")))
+    return everyone.groupBy("athlete_id").agg(F.sum("_m").alias("_m")).select(
         "athlete_id", F.coalesce(half_even(F.col("_m") / 1000.0, 1), F.lit(0.0)).alias("total_km")
     )
 

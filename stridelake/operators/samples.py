@@ -8,16 +8,16 @@ NaN in a measure becomes NULL, and vendor-internal ``unknown_*`` fields are
 dropped. Nothing else is filtered: stops, NULL heart rates and one-record runs
 stay.
 
-Partitioning: rows move once, by run. A run's first landing is bounded (at
-most a few hours of records), so the shuffle stays balanced even when one
-account holds a large share of all runs; a run landed so many times that its
-copies would overload a task is trimmed to its first landing before the
-shuffle. Every later per-run step reuses the run partitioning.
+Partitioning: a scan of three narrow columns finds when each run first landed, and
+only records of that landing are kept. The join compares the landing time too, so
+copies of a run landed over and over spread over the tasks, and a filter on
+``timestamp`` reaches the scan of the records. What remains of a run is bounded
+(a few hours of records), so an account with a large share of all runs stays balanced.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -39,12 +39,6 @@ MEASURES = [
 
 SAMPLE_COLUMNS = ["athlete_id", "activity_id", "timestamp", *MEASURES, "source_file"]
 
-# A run with more records than this over all its landings (a five-hour run at one
-# record per second has 18,000) is trimmed to its first landing before the shuffle.
-HOT_RUN_ROWS = 100_000
-# At most this many such runs are broadcast to the tasks.
-MAX_HOT_RUNS = 100_000
-
 
 def _clean(df: DataFrame, name: str) -> Column:
     col = F.col(name)
@@ -53,52 +47,27 @@ def _clean(df: DataFrame, name: str) -> Column:
     return col
 
 
-def hot_run_landings(run_records: DataFrame, hot_rows: int | None = None, max_hot_runs: int | None = None) -> DataFrame | None:
-    """First landing of every run holding more than ``hot_rows`` records over all its landings.
+def first_landings(run_records: DataFrame) -> DataFrame:
+    """The records of each run's first landing."""
+    first = run_records.groupBy(*RUN).agg(F.min("landed_at").alias("landed_at"))
+    return run_records.join(first, [*RUN, "landed_at"], "left_semi")
 
-    Such runs are copies landed many times. They are few by construction (at
-    most total rows / ``hot_rows``). Returns None when there are none (nothing
-    to trim) or when a bounded count finds more than ``max_hot_runs`` (then
-    they are not few enough to broadcast); otherwise the runs marked for a
-    broadcast join.
-    """
-    hot_rows = HOT_RUN_ROWS if hot_rows is None else hot_rows
-    max_hot_runs = MAX_HOT_RUNS if max_hot_runs is None else max_hot_runs
-    per_run = run_records.groupBy(*RUN).agg(
-        F.min("landed_at").alias("_first_landing"), F.count(F.lit(1)).alias("_rows")
-    )
-    hot = per_run.filter(F.col("_rows") > hot_rows).select(*RUN, "_first_landing")
-    found = hot.limit(max_hot_runs + 1).count()
-    if 0 < found <= max_hot_runs:
-        return F.broadcast(hot)
-    return None
-
-
-def load_samples(run_records: DataFrame, split_hot_runs: bool = True) -> DataFrame:
-    """Decoded run records -> the clean samples table (see module doc).
-
-    Runs landed so many times that their copies would overload one task are
-    trimmed to their first landing before the shuffle (``hot_run_landings``).
-    Then rows move once, by run: each run keeps its earliest landing, and
-    records sharing a timestamp collapse to one -- the greatest record
-    (compared field by field, NULL smallest) when they differ, so every run of
-    the job keeps the same one.
+
+def one_per_timestamp(records: DataFrame) -> DataFrame:
+    """Clean samples from records of one landing per run.
+
+    Records sharing a timestamp collapse to one: the greatest record (compared
+    field by field, NULL smallest) when they differ, so every run of the job keeps
+    the same one.
     """
-    rows = run_records
-    if split_hot_runs:
-        hot = hot_run_landings(run_records)
-        if hot is not None:
-            rows = rows.join(hot, RUN, "left").filter(
-                F.col("_first_landing").isNull() | (F.col("landed_at") == F.col("_first_landing"))
-            ).drop("_first_landing")
-    # Ordered by time over the whole run, so the one sort by (run, timestamp)
-    # also serves the de-duplication below and later numbering within a run.
-    run = Window.partitionBy(*RUN).orderBy("timestamp").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first = rows.withColumn("_first_landing", F.min("landed_at").over(run)).filter(
-        F.col("landed_at") == F.col("_first_landing")
-    )
-    cleaned = first.select(*[_clean(first, c) for c in SAMPLE_COLUMNS])
     key = ["athlete_id", "activity_id", "timestamp"]
     rest = [c for c in SAMPLE_COLUMNS if c not in key]
-    kept = cleaned.groupBy(*key).agg(F.max(F.struct(*rest)).alias("_r"))
+    # A run has one landing here; grouping by it too keeps the join's partitioning.
+    cleaned = records.select("landed_at", *[_clean(records, c) for c in SAMPLE_COLUMNS])
+    kept = cleaned.groupBy(*RUN, "landed_at", "timestamp").agg(F.max(F.struct(*rest)).alias("_r"))
     return kept.select(*key, *[F.col("_r")[c].alias(c) for c in rest])
+
+
+def load_samples(run_records: DataFrame) -> DataFrame:
+    """Decoded run records -> the clean samples table (see module doc)."""
+    return one_per_timestamp(first_landings(run_records))

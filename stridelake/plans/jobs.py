@@ -9,6 +9,8 @@ from storage.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,9 @@ from stridelake.operators import intensity as I
 from stridelake.operators import load as L
 from stridelake.operators import profiles as P
 from stridelake.operators import recovery as R
-from stridelake.operators.samples import RUN, SAMPLE_COLUMNS, load_samples as clean_samples
+from stridelake.operators.samples import RUN, SAMPLE_COLUMNS, one_per_timestamp
 from stridelake.plans.inputs import REPORT, Inputs, Params
+from stridelake.plans.silver_inputs import SilverInputs
 from stridelake.functions.dates import file_date
 from stridelake.sources.silver import DAILY_TABLES, PUBLISHED, month_of, new_set_folder, read_table, write_table
 from stridelake.sources.store import new_run_folder
@@ -64,8 +67,9 @@ def load_new_runs(run_records: DataFrame, samples_path: str) -> None:
     )
     fresh_runs = runs.filter(~F.col("_known")).select(*RUN, "first_landed_at", "run_month")
     fresh_runs.write.mode("append").partitionBy("run_month").parquet(ledger_path)
-    first = run_records.join(runs.drop("run_month"), RUN, "inner").filter(F.col("landed_at") == F.col("first_landed_at"))
-    cleaned = clean_samples(first.drop("first_landed_at", "_known"), split_hot_runs=False)
+    landing = runs.select(*RUN, F.col("first_landed_at").alias("landed_at"))
+    first = run_records.join(landing, [*RUN, "landed_at"], "left_semi")
+    cleaned = one_per_timestamp(first)
     existing = read_table(spark, samples_path)
     if existing is not None:
         seen = (
@@ -218,7 +222,8 @@ def is_select(sql: str) -> bool:
         else:
             text = text.split("*/", 1)[1] if "*/" in text else ""
         text = text.strip()
-    return text[:6].upper() == "SELECT" and ";" not in text.rstrip(";")
+    outside_quotes = re.sub(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`""", "", text, flags=re.DOTALL)
+    return text[:6].upper() == "SELECT" and ";" not in outside_quotes.rstrip("; \n")
 
 
 def register_silver_views(spark: SparkSession, frames: dict[str, DataFrame]) -> None:
@@ -226,15 +231,19 @@ def register_silver_views(spark: SparkSession, frames: dict[str, DataFrame]) ->
         df.createOrReplaceTempView(name)
 
 
-def gold_sql(spark: SparkSession, root: str, sql: str = DEFAULT_ADHOC_SQL, params: Params = REPORT) -> DataFrame:
+def gold_sql(spark: SparkSession, root: str, sql: str = DEFAULT_ADHOC_SQL, params: Params = REPORT, silver: str | None = None) -> DataFrame:
     """Expose the silver tables as views and run one read-only SELECT, at most 100 rows.
 
+    With ``silver``, a folder that ``full_rebuild`` wrote, the views read its newest
+    tables; without it they are computed from the landed ones for every question.
+
     The SELECT check refuses statements that would write or change the
     catalog; it is a guard against mistakes, not a security boundary.
     """
     if not is_select(sql):
         raise ValueError("only a single SELECT statement is allowed")
-    register_silver_views(spark, silver_frames(Inputs(spark, root), params.as_of))
+    inputs = SilverInputs(spark, silver, root) if silver else Inputs(spark, root)
+    register_silver_views(spark, silver_frames(inputs, params.as_of))
     return spark.sql(sql).limit(MAX_ADHOC_ROWS)
 
 

@@ -21,6 +21,9 @@ from stridelake.operators import profiles as P
 from stridelake.operators import recovery as R
 from stridelake.operators import runs as U
 from stridelake.operators import strength as S
+from stridelake.operators.adherence import plan_adherence as adherence
+from stridelake.operators.days import athlete_days as wide_days
+from stridelake.operators.efforts import best_efforts as efforts
 from stridelake.plans.inputs import REPORT, Inputs, Params
 
 # ---------------------------------------------------------------- bronze and catalog
@@ -154,6 +157,12 @@ def km_since(spark: SparkSession, root: str, params: Params = REPORT) -> DataFra
     return U.km_since(i.samples, i.profiles, params.km_since_start, params.as_of)
 
 
+def best_efforts(spark: SparkSession, root: str, params: Params = REPORT) -> DataFrame:
+    """Fastest 5K, 10K, half marathon and marathon inside any run, next to the predicted times."""
+    i = Inputs(spark, root)
+    return efforts(i.samples, i.predictions)
+
+
 def time_of_day_performance(spark: SparkSession, root: str, params: Params = REPORT) -> DataFrame:
     return U.time_of_day_performance(Inputs(spark, root).samples)
 
@@ -289,9 +298,21 @@ def recovery_correlations(spark: SparkSession, root: str, params: Params = REPOR
     return R.recovery_correlations(i.health, i.sleep)
 
 
+def athlete_days(spark: SparkSession, root: str, params: Params = REPORT) -> DataFrame:
+    """Everything measured on each athlete's days, with the next morning's HRV."""
+    i = Inputs(spark, root)
+    return wide_days(i.samples, i.sleep, i.health, i.hydration, i.soreness, i.strength_sessions)
+
+
 # ---------------------------------------------------------------- strength, gear, coaching
 
 
+def plan_adherence(spark: SparkSession, root: str, params: Params = REPORT) -> DataFrame:
+    """Planned against done workouts on every past day with a plan."""
+    t = Inputs(spark, root).landed
+    return adherence(t.plan_docs, t.activity_catalog, params.as_of)
+
+
 def strength_summary(spark: SparkSession, root: str, params: Params = REPORT) -> DataFrame:
     i = Inputs(spark, root)
     return S.strength_summary(i.strength_sessions, i.strength_sets, params.as_of, params.strength_days)
@@ -308,8 +329,7 @@ def race_outlook(spark: SparkSession, root: str, params: Params = REPORT) -> Dat
 
 
 def training_flags(spark: SparkSession, root: str, params: Params = REPORT) -> DataFrame:
-    # Samples feed both the form snapshot and the load curve: compute them once.
-    i = Inputs(spark, root, shared_samples=True)
+    i = Inputs(spark, root)
     t = i.landed
     athletes = (
         t.health_docs.select("athlete_id")

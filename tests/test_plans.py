@@ -11,7 +11,8 @@ from stridelake.plans.reference_sql import REFERENCE_SQL
 
 SAMPLE_QUERIES = [
     "zone_distribution", "recent_runs", "run_biomechanics", "weekly_intensity_samples", "weekly_intensity",
-    "intensity_balance", "run_load_inputs", "run_summary",
+    "intensity_balance", "run_load_inputs", "run_summary", "daily_load", "load_curve", "load_curve_full_history",
+    "load_status", "km_since", "best_efforts", "athlete_days",
 ]
 
 
@@ -29,8 +30,17 @@ def test_no_python_and_no_cartesian_product(spark, data_root, name):
 @pytest.mark.parametrize("name", SAMPLE_QUERIES)
 def test_samples_shuffle_once(spark, data_root, name):
     plan = physical(getattr(queries, name)(spark, f"{data_root}/sf0.001"))
-    run_record_scans = [line for line in plan.splitlines() if "run_records.parquet" in line]
-    assert len(run_record_scans) == 1, f"{name} scans run records {len(run_record_scans)} times"
+    scans = [line for line in plan.splitlines() if "run_records.parquet" in line]
+    # Finding the first landings reads three narrow columns and no sample.
+    of_samples = [line for line in scans if "timestamp#" in line]
+    assert (len(of_samples), len(scans)) == (1, 2), f"{name} scans run records {len(scans)} times"
+
+
+@pytest.mark.parametrize("name", ["run_load_inputs", "run_tss", "daily_load", "load_curve", "load_status"])
+def test_dates_reach_the_scan_of_samples(spark, data_root, name):
+    plan = physical(getattr(queries, name)(spark, f"{data_root}/sf0.001"))
+    scan, = [line for line in plan.splitlines() if "run_records.parquet" in line and "timestamp#" in line]
+    assert "GreaterThanOrEqual(timestamp" in scan, scan
 
 
 def test_newest_runs_are_limited_before_the_shuffle(spark, data_root):

@@ -122,10 +122,9 @@ def test_activity_ids_compare_as_text(spark):
     assert (got[(1, "123")].total_distance_km, got[(1, "12345")].total_distance_km, got[(2, "123")].total_distance_km) == (0.02, 0.08, 0.09)
 
 
-def test_run_landed_many_times_keeps_first_landing(spark, monkeypatch):
+def test_run_landed_many_times_keeps_first_landing(spark):
     from stridelake.operators import samples as S
 
-    monkeypatch.setattr(S, "HOT_RUN_ROWS", 10)
     base = dt.datetime(2026, 1, 1, 7, 0)
     rows = []
     for copy in range(6):
@@ -137,6 +136,5 @@ def test_run_landed_many_times_keeps_first_landing(spark, monkeypatch):
     from stridelake.sources.schemas import LANDED
 
     records = spark.createDataFrame(rows, LANDED["run_records"])
-    assert S.hot_run_landings(records) is not None
     got = S.load_samples(records).collect()
     assert sorted((r.activity_id, r.heart_rate) for r in got) == [("8", 150)] + [("9", 140)] * 5
