@@ -4,12 +4,13 @@ A passage of length m with at most k edits keeps at least ``m + 1 - q - k*q`` of
 q-grams, and they lie within k diagonals of one another. So shared character
 q-grams are counted in overlapping bands of diagonals, bands that reach that number
 are kept, and a banded alignment decides. Items longer than a window are looked for
-window by window, so that an excerpt is found as well.
+window by window, so that an excerpt is found as well. Letter case does not count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -40,8 +41,20 @@ class Passages(NamedTuple):
     q: int
 
 
+@cache
+def folded() -> np.ndarray:
+    """The caseless code point of each code point; always one for one, so places in a text stay."""
+    table = np.arange(0x110000, dtype=np.uint32)
+    for code in range(0x20000):  # no letters with case lie above
+        char = chr(code)
+        same = char.casefold()
+        table[code] = ord(same if len(same) == 1 else char.lower()[0])
+    return table
+
+
 def code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    """The text's code points without regard to letter case."""
+    return folded()[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")]
 
 
 def gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
