@@ -10,7 +10,7 @@ window by window, so that an excerpt is found as well. Letter case does not coun
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,23 +21,26 @@ from pyspark.sql import functions as F
 NAMES = ("item_id", "item_start", "start", "end", "edits")
 MATCH = "struct<item_id:long,item_start:int,start:int,end:int,edits:int>"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_BITS = 22
+_LOW, _HALF = np.uint64(0xFFFFFFFF), np.uint64(32)
 #: Above the length of any window; tells places within a window apart.
 _LONGEST = 1024
+#: Characters of a document whose q-grams are looked up at once, which bounds the memory.
+_PIECE = 20_000
 
 
 class Passages(NamedTuple):
-    """Windows of the benchmark texts and an index of their q-grams."""
+    """Benchmark texts one after the other, their windows and an index of their q-grams."""
 
-    item: list[int | None]
-    start: np.ndarray
-    codes: list[np.ndarray]
+    codes: np.ndarray
+    item: list[int | None]  # of each window, as are the next five
+    start: np.ndarray  # in its item
+    begin: np.ndarray  # in ``codes``
+    end: np.ndarray
     budget: np.ndarray
     needed: np.ndarray
-    grams: np.ndarray  # sorted hashes
-    owner: np.ndarray  # the window of each
-    place: np.ndarray  # its place there
+    grams: np.ndarray  # sorted: half a hash, then the place in ``codes``
     seen: np.ndarray  # whether a hash with these top bits is in ``grams``
+    shift: np.uint64  # leaves these top bits
     q: int
 
 
@@ -80,27 +83,31 @@ def index_passages(items: list[tuple[int | None, str]], q: int, window: int, edi
     Items shorter than ``least`` characters are left out: they occur by chance."""
     if window >= _LONGEST:
         raise ValueError(f"windows must be shorter than {_LONGEST} characters")
-    item, start, codes = [], [], []
+    items = [(item_id, text) for item_id, text in items if len(text) >= least]
+    codes = np.empty(sum(len(text) for _, text in items), dtype=np.uint32)
+    grams = np.empty(len(codes), dtype=np.uint64)
+    item, start, begin, end, at, held = [], [], [], [], 0, 0
     for item_id, text in items:
-        if len(text) < least:
-            continue
-        points = code_points(text)
-        for at in range(0, max(1, len(points) - window // 2), window // 2):
-            begin = max(0, min(at, len(points) - window))
-            if not (item and item[-1] == item_id and start[-1] == begin):
-                item.append(item_id)
-                start.append(begin)
-                codes.append(points[begin : begin + window])
-    sizes = np.array([len(c) for c in codes], dtype=int)
+        points = codes[at : at + len(text)] = code_points(text)
+        found = gram_hashes(points, q)
+        grams[held : held + len(found)] = found & ~_LOW | np.arange(at, at + len(found), dtype=np.uint64)
+        last = max(0, len(text) - window)
+        starts = [*range(0, last, window // 2), last]
+        item += [item_id] * len(starts)
+        start += starts
+        begin += [at + s for s in starts]
+        end += [at + min(s + window, len(text)) for s in starts]
+        at, held = at + len(text), held + len(found)
+    grams = grams[:held]
+    grams.sort()
+    begins, ends = np.array(begin, dtype=np.int64), np.array(end, dtype=np.int64)
+    sizes = ends - begins
     budget = (sizes * edits).astype(int)
-    found = [gram_hashes(c, q) for c in codes]
-    grams = np.concatenate(found or [np.empty(0, dtype=np.uint64)])
-    owner = np.repeat(np.arange(len(codes)), [len(x) for x in found])
-    place = np.concatenate([np.arange(len(x)) for x in found] or [np.empty(0, dtype=int)])
-    order = np.argsort(grams, kind="stable")
-    seen = np.zeros(1 << _BITS, dtype=bool)
-    seen[(grams >> np.uint64(64 - _BITS)).astype(int)] = True
-    return Passages(item, np.array(start), codes, budget, np.maximum(1, sizes + 1 - q - budget * q), grams[order], owner[order], place[order], seen, q)
+    bits = min(26, max(22, held.bit_length() + 4))
+    shift = np.uint64(64 - bits)
+    seen = np.zeros(1 << bits, dtype=bool)
+    seen[(grams >> shift).astype(np.int32)] = True
+    return Passages(codes, item, np.array(start), begins, ends, budget, np.maximum(1, sizes + 1 - q - budget * q), grams, seen, shift, q)
 
 
 def banded_alignment(passage: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int, int] | None:
@@ -120,23 +127,26 @@ def banded_alignment(passage: np.ndarray, region: np.ndarray, budget: int) -> tu
     return (int(cost[end]), int(begin[end]), end) if cost[end] <= budget else None
 
 
-def find_passages(codes: np.ndarray, hits: np.ndarray, hashes: np.ndarray, index: Passages) -> Iterator[tuple[int | None, int, int, int, int]]:
-    """(item, item start, start, end, edits) of the passages in one text.
-
-    ``hits`` are the places of the text whose q-gram some passage has."""
-    keys = hashes[hits]
-    low, high = np.searchsorted(index.grams, keys), np.searchsorted(index.grams, keys, side="right")
+def spread(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All whole numbers of the ranges from ``low`` to below ``high``, after the number of the range of each."""
     each = high - low
-    at = np.repeat(hits, each)
-    gram = np.repeat(low - np.concatenate([[0], np.cumsum(each)[:-1]]), each) + np.arange(each.sum())
-    owner = index.owner[gram]
-    enough = (np.bincount(owner, minlength=len(index.codes)) >= index.needed)[owner]
+    return np.repeat(np.arange(len(low)), each), np.repeat(low - np.cumsum(each) + each, each) + np.arange(each.sum())
+
+
+def likely_places(hits: np.ndarray, hashes: np.ndarray, index: Passages) -> Iterator[tuple[int, int]]:
+    """(window, diagonal) wherever a text shares as many q-grams with a window as a passage must."""
+    keys = hashes[hits] & ~_LOW
+    hit, gram = spread(np.searchsorted(index.grams, keys), np.searchsorted(index.grams, keys | _LOW, side="right"))
+    place = (index.grams[gram] & _LOW).astype(np.int64)
+    entry, owner = spread(np.searchsorted(index.end, place + index.q), np.searchsorted(index.begin, place, side="right"))
+    _, which, counts = np.unique(owner, return_inverse=True, return_counts=True)
+    enough = counts[which] >= index.needed[owner]
     if not enough.any():
         return
-    owner, place, at = owner[enough].astype(np.int64), index.place[gram[enough]], at[enough]
-    diagonal = at - place + _LONGEST  # never negative
+    owner, entry = owner[enough], entry[enough]
+    place = place[entry] - index.begin[owner]
+    diagonal = hits[hit[entry]] - place + _LONGEST  # never negative
     span = 2 * index.budget[owner] + 1
-    regions: dict[int, set[int]] = {}
     for shift in (0, 1):  # bands of twice the span that overlap by half hold any run of k diagonals whole
         band = owner << 32 | (diagonal + shift * span) // (2 * span)
         # A q-gram of the passage counts once per band, however often the text repeats it.
@@ -145,50 +155,64 @@ def find_passages(codes: np.ndarray, hits: np.ndarray, hashes: np.ndarray, index
         full = bands[counts >= index.needed[bands >> 32]]
         if len(full):
             held = np.isin(band, full)
-            for window, there in zip(owner[held].tolist(), (diagonal[held] - _LONGEST).tolist()):
-                regions.setdefault(window, set()).add(there)
+            yield from zip(owner[held].tolist(), (diagonal[held] - _LONGEST).tolist())
+
+
+def find_passages(codes: np.ndarray, hits: np.ndarray, hashes: np.ndarray, index: Passages) -> Iterator[tuple[int | None, int, int, int, int]]:
+    """(item, item start, start, end, edits) of the passages in one text.
+
+    ``hits`` are the places of the text whose q-gram some passage may have."""
+    regions: dict[int, set[int]] = {}
+    for at in range(0, len(codes), _PIECE):  # pieces overlap by more than any passage
+        low, high = np.searchsorted(hits, [at, at + _PIECE + 2 * _LONGEST])
+        for window, there in likely_places(hits[low:high], hashes, index) if high > low else ():
+            regions.setdefault(window, set()).add(there)
     for window, diagonals in regions.items():
-        passage, budget = index.codes[window], int(index.budget[window])
+        passage, budget = index.codes[index.begin[window] : index.end[window]], int(index.budget[window])
         reached = -1
-        for diagonal_ in sorted(diagonals):
-            if diagonal_ <= reached:
+        for diagonal in sorted(diagonals):
+            if diagonal <= reached:
                 continue
-            begin = max(0, diagonal_ - budget)
-            stop = min(len(codes), diagonal_ + 3 * budget + 1 + len(passage))
+            begin = max(0, diagonal - budget)
+            stop = min(len(codes), diagonal + 3 * budget + 1 + len(passage))
             if (match := banded_alignment(passage, codes[begin:stop], budget)) is not None:
                 edits, first, last = match
                 yield index.item[window], int(index.start[window]), begin + first, begin + last, edits
                 reached = begin + last
             else:
-                reached = diagonal_ + budget
+                reached = diagonal + budget
 
 
-def passage_finder(benchmark: DataFrame, q: int = 10, window: int = 160, edits: float = 0.08, least: int = 60, max_characters: int = 50_000_000) -> Callable[[Column], Column]:
-    """A function from a text column to the array of benchmark passages in the text (``MATCH``).
+def passage_finders(benchmark: DataFrame, q: int = 10, window: int = 160, edits: float = 0.08, least: int = 60, max_characters: int = 4_000_000) -> list[Callable[[Column], Column]]:
+    """Functions from a text column to the array of benchmark passages in the text (``MATCH``).
 
-    The benchmark's texts go to every executor, so they may hold ``max_characters`` at
-    most; a larger set must be given in parts. Items without a text match nothing, and
-    repeated items count once. Null texts hold no passages.
+    Each searches for a share of the items that holds about ``max_characters``, since
+    a share goes to every executor at once; all of them together find every item. Items
+    without a text match nothing, and repeated items count once. Null texts hold no passages.
     """
     items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long").alias("item_id"), "text")
-    held = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    if held > max_characters:
-        raise ValueError(f"the benchmark holds {held} characters, more than the {max_characters} that go to every executor at once")
+    shares = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // max_characters))
+    share = F.pmod(F.xxhash64("item_id", "text"), F.lit(shares))
+    return [passage_finder(items.where(share == k) if shares > 1 else items, q, window, edits, least) for k in range(shares)]
+
+
+def passage_finder(items: DataFrame, q: int, window: int, edits: float, least: int) -> Callable[[Column], Column]:
+    """One function that searches for all of ``items``."""
     rows = sorted({(r["item_id"], r["text"]) for r in items.collect()}, key=lambda r: (r[0] is None, r))
-    shared = benchmark.sparkSession.sparkContext.broadcast(rows)
+    shared = items.sparkSession.sparkContext.broadcast(rows)
 
     @F.pandas_udf(f"array<{MATCH}>")
     def find(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         index = index_passages(shared.value, q, window, edits, least)
-        longest = max((len(c) for c in index.codes), default=0)
-        fewest = int(index.needed.min()) if index.codes else 1
+        longest = int((index.end - index.begin).max(initial=0))
+        fewest = int(index.needed.min(initial=_LONGEST))
 
         def passages(text: str) -> list[dict]:
-            if not index.codes or len(text) < q:
+            if not index.item or len(text) < q:
                 return []
             codes = code_points(text)
             hashes = gram_hashes(codes, q)
-            hits = np.flatnonzero(index.seen[(hashes >> np.uint64(64 - _BITS)).astype(np.int32)])
+            hits = np.flatnonzero(index.seen[(hashes >> index.shift).astype(np.int32)])
             if len(hits) < fewest:
                 return []
             # At least ``fewest`` hits must lie within the reach of the longest window.
@@ -210,11 +234,16 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, **settings) ->
     Positions count code points; ``edits`` is at most the given share of the window's
     length. Repeated rows of documents give repeated matches; empty tables give none.
     """
-    find = passage_finder(benchmark, **settings)
-    return documents.select("doc_id", F.inline(find("text")))
+    found = [documents.select("doc_id", F.inline(find("text"))) for find in passage_finders(benchmark, **settings)]
+    return reduce(DataFrame.unionAll, found)
 
 
 def drop_leaked(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """``documents`` without those that hold a benchmark passage."""
-    find = passage_finder(benchmark, **settings)
-    return documents.where(F.size(find("text")) == 0)
+    finders = passage_finders(benchmark, **settings)
+    if len(finders) == 1:
+        return documents.where(F.size(finders[0]("text")) == 0)
+    # One search after the other: side by side in a task, their indexes would share its memory.
+    text = [F.xxhash64("text").alias("_h1"), F.xxhash64(F.lit(1), "text").alias("_h2")]
+    leaked = reduce(DataFrame.unionAll, [documents.where(F.size(find("text")) > 0).select(*text) for find in finders]).distinct()
+    return documents.select("*", *text).join(leaked, ["_h1", "_h2"], "left_anti").select(documents.columns)
