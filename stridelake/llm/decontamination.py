@@ -4,7 +4,9 @@ A passage of length m with at most k edits keeps at least ``m + 1 - q - k*q`` of
 q-grams, and they lie within k diagonals of one another. So shared character
 q-grams are counted in overlapping bands of diagonals, bands that reach that number
 are kept, and a banded alignment decides. Items longer than a window are looked for
-window by window, so that an excerpt is found as well. Letter case does not count.
+window by window, first in long windows, then in short ones for the excerpts that hold
+no long one. With the default settings every excerpt of 69 characters or more is found,
+and every whole item of 10 or more. Letter case does not count.
 """
 
 from __future__ import annotations
@@ -77,37 +79,57 @@ def gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
         width *= 2
 
 
+def cut_windows(items: list[tuple[int | None, int, int]], q: int, window: int, stride: int, edits: float, least: int) -> dict:
+    """The fields of ``Passages`` that tell the windows of items given by id, place in ``codes`` and length.
+
+    Windows shorter than ``least`` characters allow no edits: with some, they would occur by chance."""
+    item, start, begin, end = [], [], [], []
+    for item_id, at, length in items:
+        last = max(0, length - window)
+        starts = [*range(0, last, stride), last]
+        item += [item_id] * len(starts)
+        start += starts
+        begin += [at + s for s in starts]
+        end += [at + min(s + window, length) for s in starts]
+    begins, ends = np.array(begin, dtype=np.int64), np.array(end, dtype=np.int64)
+    sizes = ends - begins
+    budget = np.where(sizes < least, 0, sizes * edits).astype(int)
+    needed = np.maximum(1, sizes + 1 - q - budget * q)
+    return {"item": item, "start": np.array(start, dtype=np.int64), "begin": begins, "end": ends, "budget": budget, "needed": needed}
+
+
 def index_passages(items: list[tuple[int | None, str]], q: int, window: int, edits: float, least: int) -> Passages:
     """Cut the items into windows that overlap by half and index their q-grams.
 
-    Items shorter than ``least`` characters are left out: they occur by chance."""
+    Items shorter than ``least`` characters must occur without edits. Those shorter
+    than ``q`` are left out: they occur by chance."""
     if window >= _LONGEST:
         raise ValueError(f"windows must be shorter than {_LONGEST} characters")
-    items = [(item_id, text) for item_id, text in items if len(text) >= least]
+    items = [(item_id, text) for item_id, text in items if len(text) >= q]
     codes = np.empty(sum(len(text) for _, text in items), dtype=np.uint32)
     grams = np.empty(len(codes), dtype=np.uint64)
-    item, start, begin, end, at, held = [], [], [], [], 0, 0
+    placed, at, held = [], 0, 0
     for item_id, text in items:
         points = codes[at : at + len(text)] = code_points(text)
         found = gram_hashes(points, q)
         grams[held : held + len(found)] = found & ~_LOW | np.arange(at, at + len(found), dtype=np.uint64)
-        last = max(0, len(text) - window)
-        starts = [*range(0, last, window // 2), last]
-        item += [item_id] * len(starts)
-        start += starts
-        begin += [at + s for s in starts]
-        end += [at + min(s + window, len(text)) for s in starts]
+        placed.append((item_id, at, len(text)))
         at, held = at + len(text), held + len(found)
     grams = grams[:held]
     grams.sort()
-    begins, ends = np.array(begin, dtype=np.int64), np.array(end, dtype=np.int64)
-    sizes = ends - begins
-    budget = (sizes * edits).astype(int)
     bits = min(26, max(22, held.bit_length() + 4))
     shift = np.uint64(64 - bits)
     seen = np.zeros(1 << bits, dtype=bool)
     seen[(grams >> shift).astype(np.int32)] = True
-    return Passages(codes, item, np.array(start), begins, ends, budget, np.maximum(1, sizes + 1 - q - budget * q), grams, seen, shift, q)
+    return Passages(codes, **cut_windows(placed, q, window, window // 2, edits, least), grams=grams, seen=seen, shift=shift, q=q)
+
+
+def index_excerpts(index: Passages, window: int, stride: int, edits: float) -> Passages:
+    """The same index with short windows, of the items longer than one."""
+    first = np.flatnonzero(index.start == 0)
+    last = np.append(first[1:], len(index.start)) - 1
+    items = [(index.item[f], int(index.begin[f]), int(index.end[n] - index.begin[f])) for f, n in zip(first, last) if index.end[n] - index.begin[f] > window]
+    return index._replace(**cut_windows(items, index.q, window, stride, edits, window))
 
 
 def banded_alignment(passage: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int, int] | None:
@@ -158,45 +180,60 @@ def likely_places(hits: np.ndarray, hashes: np.ndarray, index: Passages) -> Iter
             yield from zip(owner[held].tolist(), (diagonal[held] - _LONGEST).tolist())
 
 
-def find_passages(codes: np.ndarray, hits: np.ndarray, hashes: np.ndarray, index: Passages) -> Iterator[tuple[int | None, int, int, int, int]]:
-    """(item, item start, start, end, edits) of the passages in one text.
+def find_windows(codes: np.ndarray, hits: np.ndarray, hashes: np.ndarray, index: Passages, known: list[tuple[int, int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
+    """(window, start, end, edits) of the windows in one text, but for parts of passages already ``known``.
 
-    ``hits`` are the places of the text whose q-gram some passage may have."""
+    Those are given by their bounds in ``index.codes`` and in the text."""
     regions: dict[int, set[int]] = {}
     for at in range(0, len(codes), _PIECE):  # pieces overlap by more than any passage
         low, high = np.searchsorted(hits, [at, at + _PIECE + 2 * _LONGEST])
         for window, there in likely_places(hits[low:high], hashes, index) if high > low else ():
             regions.setdefault(window, set()).add(there)
     for window, diagonals in regions.items():
-        passage, budget = index.codes[index.begin[window] : index.end[window]], int(index.budget[window])
+        first, last, budget = int(index.begin[window]), int(index.end[window]), int(index.budget[window])
+        passage = index.codes[first:last]
+        around = [(start, end) for low, high, start, end in known if low <= first and last <= high]
         reached = -1
         for diagonal in sorted(diagonals):
-            if diagonal <= reached:
+            if diagonal <= reached or any(start - budget <= diagonal and diagonal + len(passage) <= end + budget for start, end in around):
                 continue
             begin = max(0, diagonal - budget)
             stop = min(len(codes), diagonal + 3 * budget + 1 + len(passage))
             if (match := banded_alignment(passage, codes[begin:stop], budget)) is not None:
-                edits, first, last = match
-                yield index.item[window], int(index.start[window]), begin + first, begin + last, edits
-                reached = begin + last
+                edits, low, high = match
+                yield window, begin + low, begin + high, edits
+                reached = begin + high
             else:
                 reached = diagonal + budget
 
 
-def passage_finders(benchmark: DataFrame, q: int = 10, window: int = 160, edits: float = 0.08, least: int = 60, max_characters: int = 4_000_000) -> list[Callable[[Column], Column]]:
+def find_passages(codes: np.ndarray, hits: np.ndarray, hashes: np.ndarray, *indexes: Passages) -> Iterator[tuple[int | None, int, int, int, int]]:
+    """(item, item start, start, end, edits) of the passages in one text.
+
+    ``hits`` are the places of the text whose q-gram some passage may have. Windows of
+    a later index are left out where they lie inside a match of an earlier one."""
+    known: list[tuple[int, int, int, int]] = []
+    for index in indexes:
+        found = list(find_windows(codes, hits, hashes, index, known))
+        known += [(int(index.begin[window]), int(index.end[window]), start, end) for window, start, end, _ in found]
+        yield from ((index.item[window], int(index.start[window]), start, end, edits) for window, start, end, edits in found)
+
+
+def passage_finders(benchmark: DataFrame, q: int = 10, window: int = 160, edits: float = 0.08, least: int = 60, stride: int = 10, max_characters: int = 4_000_000) -> list[Callable[[Column], Column]]:
     """Functions from a text column to the array of benchmark passages in the text (``MATCH``).
 
     Each searches for a share of the items that holds about ``max_characters``, since
     a share goes to every executor at once; all of them together find every item. Items
     without a text match nothing, and repeated items count once. Null texts hold no passages.
+    Excerpts of ``least + stride - 1`` characters or more are found, with edits up to their share.
     """
     items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long").alias("item_id"), "text")
     shares = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // max_characters))
     share = F.pmod(F.xxhash64("item_id", "text"), F.lit(shares))
-    return [passage_finder(items.where(share == k) if shares > 1 else items, q, window, edits, least) for k in range(shares)]
+    return [passage_finder(items.where(share == k) if shares > 1 else items, q, window, edits, least, stride) for k in range(shares)]
 
 
-def passage_finder(items: DataFrame, q: int, window: int, edits: float, least: int) -> Callable[[Column], Column]:
+def passage_finder(items: DataFrame, q: int, window: int, edits: float, least: int, stride: int) -> Callable[[Column], Column]:
     """One function that searches for all of ``items``."""
     rows = sorted({(r["item_id"], r["text"]) for r in items.collect()}, key=lambda r: (r[0] is None, r))
     shared = items.sparkSession.sparkContext.broadcast(rows)
@@ -205,7 +242,8 @@ def passage_finder(items: DataFrame, q: int, window: int, edits: float, least: i
     def find(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         index = index_passages(shared.value, q, window, edits, least)
         longest = int((index.end - index.begin).max(initial=0))
-        fewest = int(index.needed.min(initial=_LONGEST))
+        excerpts = index_excerpts(index, least, stride, edits)
+        fewest = int(min(index.needed.min(initial=_LONGEST), excerpts.needed.min(initial=_LONGEST)))
 
         def passages(text: str) -> list[dict]:
             if not index.item or len(text) < q:
@@ -220,7 +258,7 @@ def passage_finder(items: DataFrame, q: int, window: int, edits: float, least: i
             if not near.any():
                 return []
             inside = np.convolve(near, np.ones(fewest, dtype=int)) > 0
-            return [dict(zip(NAMES, match)) for match in find_passages(codes, hits[inside], hashes, index)]
+            return [dict(zip(NAMES, match)) for match in find_passages(codes, hits[inside], hashes, index, excerpts)]
 
         for some in texts:
             yield pd.Series([passages(text or "") for text in some.tolist()])
