@@ -1,9 +1,9 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-grams.
 
-Equal texts are joined first and go on as one. A MinHash LSH forest then proposes
-groups: in each of several prefix tries over the signatures, texts that share a
-prefix meet, and the prefix is shortened until pairs at the threshold meet with the
-target recall. Texts of a group are verified exactly, every pair of them once. Large
+Equal texts are joined first and go on as one. MinHash signatures in bands then propose
+groups: texts meet that agree in a whole band, and stay together if enough of their
+signatures agrees. The length of a band and that share are set such that pairs at the
+threshold pass both with the target recall. Texts of a group are verified exactly, every pair of them once. Large
 groups are cut into blocks, and each pair of blocks is a task of its own, which
 returns counts and a spanning set of links, never the pairs themselves.
 """
@@ -11,6 +11,7 @@ returns counts and a spanning set of links, never the pairs themselves.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,6 @@ from stridelake.sources.store import materialize
 
 #: Members of one block; a task compares two blocks at a time.
 BLOCK = 400
-#: How far the similarity estimated from signatures may lie below the threshold.
-SLACK = 0.17
 
 
 class WordHashes(dict):
@@ -58,6 +57,20 @@ def prefix_length(threshold: float, trees: int, recall: float) -> int:
     return length
 
 
+def least_agreement(threshold: float, places: int, missed: float) -> int:
+    """The most places of a signature that pairs at the threshold agree in but for a share ``missed``."""
+    need, below = 0, 0.0
+    while (below := below + comb(places, need) * threshold**need * (1 - threshold) ** (places - need)) <= missed:
+        need += 1
+    return need
+
+
+def filters(threshold: float, trees: int, recall: float) -> tuple[int, int]:
+    """Prefix length and least agreement with which pairs at the threshold pass both often enough."""
+    prefix = prefix_length(threshold, trees, (1 + recall) / 2)
+    return prefix, least_agreement(threshold, trees * prefix, 1 - recall - (1 - threshold**prefix) ** trees)
+
+
 def signer(width: int, trees: int, prefix: int) -> Callable[[str, WordHashes], tuple[list[int], bytes]]:
     """A function giving a text's key in each tree and its signature of one byte per hash."""
     factors = np.random.default_rng(1).integers(0, 2**63, trees * prefix, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -122,8 +135,8 @@ def spanning_links(ids: np.ndarray, linked: np.ndarray) -> list[tuple[int, int]]
     return [(int(ids[k]), int(ids[n])) for k, n in enumerate(label) if k != n]
 
 
-def link_similar_signatures(floor: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Links between texts of a cell whose signatures agree in at least that share of places."""
+def link_similar_signatures(need: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links between texts of a cell whose signatures agree in at least that many places."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple[int, int]] = []
@@ -132,7 +145,6 @@ def link_similar_signatures(floor: float) -> Callable[[Iterator[pa.RecordBatch]]
                 continue
             ids = cell.column("text_id").to_numpy()
             signs = np.stack([np.frombuffer(s, dtype=np.uint8) for s in cell.column("signature").to_pylist()])
-            need = floor * signs.shape[1]
             if len(ids) == 2:
                 if np.count_nonzero(signs[0] == signs[1]) >= need:
                     out.append((int(ids[0]), int(ids[1])))
@@ -203,7 +215,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, width: int = 5
     count as equal. Rows without an id share the id -1, and an id given twice is one
     row per distinct text. An empty table gives no rows.
     """
-    prefix = prefix_length(threshold, trees, recall)
+    prefix, need = filters(threshold, trees, recall)
     sign = signer(width, trees, prefix)
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,7 +238,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, width: int = 5
     met = texts.select("text_id", F.explode("keys").alias("key"))
     crowded = met.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     candidates = in_cells(met.join(crowded, "key"), "key", F.col("n"), "text_id").select("cell", "text_id").join(texts.select("text_id", "signature"), "text_id")
-    similar = candidates.repartition("cell").sortWithinPartitions("cell").mapInArrow(link_similar_signatures(threshold - SLACK), "a long, b long")
+    similar = candidates.repartition("cell").sortWithinPartitions("cell").mapInArrow(link_similar_signatures(need), "a long, b long")
     groups = components(similar)
 
     # Every pair of a group is verified on its whole texts.
