@@ -205,7 +205,13 @@ def verify_links(width: int, threshold: float) -> Callable[[Iterator[pa.RecordBa
     return verify
 
 
-def near_duplicates(documents: DataFrame, threshold: float = 0.8, width: int = 5, trees: int = 20, recall: float = 0.9999) -> DataFrame:
+def text_hashes(text: Column) -> dict[str, Column]:
+    """Two hashes that tell texts apart; null counts as empty."""
+    text = F.coalesce(text, F.lit(""))
+    return {"h1": F.xxhash64(text), "h2": F.xxhash64(F.lit(1), text)}
+
+
+def near_duplicates(documents: DataFrame, **settings) -> DataFrame:
     """``doc_id, class_id, copies, n_links`` for every document.
 
     Documents whose sets of ``width``-word runs have a Jaccard similarity of at least
@@ -213,8 +219,13 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, width: int = 5
     over links, ``copies`` the number of documents with the same text, ``n_links`` the
     number of other documents linked directly, copies included. Null and empty texts
     count as equal. Rows without an id share the id -1, and an id given twice is one
-    row per distinct text. An empty table gives no rows.
+    row per distinct text. An empty table gives no rows. Settings are those of ``text_classes``.
     """
+    return text_classes(documents, **settings).select("doc_id", "class_id", "copies", "n_links")
+
+
+def text_classes(documents: DataFrame, threshold: float = 0.8, width: int = 5, trees: int = 20, recall: float = 0.9999) -> DataFrame:
+    """The rows of ``near_duplicates`` with the text's hashes and ``class``, which differs between any two classes."""
     prefix, need = filters(threshold, trees, recall)
     sign = signer(width, trees, prefix)
 
@@ -225,13 +236,12 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, width: int = 5
             keys, signs = pa.array([s[0] for s in signed], type=pa.list_(pa.int64())), pa.array([s[1] for s in signed], type=pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("doc_id", "h1", "h2")] + [keys, signs], names=["doc_id", "h1", "h2", "keys", "signature"])
 
-    text = F.coalesce("text", F.lit(""))
-    given = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2"))
+    given = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumns(text_hashes(F.col("text")))
     signed = materialize(given.mapInArrow(signatures, "doc_id long, h1 long, h2 long, keys array<long>, signature binary"))
     texts = materialize(
         signed.groupBy("h1", "h2")
-        .agg(F.min("doc_id").alias("text_id"), F.count("*").alias("copies"), F.min(F.struct("keys", "signature")).alias("s"))
-        .select("h1", "h2", "text_id", "copies", "s.*")
+        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.min(F.struct("keys", "signature")).alias("s"))
+        .select("h1", "h2", F.monotonically_increasing_id().alias("text_id"), "first_id", "copies", "s.*")
     )
 
     # Texts that meet in a tree, narrow rows first: most keys have one text only.
@@ -243,27 +253,32 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, width: int = 5
 
     # Every pair of a group is verified on its whole texts.
     sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("n")), "component")
-    members = sized.join(texts.select("text_id", "h1", "h2", "copies"), F.col("node") == F.col("text_id"))
-    whole = given.select("doc_id", "text", "h1", "h2").join(members, (F.col("doc_id") == F.col("text_id")) & (given.h1 == members.h1) & (given.h2 == members.h2), "inner").select("component", "n", "text_id", "copies", "text")
+    members = sized.join(texts.select("text_id", "first_id", "h1", "h2", "copies"), F.col("node") == F.col("text_id"))
+    whole = given.select("doc_id", "text", "h1", "h2").join(members, (F.col("doc_id") == F.col("first_id")) & (given.h1 == members.h1) & (given.h2 == members.h2), "inner").select("component", "n", "text_id", "copies", "text")
     cells = in_cells(whole.dropDuplicates(["text_id"]), "component", F.col("n"), "text_id").select("cell", "side", "cross", "text_id", "copies", "text")
     verified = materialize(cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(verify_links(width, threshold), "text_id long, links long, other long"))
     classes = components(verified.where("other is not null").select(F.col("text_id").alias("a"), F.col("other").alias("b")))
 
+    linked = classes.join(texts.select(F.col("text_id").alias("node"), "first_id"), "node")
+    named = classes.join(linked.groupBy("component").agg(F.min("first_id").alias("least_id")), "component")
+
     links = verified.groupBy("text_id").agg(F.sum("links").alias("links"))
     facts = (
-        texts.select("h1", "h2", "text_id", "copies")
+        texts.select("h1", "h2", "text_id", "first_id", "copies")
         .join(links, "text_id", "left")
-        .join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
-        .select("h1", "h2", "copies", F.coalesce("component", "text_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        .join(named.withColumnRenamed("node", "text_id"), "text_id", "left")
+        .select("h1", "h2", "copies", F.coalesce("component", "text_id").alias("class"), F.coalesce("least_id", "first_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
-    return signed.select("doc_id", "h1", "h2").join(facts, ["h1", "h2"]).select("doc_id", "class_id", "copies", "n_links")
+    return signed.select("doc_id", "h1", "h2").join(facts, ["h1", "h2"])
 
 
 def keep_one_each(documents: DataFrame, **settings) -> DataFrame:
-    """``documents`` with one row of each near-duplicate class: the one with the least id.
-
-    Documents without an id cannot be told apart and all stay."""
-    first = near_duplicates(documents, **settings).where("doc_id = class_id").select(F.col("doc_id").alias("_first")).distinct()
-    kept = documents.join(first, F.col("doc_id") == F.col("_first"), "left_semi")
-    again = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return kept.withColumn("_again", again).where("_again = 1").drop("_again").unionByName(documents.where("doc_id is null"))
+    """``documents`` with one row of each near-duplicate class: one with the least id.
+
+    Rows are told apart by id and text together, so different texts under one id, or without an id, stay."""
+    key = ["_id", "_h1", "_h2"]
+    rows = text_classes(documents, **settings).where("doc_id = class_id")
+    first = rows.groupBy("class").agg(F.min(F.struct(F.col("doc_id").alias("_id"), F.col("h1").alias("_h1"), F.col("h2").alias("_h2"))).alias("first")).select("first.*")
+    keyed = documents.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), **{f"_{k}": v for k, v in text_hashes(F.col("text")).items()}})
+    again = F.row_number().over(Window.partitionBy(*key).orderBy("_id"))
+    return keyed.join(first, key, "left_semi").withColumn("_again", again).where("_again = 1").select(documents.columns)
