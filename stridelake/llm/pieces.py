@@ -8,6 +8,7 @@ Natural text repeats its chunks, and each distinct one is encoded once per worke
 from __future__ import annotations
 
 import unicodedata
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import batched
@@ -15,8 +16,12 @@ from itertools import batched
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Chunks in each of the two generations of a worker's cache (about 150 MB each).
-CACHED_CHUNKS = 900_000
+#: Bytes in each of the two generations of a worker's cache, as ``held_bytes`` estimates them.
+CACHED_BYTES = 150_000_000
+#: Longer chunks are encoded each time they come up: lines of text without spaces hardly repeat.
+LONGEST_CACHED = 100
+#: Chunks whose number of pieces a worker remembers.
+MOST_COUNTED = 1_000_000
 #: Texts looked up together.
 TOGETHER = 16
 #: Marks that a tokenizer splits off a word.
@@ -36,6 +41,11 @@ def byte_letters() -> dict[int, str]:
     return table | {32: " "}
 
 
+def held_bytes(chunks: dict[str, bytes]) -> int:
+    """About the memory that chunks and their ids take in a dictionary."""
+    return 130 * len(chunks) + 2 * sum(map(len, chunks)) + sum(map(len, chunks.values()))
+
+
 class ChunkEncoder:
     """Encodes texts exactly as the tokenizer does without adding special tokens.
 
@@ -52,6 +62,8 @@ class ChunkEncoder:
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
+        self.held = 0
+        self.pieces: dict[str, int] = {"": 0}
         # Words in normal form skip the tokenizer's own normalisation, which takes longer than encoding.
         self.letters = byte_letters()
         self.bare = Tokenizer(self.tokenizer.model)
@@ -84,47 +96,58 @@ class ChunkEncoder:
                 out.update((word, self._whole(word)) for word in some)
         return out
 
-    def _learn(self, new: set[str]) -> None:
-        """Add the ids of chunks that the cache doesn't hold, from its older generation where it has them."""
-        if len(self.known) > CACHED_CHUNKS:
-            self.known, self.older = {"": b""}, self.known
-        known, words = self.known, {}
+    def _learn(self, new: set[str]) -> dict[str, bytes]:
+        """Ids of chunks that the cache doesn't hold, from its older generation where it has them.
+
+        A word and the punctuation after it are encoded apart. Letters whose lower case is
+        more than one letter may join what follows them, so their chunks stay whole."""
+        found, words = {}, {}
         for chunk in new:
-            ids = self.older.get(chunk) if self.older else None
+            ids = self.older.get(chunk)
             if ids is not None:
-                known[chunk] = ids
-            elif (word := chunk.rstrip(PUNCTUATION)).isalpha():
+                found[chunk] = ids
+            elif (word := chunk.rstrip(PUNCTUATION)).isalpha() and not any(letter in word for letter in ODD_CASE):
                 words[chunk] = word
             else:
-                known[chunk] = self._whole(chunk)
-        heads = self._encode_words([word for word in set(words.values()) if word not in known])
+                found[chunk] = self._whole(chunk)
+        heads = self._encode_words([word for word in set(words.values()) if word not in self.known])
         for chunk, word in words.items():
-            tail = chunk[len(word) :]
-            if tail and tail not in known:
-                known[tail] = self._whole(tail)
-            head = heads[word] if word in heads else known[word]
-            known[chunk] = head + known[tail] if tail else head
+            head, tail = heads[word] if word in heads else self.known[word], chunk[len(word) :]
+            if tail not in found and tail not in self.known:
+                found[tail] = self._whole(tail)
+            found[chunk] = head + (found[tail] if tail in found else self.known[tail])
+        kept = {chunk: ids for chunk, ids in found.items() if len(chunk) <= LONGEST_CACHED}
+        self.held += held_bytes(kept)
+        if self.held > CACHED_BYTES:
+            self.known, self.older, self.held = {"": b""}, self.known, held_bytes(kept)
+        self.known.update(kept)
+        return found
+
+    def _chunks(self, text: str) -> list[str] | None:
+        """The chunks of a text; None if it holds a special token, which may span several."""
+        if any(token in text for token in self.special):
+            return None
+        if self.skips and not any(letter in text for letter in ODD_CASE):
+            text = text.lower()  # as the tokenizer does; fewer distinct chunks
+        return text.replace("\n", " ").split(" ")
 
     def _parts(self, texts: Iterable[str]) -> list[list[bytes]]:
         """Ids of the chunks of each text, in order; chunks new to the cache are encoded together."""
-        out, gaps, new = [], [], set()
+        out, gaps = [], []
         for text in texts:
-            if any(token in text for token in self.special):
+            chunks = self._chunks(text)
+            if chunks is None:
                 out.append([self._whole(text)])
                 continue
-            if self.skips and not any(letter in text for letter in ODD_CASE):
-                text = text.lower()  # as the tokenizer does; fewer distinct chunks
-            chunks = text.replace("\n", " ").split(" ")
             ids, at = list(map(self.known.get, chunks)), -1
             out.append(ids)
             for _ in range(ids.count(None)):
                 at = ids.index(None, at + 1)
                 gaps.append((ids, at, chunks[at]))
-                new.add(chunks[at])
-        if new:
-            self._learn(new)
+        if gaps:
+            found = self._learn({chunk for _, _, chunk in gaps})
             for ids, at, chunk in gaps:
-                ids[at] = self.known[chunk]
+                ids[at] = found[chunk]
         return out
 
     def ids(self, texts: Iterable[str | None]) -> Iterator[bytes]:
@@ -133,10 +156,20 @@ class ChunkEncoder:
             yield from map(b"".join, self._parts(some))
 
     def count(self, texts: Iterable[str | None]) -> Iterator[int]:
-        """Number of tokens of each text: the lengths of its chunks' ids, each distinct chunk encoded once."""
+        """Number of tokens of each text: how often each distinct chunk occurs in it, times its number of pieces."""
         for some in batched((text or "" for text in texts), TOGETHER):
-            for parts in self._parts(some):
-                yield sum(map(len, parts)) // 4
+            chunks = [self._chunks(text) for text in some]
+            often = [Counter(c) if c is not None else None for c in chunks]
+            new = {chunk for counts in often if counts for chunk in counts if chunk not in self.pieces}
+            fresh = {chunk: len(ids) // 4 for chunk, ids in self._learn(new).items()} if new else {}
+            for text, counts in zip(some, often):
+                if counts is None:
+                    yield len(self._whole(text)) // 4
+                else:
+                    yield sum(n * (fresh[c] if c in fresh else self.pieces[c]) for c, n in counts.items())
+            if len(self.pieces) > MOST_COUNTED:
+                self.pieces = {"": 0}
+            self.pieces.update((chunk, n) for chunk, n in fresh.items() if len(chunk) <= LONGEST_CACHED)
 
 
 @lru_cache(maxsize=2)
