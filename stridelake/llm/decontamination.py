@@ -282,6 +282,6 @@ def drop_leaked(documents: DataFrame, benchmark: DataFrame, **settings) -> DataF
     if len(finders) == 1:
         return documents.where(F.size(finders[0]("text")) == 0)
     # One search after the other: side by side in a task, their indexes would share its memory.
-    text = [F.xxhash64("text").alias("_h1"), F.xxhash64(F.lit(1), "text").alias("_h2")]
+    text = [F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2")]
     leaked = reduce(DataFrame.unionAll, [documents.where(F.size(find("text")) > 0).select(*text) for find in finders]).distinct()
-    return documents.select("*", *text).join(leaked, ["_h1", "_h2"], "left_anti").select(documents.columns)
+    return documents.select(F.struct("*").alias("row"), *text).join(leaked, ["h1", "h2"], "left_anti").select("row.*")

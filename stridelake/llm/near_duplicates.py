@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridelake.llm.components import components
+from stridelake.llm.components import components, with_total
 from stridelake.sources.store import materialize
 
 #: Members of one block; a task compares two blocks at a time.
@@ -252,7 +252,7 @@ def text_classes(documents: DataFrame, threshold: float = 0.8, width: int = 5, t
     groups = components(similar)
 
     # Every pair of a group is verified on its whole texts.
-    sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("n")), "component")
+    sized = with_total(groups, "component", "node", "n", F.count("*"), F.sum)
     members = sized.join(texts.select("text_id", "first_id", "h1", "h2", "copies"), F.col("node") == F.col("text_id"))
     whole = given.select("doc_id", "text", "h1", "h2").join(members, (F.col("doc_id") == F.col("first_id")) & (given.h1 == members.h1) & (given.h2 == members.h2), "inner").select("component", "n", "text_id", "copies", "text")
     cells = in_cells(whole.dropDuplicates(["text_id"]), "component", F.col("n"), "text_id").select("cell", "side", "cross", "text_id", "copies", "text")
@@ -260,7 +260,7 @@ def text_classes(documents: DataFrame, threshold: float = 0.8, width: int = 5, t
     classes = components(verified.where("other is not null").select(F.col("text_id").alias("a"), F.col("other").alias("b")))
 
     linked = classes.join(texts.select(F.col("text_id").alias("node"), "first_id"), "node")
-    named = classes.join(linked.groupBy("component").agg(F.min("first_id").alias("least_id")), "component")
+    named = with_total(linked, "component", "node", "least_id", F.min("first_id"), F.min).drop("first_id")
 
     links = verified.groupBy("text_id").agg(F.sum("links").alias("links"))
     facts = (
@@ -276,9 +276,10 @@ def keep_one_each(documents: DataFrame, **settings) -> DataFrame:
     """``documents`` with one row of each near-duplicate class: one with the least id.
 
     Rows are told apart by id and text together, so different texts under one id, or without an id, stay."""
-    key = ["_id", "_h1", "_h2"]
+    key = ["id", "h1", "h2"]
     rows = text_classes(documents, **settings).where("doc_id = class_id")
-    first = rows.groupBy("class").agg(F.min(F.struct(F.col("doc_id").alias("_id"), F.col("h1").alias("_h1"), F.col("h2").alias("_h2"))).alias("first")).select("first.*")
-    keyed = documents.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), **{f"_{k}": v for k, v in text_hashes(F.col("text")).items()}})
-    again = F.row_number().over(Window.partitionBy(*key).orderBy("_id"))
-    return keyed.join(first, key, "left_semi").withColumn("_again", again).where("_again = 1").select(documents.columns)
+    first = rows.groupBy("class").agg(F.min(F.struct(F.col("doc_id").alias("id"), "h1", "h2")).alias("first")).select("first.*")
+    # The input row travels as one column, so that no name in it can clash.
+    keyed = documents.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"), *[v.alias(k) for k, v in text_hashes(F.col("text")).items()])
+    again = F.row_number().over(Window.partitionBy(*key).orderBy("id"))
+    return keyed.join(first, key, "left_semi").withColumn("again", again).where("again = 1").select("row.*")
