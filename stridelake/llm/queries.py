@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.llm import (
-    decontamination, linear_grouping, near_duplicates, personal_data, quality_classifier, quality_rules, secret_scan,
+    decontamination, linear_grouping, manifest, near_duplicates, personal_data, quality_classifier, quality_rules, secret_scan,
     sharding, token_counts, token_matrices,
 )
 
@@ -80,3 +80,12 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"), "rejected_by",
     )
+
+
+def row_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle leaf, roots and proof of every document; a change of ``n_chars`` in one of seven is found out."""
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.col("n_chars") + 1)
+    proven = manifest.merkle_manifest(
+        table(spark, folder, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], group="lang", order="doc_id", tampered={"n_chars": changed}
+    )
+    return proven.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
