@@ -39,7 +39,7 @@ def components(edges: DataFrame) -> DataFrame:
     number of steps that grows with the logarithm of its size. The edges of a node with
     very many are dealt over several tasks.
     """
-    links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

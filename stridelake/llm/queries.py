@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stridelake.llm import (
     decontamination, linear_grouping, manifest, near_duplicates, personal_data, quality_classifier, quality_rules, secret_scan,
-    sharding, token_counts, token_matrices,
+    sharding, token_counts, token_matrices, vector_duplicates,
 )
 
 
@@ -89,3 +89,8 @@ def row_proofs(spark: SparkSession, folder: str) -> DataFrame:
         table(spark, folder, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], group="lang", order="doc_id", tampered={"n_chars": changed}
     )
     return proven.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every embedding among those of its label."""
+    return vector_duplicates.near_vectors(table(spark, folder, "embeddings"))
