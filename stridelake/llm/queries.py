@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.llm import (
-    decontamination, linear_grouping, manifest, near_duplicates, personal_data, quality_classifier, quality_rules, secret_scan,
+    decontamination, linear_grouping, manifest, near_duplicates, personal_data, phrases, quality_classifier, quality_rules, secret_scan,
     sharding, token_counts, token_matrices, vector_duplicates,
 )
 
@@ -94,3 +94,8 @@ def row_proofs(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
     """Links and component of every embedding among those of its label."""
     return vector_duplicates.near_vectors(table(spark, folder, "embeddings"))
+
+
+def phrase_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 closest collocations of every language."""
+    return phrases.collocations(table(spark, folder, "documents"))
