@@ -128,7 +128,7 @@ def merkle_manifest(documents: DataFrame, columns: Sequence[str], group: str, or
     numbered = number_in_order(hashed, "group", ["id", "node"], "place")
     leaves = numbered.join(groups, numbered["group"].eqNullSafe(groups["group"])).select("tree", "place", "size", "node", "id", "tampered")
     steps = ascend(materialize(leaves), fanout)
-    subroots = steps[-1].select(F.lit(0).alias("tree"), F.col("tree").alias("place"), F.lit(groups.count()).alias("size"), "node")
+    subroots = materialize(steps[-1].select(F.lit(0).alias("tree"), F.col("tree").alias("place"), F.lit(groups.count()).alias("size"), "node"))
     over = ascend(subroots, fanout)
     root = over[-1].select("tree", F.array().cast(f"array<{STEP}>").alias("path"), F.col("node").alias("root"))
     tops = descend(over, root, fanout).select(F.col("place").alias("tree"), "path", F.col("node").alias("subroot"), "root")
