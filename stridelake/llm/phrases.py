@@ -31,17 +31,19 @@ MERGED_AT_ONCE = 1_000_000
 #: Tasks over which the stripes of one first word may spread.
 PARTS = 32
 
-#: Ends a piece of text; this byte occurs in no UTF-8 text.
-END = b"\xff"
-_SPACED_END = b" \xff "
+#: Ends a piece of text; no word holds this character.
+END = b"."
 #: Lower case for A to Z, a space for a tab, and an end of piece for punctuation and line ends.
 _LETTERS = bytes.maketrans(
     bytes(range(65, 91)) + b"\t.,;:!?\n\x0b\x0c\r",
     bytes(range(97, 123)) + b" " + END * 10,
 )
 
-STRIPE = "lang string, first binary, second binary, next array<binary>, often array<long>"
-COUNTED = "lang string, first binary, second binary, third binary, a long, widest long"
+#: ``prefix`` is "first word, language, second word" with tabs between, ``next`` the words after it with spaces
+#: between, each followed by its count with a dot before it if that is above 1. Millions of rows of few bytes each are moved.
+STRIPE = "prefix string, next string"
+#: ``word`` is "first word, language".
+COUNTED = "word string, second string, third string, a long, widest long"
 
 
 def words_and_ends(text: bytes) -> Iterator[list[bytes]]:
@@ -51,7 +53,7 @@ def words_and_ends(text: bytes) -> Iterator[list[bytes]]:
         to = at + TEXT_AT_ONCE
         if to < len(text):  # words stay whole
             to = max(text.rfind(b" ", at, to), text.rfind(END, at, to)) + 1 or min(k for k in (text.find(b" ", to), text.find(END, to)) if k >= 0) + 1
-        yield text[at:to].replace(END, _SPACED_END).split()
+        yield text[at:to].replace(END, b" . ").split()
         at = to
 
 
@@ -59,6 +61,18 @@ def batch_of(columns: list[pa.Array], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names=[field.split()[0] for field in schema.split(", ")])
 
 
+def next_words(words: pa.Array, often: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The column ``next`` of stripes whose entries (words and counts) begin at ``offsets``."""
+    counts, which = np.unique(often, return_inverse=True)
+    several = often > 1
+    place = np.append(0, np.cumsum(1 + several))
+    tokens = np.empty(place[-1], dtype=np.int64)
+    tokens[place[:-1]] = np.arange(len(often))
+    tokens[place[:-1][several] + 1] = len(often) + which[several]
+    both = pa.concat_arrays([words, pa.array([f".{c}" for c in counts.tolist()], pa.string())])
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(place[offsets].astype(np.int32)), both.take(pa.array(tokens))), " ")
+
+
 def stripes(lang: str, words: list[bytes]) -> pa.RecordBatch:
     """The stripes of all words but the last two, which only follow others here."""
     coded = pa.array(words, pa.binary()).dictionary_encode()
@@ -70,13 +84,10 @@ def stripes(lang: str, words: list[bytes]) -> pa.RecordBatch:
     keys, often = np.unique((one * size + two) * size + three, return_counts=True)
     prefix = keys // size
     starts = np.flatnonzero(np.diff(prefix, prepend=prefix[:1] + np.uint64(1)))
-    offsets = pa.array(np.append(starts, len(keys)).astype(np.int32))
-    word = lambda at: coded.dictionary.take(pa.array(at.astype(np.int64)))
-    next_words, counts = word(keys % size), pa.array(often.astype(np.int64))
-    return batch_of([
-        pa.array([lang] * len(starts), pa.string()), word(prefix[starts] // size), word(prefix[starts] % size),
-        pa.ListArray.from_arrays(offsets, next_words), pa.ListArray.from_arrays(offsets, counts),
-    ], STRIPE)
+    known = coded.dictionary.cast(pa.string())
+    word = lambda at: known.take(pa.array(at.astype(np.int64)))
+    prefixes = pc.binary_join_element_wise(word(prefix[starts] // size), pa.scalar(lang), word(prefix[starts] % size), "\t")
+    return batch_of([prefixes, next_words(word(keys % size), often, np.append(starts, len(keys)))], STRIPE)
 
 
 def count_in_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,18 +120,20 @@ def merge_stripes(least: int):
     A first word has a row of its own in every task and batch that holds stripes of it, to be added up."""
 
     def merged(table: pa.Table, last: bool) -> tuple[pa.RecordBatch, pa.RecordBatch | None]:
-        table = table.combine_chunks()
-        lang, first, second = (table[c].combine_chunks() for c in ("lang", "first", "second"))
-        codes = [c.dictionary_encode().indices.to_numpy() for c in (lang, first, second)]
-        new_word = np.append(True, (codes[0][1:] != codes[0][:-1]) | (codes[1][1:] != codes[1][:-1]))
-        new_prefix = new_word | np.append(True, codes[2][1:] != codes[2][:-1])
-        row = np.flatnonzero(new_prefix)
-        lists = table["next"].combine_chunks()
-        coded = lists.flatten().dictionary_encode()
-        size = len(coded.dictionary)
-        keys = np.repeat(np.cumsum(new_prefix) - 1, pc.list_value_length(lists).to_numpy()) * size + coded.indices.to_numpy()
+        prefixes, lists = table["prefix"].combine_chunks(), pc.split_pattern(table["next"].combine_chunks(), " ")
+        tokens, owner = lists.flatten(), np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+        is_count = pc.and_(pc.starts_with(tokens, "."), pc.greater(pc.binary_length(tokens), 1)).to_numpy(zero_copy_only=False)
+        place = np.flatnonzero(~is_count)
+        often = np.ones(len(tokens), np.int64)
+        often[np.flatnonzero(is_count) - 1] = pc.utf8_slice_codeunits(tokens.filter(pa.array(is_count)), 1).cast(pa.int64()).to_numpy()
+
+        new = np.append(True, pc.not_equal(prefixes[1:], prefixes[:-1]).to_numpy(zero_copy_only=False))
+        row = np.flatnonzero(new)
+        coded = tokens.take(pa.array(place)).dictionary_encode()
+        known, size = coded.dictionary, len(coded.dictionary)
+        keys = (np.cumsum(new) - 1)[owner[place]] * size + coded.indices.to_numpy()
         order = np.argsort(keys, kind="stable")
-        keys, often = keys[order], table["often"].combine_chunks().flatten().to_numpy()[order]
+        keys, often = keys[order], often[place][order]
         starts = np.flatnonzero(np.diff(keys, prepend=-1))
         keys, often = keys[starts], np.add.reduceat(often, starts)
         prefix, third = keys // size, keys % size
@@ -128,43 +141,45 @@ def merge_stripes(least: int):
         rest = None
         if not last:  # more stripes of the last prefix may follow
             cut = int(np.searchsorted(prefix, len(row) - 1))
-            tail = [pa.ListArray.from_arrays([0, len(keys) - cut], v) for v in (coded.dictionary.take(pa.array(third[cut:])), pa.array(often[cut:]))]
-            rest = batch_of([c.slice(int(row[-1]), 1) for c in (lang, first, second)] + tail, STRIPE)
+            tail = next_words(known.take(pa.array(third[cut:])), often[cut:], np.array([0, len(keys) - cut]))
+            rest = batch_of([prefixes.slice(int(row[-1]), 1), tail], STRIPE)
             prefix, third, often, row = prefix[:cut], third[:cut], often[:cut], row[:-1]
         if not len(row):
-            return batch_of([pa.array([], t) for t in (pa.string(), *[pa.binary()] * 3, pa.int64(), pa.int64())], COUNTED), rest
+            return batch_of([pa.array([], t) for t in (*[pa.string()] * 3, pa.int64(), pa.int64())], COUNTED), rest
 
+        halves = pc.split_pattern(prefixes.take(pa.array(row)), "\t", max_splits=1, reverse=True).flatten()
+        word, second = halves[::2], halves[1::2]
         bounds = np.flatnonzero(np.diff(prefix, prepend=-1))
         total = np.add.reduceat(often, bounds)
-        end = coded.dictionary.index(pa.scalar(END, pa.binary())).as_py()
-        widest = np.maximum.reduceat(np.where(third == end, 0, often), bounds)
+        ends = third == known.index(pa.scalar(END.decode())).as_py()
+        widest = np.maximum.reduceat(np.where(ends, 0, often), bounds)
         widest[widest < least] = 0
-        three = np.flatnonzero((often >= least) & (third != end))
-        ends = pc.equal(second.take(pa.array(row)), pa.scalar(END, pa.binary())).to_numpy(zero_copy_only=False)
-        two = np.flatnonzero((total >= least) & ~ends)
-        one = np.flatnonzero(np.append(True, np.diff(np.cumsum(new_word)[row]) > 0))
-        at = pa.array(np.concatenate([row[prefix[three]], row[two], row[one]]))
-        nothing = lambda n: pa.nulls(n, pa.binary())
+        three = np.flatnonzero((often >= least) & ~ends)
+        two = np.flatnonzero((total >= least) & pc.not_equal(second, END.decode()).to_numpy(zero_copy_only=False))
+        one = np.flatnonzero(np.append(True, pc.not_equal(word[1:], word[:-1]).to_numpy(zero_copy_only=False)))
+        at = pa.array(np.concatenate([prefix[three], two, one]))
+        nothing = lambda n: pa.nulls(n, pa.string())
         return batch_of([
-            lang.take(at), first.take(at),
+            word.take(at),
             pa.concat_arrays([second.take(at.slice(0, len(three) + len(two))), nothing(len(one))]),
-            pa.concat_arrays([coded.dictionary.take(pa.array(third[three])), nothing(len(two) + len(one))]),
+            pa.concat_arrays([known.take(pa.array(third[three])), nothing(len(two) + len(one))]),
             pa.array(np.concatenate([often[three], total[two], np.add.reduceat(total, one)])),
             pa.array(np.concatenate([np.zeros(len(three), np.int64), widest[two], np.zeros(len(one), np.int64)])),
         ], COUNTED), rest
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("prefix", pa.string()), ("next", pa.string())])
         held, entries = [], 0
         for batch in batches:
             if batch.num_rows:
                 held.append(batch)
-                entries += len(batch["next"].flatten())
+                entries += pc.sum(pc.count_substring(batch["next"], " ")).as_py() + batch.num_rows
             if entries > MERGED_AT_ONCE:
-                out, rest = merged(pa.Table.from_batches([b.cast(held[0].schema) for b in held]), last=False)
+                out, rest = merged(pa.Table.from_batches([b.cast(schema) for b in held]), last=False)
                 yield out
                 held, entries = [rest], 0
         if held:
-            yield merged(pa.Table.from_batches([b.cast(held[0].schema) for b in held]), last=True)[0]
+            yield merged(pa.Table.from_batches([b.cast(schema) for b in held]), last=True)[0]
 
     return merge
 
@@ -185,9 +200,10 @@ def collocations(documents: DataFrame, least: int = 10, covered: int = 50, top:
     each time. An empty table gives no rows.
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    counted = texts.mapInArrow(count_in_stripes, STRIPE).withColumn("part", F.pmod(F.xxhash64("second"), F.lit(PARTS)))
-    dealt = counted.repartition("lang", "first", "part").sortWithinPartitions("lang", "first", "second").drop("part")
-    counts = materialize(dealt.mapInArrow(merge_stripes(least), COUNTED))
+    word, part = F.substring_index("prefix", "\t", 1), F.pmod(F.xxhash64(F.substring_index("prefix", "\t", -1)), F.lit(PARTS))
+    dealt = texts.mapInArrow(count_in_stripes, STRIPE).repartition(word, part).sortWithinPartitions("prefix")
+    first = F.substring_index("word", "\t", 1)
+    counts = materialize(dealt.mapInArrow(merge_stripes(least), COUNTED).select(F.expr("substring(word, instr(word, '\t') + 1)").alias("lang"), first.alias("first"), "second", "third", "a", "widest"))
 
     words = counts.where("second is null").groupBy("lang", "first").agg(F.sum("a").alias("a"))
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
@@ -202,7 +218,7 @@ def collocations(documents: DataFrame, least: int = 10, covered: int = 50, top:
     pairs = (
         alone.join(count_of(words, "l", first="first"), ["lang", "first"])
         .join(count_of(words, "r", second="first"), ["lang", "second"])
-        .select("lang", F.concat_ws(" ", *(F.col(c).cast("string") for c in ("first", "second"))).alias("phrase"), "a", "l", "r", score(F.col("a"), F.col("l"), F.col("r")).alias("score"))
+        .select("lang", F.concat_ws(" ", "first", "second").alias("phrase"), "a", "l", "r", score(F.col("a"), F.col("l"), F.col("r")).alias("score"))
     )
     cut = lambda l, r: F.struct(score(F.col("a"), F.col(l), F.col(r)).alias("score"), F.col(l).alias("l"), F.col(r).alias("r"))
     triples = (
@@ -212,7 +228,7 @@ def collocations(documents: DataFrame, least: int = 10, covered: int = 50, top:
         .join(count_of(words, "r2", third="first"), ["lang", "third"])
         .withColumns({"one": cut("l1", "r1"), "two": cut("l2", "r2")})
         .withColumn("cut", F.when(F.col("two.score") < F.col("one.score"), F.col("two")).otherwise(F.col("one")))
-        .select("lang", F.concat_ws(" ", *(F.col(c).cast("string") for c in ("first", "second", "third"))).alias("phrase"), "a", "cut.l", "cut.r", "cut.score")
+        .select("lang", F.concat_ws(" ", "first", "second", "third").alias("phrase"), "a", "cut.l", "cut.r", "cut.score")
     )
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = pairs.unionByName(triples).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)

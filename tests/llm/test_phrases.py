@@ -65,13 +65,13 @@ def test_texts_and_stripes_are_cut_without_loss(monkeypatch, rows, sizes):
     rows = [(lang or "und", (text or "")[:2000]) for lang, text in rows]
     batches = [pa.RecordBatch.from_pylist([dict(zip(("lang", "text"), row)) for row in rows[k : k + 40]]) for k in range(0, len(rows), 40)]
     stripes = pa.Table.from_batches(phrases.count_in_stripes(iter(batches))).to_pylist()
-    stripes.sort(key=lambda r: (r["lang"], r["first"], r["second"]))
-    schema = pa.schema([("lang", pa.string()), ("first", pa.binary()), ("second", pa.binary()), ("next", pa.list_(pa.binary())), ("often", pa.list_(pa.int64()))])
-    again = [pa.RecordBatch.from_pylist(stripes[k : k + 9], schema) for k in range(0, len(stripes), 9)]
+    stripes.sort(key=lambda r: r["prefix"].encode())
+    again = [pa.RecordBatch.from_pylist(stripes[k : k + 9]) for k in range(0, len(stripes), 9)]
     got, widest = Counter(), Counter()
     for batch in phrases.merge_stripes(2)(iter(again)):
         for r in batch.to_pylist():
-            key = (r["lang"], *(r[c].decode() for c in ("first", "second", "third") if r[c] is not None))
+            first, lang = r["word"].split("\t")
+            key = (lang, first, *(r[c] for c in ("second", "third") if r[c] is not None))
             assert len(key) == 2 or key not in got
             got[key] += r["a"]
             widest[key] = r["widest"]
