@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.plans import jobs, queries
+from stridelake.plans import jobs, landing, queries
 from stridelake.streaming import runs, sync
 
 QUERIES = (
@@ -26,12 +26,15 @@ JOBS = (
     "load_samples", "validate_records", "upsert_daily_inputs", "merge_profiles", "full_rebuild",
     "gold_sql", "athlete_dashboard",
 )
+RAW_JOBS = ("ingest_archives", "read_json_documents", "nightly_refresh")
 
 
 def get(name: str) -> Callable[[SparkSession, str], DataFrame]:
     """The function computing ``name`` from ``(spark, landed folder)``."""
     if name in JOBS:
         return getattr(jobs, name)
+    if name in RAW_JOBS:
+        return getattr(landing, name)
     if name in QUERIES:
         return getattr(queries, name)
     if name == "stream_run_ingest":
@@ -42,4 +45,4 @@ def get(name: str) -> Callable[[SparkSession, str], DataFrame]:
 
 
 def names() -> list[str]:
-    return [*QUERIES, *JOBS, "stream_run_ingest", "incremental_sync"]
+    return [*QUERIES, *JOBS, *RAW_JOBS, "stream_run_ingest", "incremental_sync"]

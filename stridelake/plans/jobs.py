@@ -183,21 +183,30 @@ def write_silver(frames: dict[str, DataFrame], out: str) -> dict[str, int]:
     return written
 
 
-def full_rebuild(spark: SparkSession, root: str, out: str | None = None, params: Params = REPORT) -> DataFrame:
-    """Rebuild all ten silver tables from everything landed; report rows written per table.
+def publish_silver(inputs: Inputs, out: str, as_of, others: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Write all silver tables, and ``others`` beside them, as a new set under ``out``; report rows written per table.
 
-    Each rebuild writes a complete new set of tables into a folder of its own under
-    ``out`` and publishes it by writing its row counts last. ``SilverInputs`` reads the
-    newest published set, so readers switch to it as a whole.
+    The set is published by writing its row counts last, so readers switch to it as a whole.
     """
-    out = out or new_run_folder(spark, "silver")
+    spark = inputs.spark
     target = new_set_folder(spark, out)
-    counts = write_silver(silver_frames(Inputs(spark, root), params.as_of), target)
+    counts = write_silver(silver_frames(inputs, as_of), target)
+    for name, df in (others or {}).items():
+        write_table(df, f"{target}/{name}")
     report = spark.createDataFrame([(k, counts[k]) for k in SILVER_ORDER], "table_name string, rows bigint")
     report.coalesce(1).write.parquet(f"{target}/{PUBLISHED}")
     return report
 
 
+def full_rebuild(spark: SparkSession, root: str, out: str | None = None, params: Params = REPORT) -> DataFrame:
+    """Rebuild all ten silver tables from everything landed; report rows written per table.
+
+    Each rebuild writes a complete new set of tables into a folder of its own under
+    ``out``. ``SilverInputs`` reads the newest published set.
+    """
+    return publish_silver(Inputs(spark, root), out or new_run_folder(spark, "silver"), params.as_of)
+
+
 # ---------------------------------------------------------------- ad-hoc SQL
 
 # The default ad-hoc question: how each athlete's runs differ by hour of day.

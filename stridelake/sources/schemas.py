@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import StructType
 
-_SAMPLE_MEASURES = (
+RUN_RECORD_MEASURES = (
     "heart_rate BIGINT, cadence BIGINT, distance DOUBLE, enhanced_speed DOUBLE, power DOUBLE, "
     "step_length DOUBLE, vertical_oscillation DOUBLE, vertical_ratio DOUBLE, stance_time DOUBLE, "
     "temperature DOUBLE, enhanced_altitude DOUBLE"
@@ -18,7 +18,7 @@ _SAMPLE_MEASURES = (
 LANDED = {
     "run_records": (
         "athlete_id BIGINT, activity_id STRING, source_file STRING, landed_at TIMESTAMP_NTZ, "
-        f"timestamp TIMESTAMP_NTZ, {_SAMPLE_MEASURES}, unknown_107 BIGINT"
+        f"timestamp TIMESTAMP_NTZ, {RUN_RECORD_MEASURES}, unknown_107 BIGINT"
     ),
     "sleep_docs": (
         "athlete_id BIGINT, file_name STRING, landed_at TIMESTAMP_NTZ, dailySleepDTO STRUCT<"
@@ -83,12 +83,20 @@ LANDED = {
         "athlete_id BIGINT, activityId BIGINT, activityName STRING, activityType STRUCT<typeKey: STRING>, "
         "startTimeLocal STRING, duration DOUBLE, listed_at TIMESTAMP_NTZ"
     ),
+    # Files as they arrived, not yet decoded.
+    "run_archives": "athlete_id BIGINT, file_name STRING, landed_at TIMESTAMP_NTZ, content BINARY",
+    "json_documents": "athlete_id BIGINT, path STRING, landed_at TIMESTAMP_NTZ, body STRING",
 }
 
 # Columns of the clean samples table, in order.
 SAMPLES = (
     "athlete_id BIGINT, activity_id STRING, timestamp TIMESTAMP_NTZ, "
-    f"{_SAMPLE_MEASURES}, source_file STRING"
+    f"{RUN_RECORD_MEASURES}, source_file STRING"
+)
+
+# Columns that are always there in the table of all run files. Some devices count whole beats and steps, others fractions.
+RUN_FILE = (
+    SAMPLES.replace("heart_rate BIGINT, cadence BIGINT", "heart_rate DOUBLE, cadence DOUBLE") + ", fractional_cadence DOUBLE"
 )
 
 

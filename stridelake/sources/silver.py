@@ -99,6 +99,11 @@ def new_set_folder(spark: SparkSession, folder: str) -> str:
     return f"{folder.rstrip('/')}/set={len(_published_sets(spark, folder)):06d}-{uuid.uuid4().hex[:8]}"
 
 
+def has_published(spark: SparkSession, folder: str) -> bool:
+    """Whether a set of silver tables has been published under ``folder``."""
+    return bool(_published_sets(spark, folder))
+
+
 def newest_set(spark: SparkSession, folder: str) -> str:
     """The newest published set under ``folder``, or ``folder`` itself if it holds the tables."""
     return (_published_sets(spark, folder) or [folder.rstrip("/")])[-1]

@@ -4,6 +4,7 @@ import datetime as dt
 import io
 import json
 import os
+import struct
 import zipfile
 from pathlib import Path
 
@@ -12,9 +13,12 @@ import pyarrow.parquet as pq
 
 from compare import diff, rows_of_spark
 from stridelake.operators import documents as D
-from stridelake.sources.archives import decode_archives, list_archives
-from stridelake.sources.json_landing import read_json_documents
+from stridelake.plans import landing
+from stridelake.sources import archives
+from stridelake.sources.json_landing import KINDS, parse_documents, read_json_documents, without_document
 from stridelake.sources.landed import read_landed
+from stridelake.sources.run_files import agreeing_groups, list_files, read_run_files
+from stridelake.sources.schemas import LANDED, schema
 
 
 def land_as_json(source: Path, target: Path, kind: str) -> Path:
@@ -52,40 +56,117 @@ def test_missing_json_kind_reads_empty(spark, tmp_path):
     assert df.count() == 0 and df.columns[:3] == ["athlete_id", "file_name", "landed_at"]
 
 
-def write_archive(path: Path, lines: list[dict]) -> None:
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as z:
-        z.writestr("activity.fit", "\n".join(json.dumps(x) for x in lines))
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(buf.getvalue())
+def test_documents_written_differently_read_alike(spark):
+    """Made-up documents: fields left out, unknown fields, whole numbers as fractions, ids as numbers, no documents."""
+    when = dt.datetime(2026, 1, 5, 6)
+    bodies = {
+        "hr_zones/athlete_id=7/hr_zones_a.json": '{"activity_id": 20010000044, "date": "2026-01-05", "zones": [{"zoneNumber": 1.0, "secsInZone": 5, "x": 1}]}',
+        "hr_zones/athlete_id=7/hr_zones_b.json": '{"activity_id": "20010000044", "extra": {"a": [1]}, "zones": []}',
+        "hydration/athlete_id=7/hydration_a.json": '{"calendarDate": "2026-01-05", "valueInML": 55}',
+        "profile/athlete_id=7/athlete_config_a.json": '{"race_name": "D\\u00fcsseldorf – 10", "shoes": [{"name": "a", "max_km": 600.0}]}',
+        "hr_zones/athlete_id=7/cut.json": '{"activity_id": 2001, "date": "2026-',
+        "hr_zones/athlete_id=7/null.json": "null",
+        "hr_zones/athlete_id=7/list.json": "[]",
+        "hr_zones/athlete_id=7/empty.json": " \n",
+        "hr_zones/athlete_id=7/none.json": None,
+    }
+    files = spark.createDataFrame([(7, path, when, body) for path, body in bodies.items()], schema(LANDED["json_documents"]))
+    read = lambda kind: {r["file_name"] if "file_name" in r else None: r for r in parse_documents(files.where(f"path like '{kind}/%'"), KINDS[kind]).collect()}
+    zones = read("hr_zones")
+    assert set(zones) == {"hr_zones_a.json", "hr_zones_b.json"}
+    assert zones["hr_zones_a.json"]["activity_id"] == zones["hr_zones_b.json"]["activity_id"] == "20010000044"
+    assert [tuple(z) for z in zones["hr_zones_a.json"]["zones"]] == [(1, 5.0, None)] and zones["hr_zones_b.json"]["date"] is None
+    assert read("hydration")["hydration_a.json"]["valueInML"] == 55.0
+    profile = read("profile")[None]
+    assert (profile["source"], profile["updated_at"], profile["lthr_bpm"], profile["race_name"]) == ("user", when, None, "Düsseldorf – 10")
+    assert [tuple(s) for s in profile["shoes"]] == [("a", None, 600)]
+    problems = {r["path"].split("/")[-1]: r["problem"] for r in without_document(files).collect()}
+    assert problems == {"cut.json": "not JSON, or cut off", "null.json": "no document", "list.json": "no document", "empty.json": "empty file", "none.json": "empty file"}
 
 
-def test_archives_decode_into_run_records(spark, tmp_path):
-    def jsonl_records(data: bytes):
-        """Stand-in decoder for the test archives: one JSON record per line."""
-        for line in data.decode().splitlines():
-            record = json.loads(line)
-            record["timestamp"] = dt.datetime.fromisoformat(record["timestamp"])
-            yield record
+START = dt.datetime(1989, 12, 31)
+#: Field numbers, base types and struct letters of two made-up layouts; field 200 is unknown.
+PLAIN = [(253, 0x86, "I"), (3, 0x02, "B"), (5, 0x86, "I"), (200, 0x84, "H"), (78, 0x84, "H")]
+OTHER = [(13, 0x01, "b"), (253, 0x86, "I"), (7, 0x84, "H")]
 
-    # Made-up records for the test, stored as JSON lines instead of a binary activity file.
-    records = [
-        {"timestamp": "2026-01-01T07:00:00", "heart_rate": 120, "cadence": 80, "distance": 0.0, "enhanced_speed": 3.0, "unknown_88": 5},
-        {"timestamp": "2026-01-01T07:00:01", "heart_rate": None, "cadence": 81, "distance": 3.0, "enhanced_speed": 3.1},
+
+def activity_file(blocks) -> bytes:
+    """An activity file: for each block its layout, byte order, message number and rows of raw values."""
+    body = b""
+    for layout, order, number, rows in blocks:
+        body += bytes([0x43, 0, order == ">"]) + struct.pack(order + "HB", number, len(layout))
+        body += b"".join(bytes([field, struct.calcsize(letter), base]) for field, base, letter in layout)
+        body += b"".join(b"\x03" + struct.pack(order + "".join(letter for *_, letter in layout), *row) for row in rows)
+    head = bytes([14, 0, 0, 0]) + struct.pack("<I", len(body)) + b".FIT" + bytes(2)
+    crc = 0
+    for byte in head + body:
+        crc ^= byte
+        for _ in range(8):
+            crc = crc >> 1 ^ (0xA001 if crc & 1 else 0)
+    return head + body + struct.pack("<H", crc)
+
+
+def zipped(*members: bytes) -> bytes:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        for k, data in enumerate(members):
+            archive.writestr(f"{k}.fit", data)
+    return buffer.getvalue()
+
+
+def test_archives_decode_with_changing_layouts(spark, tmp_path):
+    plain = [(1000 + k, 100 + k % 90, 300 * k, 9, 2500 + 5 * k) for k in range(300)]
+    good = activity_file([(PLAIN, "<", 20, plain), (OTHER, ">", 20, [(-5, 2000, 250), (127, 2001, 65535)]), (PLAIN, "<", 21, plain[:2]), (PLAIN, "<", 20, [(3000, 255, 2**32 - 1, 1, 65535)])])
+    rows = archives.decode_activity(good)
+    column = [name for name, *_ in archives.FIELDS.values()].index
+    assert len(rows) == 303
+    assert rows[7, [column("timestamp"), column("heart_rate"), column("distance"), column("enhanced_altitude")]].tolist() == [1007, 107, 21.0, 7.0]
+    assert rows[300, [column("temperature"), column("power")]].tolist() == [-5, 250]
+    assert str(rows[302].tolist()) == str([3000.0] + [float("nan")] * 11) and str(rows[301, column("power")]) == "nan"
+
+    day = lambda d: dt.datetime(2026, 1, d)
+    landed = [
+        (7, "run_2026-01-15_1.zip", day(20), zipped(good, b"notes")), (7, "run_2026-01-15_1.zip", day(20), zipped(good)), (7, "run_2026-01-15_1.zip", day(19), zipped(good[:-3])),
+        (7, "run_2026-01-15_2.zip", day(20), zipped(good)[:200]), (7, "run_2026-01-15_3.zip", day(20), zipped()), (7, "run_2026-01-15_4.zip", day(20), zipped(good[:40] + b"x" + good[41:])),
+        (7, "run_2026-01-15_5.zip", day(20), zipped(activity_file([]))), (7, "run_2026-01-15_5.zip", day(21), zipped(activity_file([(OTHER, "<", 20, [(1, 2, 3)])]))),
+        (7, "run_2026-01-15_6.zip", day(20), zipped(good)), (8, "run_2026-01-15_6.zip", day(20), zipped(good)), (8, "run_2026-01-13_9.zip", day(13), zipped(good)),
     ]
-    write_archive(tmp_path / "athlete_id=7" / "run_2026-01-01_555.zip", records)
-    write_archive(tmp_path / "athlete_id=8" / "run_2026-01-02_555.zip", records[:1])
-    write_archive(tmp_path / "athlete_id=8" / "run_2026-01-03_556.zip", [])
+    spark.createDataFrame(landed, LANDED["run_archives"]).write.parquet(str(tmp_path / "run_archives.parquet"))
+    known = spark.createDataFrame([(7, "6")], "athlete_id long, activity_id string")
+    known.write.parquet(str(tmp_path / "run_records.parquet"))
+    records = landing.ingest_archives(spark, str(tmp_path), str(tmp_path / "out"))
+    got = {tuple(r[:2]): r for r in records.groupBy("athlete_id", "activity_id").agg({"landed_at": "max", "timestamp": "max", "*": "count"}).collect()}
+    assert {k: r["count(1)"] for k, r in got.items()} == {(7, "1"): 303, (7, "5"): 1, (8, "6"): 303}
+    assert got[7, "1"]["max(landed_at)"] == day(20) and got[7, "5"]["max(timestamp)"] == START + dt.timedelta(seconds=2)
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
+    assert sorted(r["source_file"] for r in quarantine) == [f"run_2026-01-15_{k}.zip" for k in (1, 2, 3, 4)]
+
+
+def test_archive_files_are_listed_by_time(spark, tmp_path):
+    path = tmp_path / "athlete_id=7" / "run_2026-01-01_555.zip"
+    path.parent.mkdir()
+    path.write_bytes(zipped(activity_file([(OTHER, "<", 20, [(1, 2, 3)])])))
     stamp = dt.datetime(2026, 1, 2, 9, 0).timestamp()
-    for f in tmp_path.rglob("*.zip"):
-        os.utime(f, (stamp, stamp))
-    runs = decode_archives(list_archives(spark, str(tmp_path)), jsonl_records).collect()
-    got = sorted((r.athlete_id, r.activity_id, r.source_file, r.timestamp, r.heart_rate, r.cadence) for r in runs)
-    assert got == [
-        (7, "555", "run_2026-01-01_555.zip", dt.datetime(2026, 1, 1, 7, 0), 120, 80),
-        (7, "555", "run_2026-01-01_555.zip", dt.datetime(2026, 1, 1, 7, 0, 1), None, 81),
-        (8, "555", "run_2026-01-02_555.zip", dt.datetime(2026, 1, 1, 7, 0), 120, 80),
-    ]
-    assert all(r.power is None and r.unknown_107 is None for r in runs)
-    later = list_archives(spark, str(tmp_path), since=dt.datetime(2026, 1, 3))
-    assert later.count() == 0
+    os.utime(path, (stamp, stamp))
+    assert [(r.athlete_id, r.activity_id, r.power) for r in archives.decode_archives(archives.list_archives(spark, str(tmp_path))).collect()] == [(7, "555", 3.0)]
+    assert archives.list_archives(spark, str(tmp_path), since=dt.datetime(2026, 1, 3)).count() == 0
+
+
+def test_run_files_of_differing_layouts_read_as_one_table(spark, tmp_path):
+    """Layouts alternate along the paths; whole numbers and fractions of one column keep their values."""
+    big = 2**40 + 1
+    for k in range(8):
+        whole = k % 3 == 0
+        columns = {"activity_id": [f"r{k}"], "heart_rate": [big + k if whole else 100.5 + k]}
+        columns |= {"power": [float(k)]} if k % 2 else {"new_field": [k]}
+        pq.write_table(pa.table(dict(reversed(columns.items()))), tmp_path / f"run_{k}.parquet")
+    table = read_run_files(spark, str(tmp_path))
+    rows = {r["activity_id"]: r for r in table.collect()}
+    assert {k: r["heart_rate"] for k, r in rows.items()} == {f"r{k}": float(big + k) if k % 3 == 0 else 100.5 + k for k in range(8)}
+    assert [rows[f"r{k}"]["new_field"] for k in range(8)] == [None if k % 2 else k for k in range(8)]
+    assert [rows[f"r{k}"]["power"] for k in range(8)] == [k if k % 2 else None for k in range(8)]
+    assert dict(table.dtypes)["cadence"] == "double" and "fractional_cadence" in table.columns
+    assert len(agreeing_groups(spark, list_files(spark, str(tmp_path)))) <= 5
+    empty = tmp_path / "none"
+    empty.mkdir()
+    assert read_run_files(spark, str(empty)).count() == 0
