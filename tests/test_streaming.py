@@ -1,5 +1,6 @@
 """Streams with stops and restarts end where the batch jobs do; reruns and replays change nothing."""
 
+import datetime as dt
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -8,11 +9,12 @@ import pyarrow.parquet as pq
 from compare import diff, rows_of_spark
 from stridelake.operators.samples import SAMPLE_COLUMNS, load_samples
 from stridelake.plans.inputs import REPORT, Inputs
-from stridelake.plans.jobs import SILVER_ORDER, load_new_runs, silver_frames
+from stridelake.plans.jobs import SILVER_ORDER, silver_frames
 from stridelake.sources.silver import DAILY_TABLES
-from stridelake.streaming.runs import start_run_ingest
+from stridelake.streaming.runs import publish_rest, start_run_ingest, take_in
 from stridelake.streaming.sync import SilverSync, start_sync_streams
 from stridelake.sources.landed import read_landed
+from stridelake.sources.schemas import LANDED
 
 SYNC_KINDS = (
     "run_records", "sleep_docs", "health_docs", "hydration_docs", "weight_docs", "hr_zone_docs",
@@ -46,7 +48,11 @@ def split_by_landing(source: Path, target: Path, name: str, parts: int, whole_la
     return files
 
 
-def test_run_ingest_survives_restarts_and_replays(spark, data_root, tmp_path):
+def run_sizes(samples) -> dict:
+    return {(r["athlete_id"], r["activity_id"]): r["count"] for r in samples.groupBy("athlete_id", "activity_id").count().collect()}
+
+
+def test_run_ingest_publishes_whole_runs_across_restarts(spark, data_root, tmp_path):
     source = Path(data_root) / "sf0.001"
     staged = tmp_path / "staged"
     landing = tmp_path / "landing"
@@ -54,26 +60,47 @@ def test_run_ingest_survives_restarts_and_replays(spark, data_root, tmp_path):
     landing.mkdir()
     # Cutting by row count also splits some landings across two files.
     files = split_by_landing(source, staged, "run_records", 5)
-    out = tmp_path / "out"
-    samples_path, checkpoint = str(out / "samples"), str(out / "_checkpoint")
+    samples_path, checkpoint = str(tmp_path / "out" / "samples"), str(tmp_path / "out" / "_checkpoint")
+    expected = load_samples(read_landed(spark, str(source), "run_records"))
+    whole, seen = run_sizes(expected), []
 
-    for f in files[:2]:
-        (landing / f.name).write_bytes(f.read_bytes())
-    start_run_ingest(spark, str(landing), samples_path, checkpoint, max_files_per_trigger=1).awaitTermination()
-    for f in files[2:]:
+    for f in files:  # every file comes in its own batch, after a restart
         (landing / f.name).write_bytes(f.read_bytes())
-    start_run_ingest(spark, str(landing), samples_path, checkpoint, max_files_per_trigger=1).awaitTermination()
-
+        start_run_ingest(spark, str(landing), samples_path, checkpoint).awaitTermination()
+        now = run_sizes(spark.read.parquet(samples_path)) if Path(samples_path).exists() else {}
+        assert all(whole[run] == size for run, size in now.items())
+        seen.append(len(now))
+    assert seen == sorted(seen) and seen[0] < seen[-1] < len(whole)  # the newest landing still waits
+    publish_rest(spark, samples_path)
     got = spark.read.parquet(samples_path).select(*SAMPLE_COLUMNS)
-    expected = load_samples(read_landed(spark, str(source), "run_records"))
     assert not diff(rows_of_spark(got), rows_of_spark(expected), SAMPLE_COLUMNS)
 
     before = got.count()
     start_run_ingest(spark, str(landing), samples_path, checkpoint).awaitTermination()
-    load_new_runs(spark.read.schema(read_landed(spark, str(source), "run_records").schema).parquet(str(files[0])), samples_path)
+    take_in(spark.read.schema(LANDED["run_records"]).parquet(str(files[1])), 1, samples_path)  # a replayed batch
+    publish_rest(spark, samples_path)
     assert spark.read.parquet(samples_path).count() == before
 
 
+def test_a_landing_cut_by_a_batch_waits_for_its_rest(spark, tmp_path):
+    """A made-up run in two batches, a stop before the first is published, and a run that comes late."""
+    day = lambda d: dt.datetime(2026, 1, d)
+    record = lambda run, d, k: (1, run, f"run_2026-01-0{d}_{run}.zip", day(d), day(1) + dt.timedelta(seconds=k))
+    frame = lambda *rows: spark.createDataFrame(rows, "athlete_id long, activity_id string, source_file string, landed_at timestamp_ntz, timestamp timestamp_ntz").unionByName(
+        spark.createDataFrame([], LANDED["run_records"]), allowMissingColumns=True
+    )
+    path = str(tmp_path / "samples")
+    read = lambda: run_sizes(spark.read.parquet(path)) if Path(path).exists() else {}
+    take_in(frame(record("a", 2, 0), record("a", 2, 1)), 0, path)
+    assert read() == {}
+    take_in(frame(record("a", 2, 2), record("b", 3, 0)), 1, path)
+    assert read() == {(1, "a"): 3}
+    take_in(frame(record("b", 3, 1), record("c", 1, 0), record("a", 3, 9)), 2, path)
+    assert read() == {(1, "a"): 3, (1, "c"): 1}
+    publish_rest(spark, path)
+    assert read() == {(1, "a"): 3, (1, "c"): 1, (1, "b"): 2}
+
+
 def test_sync_with_restarts_equals_full_rebuild(spark, data_root, tmp_path):
     source = Path(data_root) / "odd"
     staged, landing = tmp_path / "staged", tmp_path / "landing"
