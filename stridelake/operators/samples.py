@@ -9,10 +9,10 @@ dropped. Nothing else is filtered: stops, NULL heart rates and one-record runs
 stay.
 
 Partitioning: a scan of three narrow columns finds when each run first landed, and
-only records of that landing are kept. The join compares the landing time too, so
-copies of a run landed over and over spread over the tasks, and a filter on
-``timestamp`` reaches the scan of the records. What remains of a run is bounded
-(a few hours of records), so an account with a large share of all runs stays balanced.
+only records of that landing are kept. A filter on ``timestamp`` reaches the scan of the
+records. Samples then lie together by run, whose size is bounded (a few hours of
+records), so everything computed per run needs no further shuffle and an account with a
+large share of all runs stays balanced.
 """
 
 from __future__ import annotations
@@ -48,9 +48,14 @@ def _clean(df: DataFrame, name: str) -> Column:
 
 
 def first_landings(run_records: DataFrame) -> DataFrame:
-    """The records of each run's first landing."""
-    first = run_records.groupBy(*RUN).agg(F.min("landed_at").alias("landed_at"))
-    return run_records.join(first, [*RUN, "landed_at"], "left_semi")
+    """The records of each run's first landing.
+
+    The join is keyed by run alone, the landing time is compared within it: where both sides
+    are shuffled, the records already lie as ``load_samples`` wants them.
+    """
+    first = run_records.groupBy(*RUN).agg(F.min("landed_at").alias("_first")).alias("f")
+    same_run = [F.col(f"r.{c}") == F.col(f"f.{c}") for c in RUN]
+    return run_records.alias("r").join(first, [*same_run, F.col("r.landed_at") <= F.col("f._first")], "left_semi")
 
 
 def one_per_timestamp(records: DataFrame) -> DataFrame:
@@ -62,12 +67,11 @@ def one_per_timestamp(records: DataFrame) -> DataFrame:
     """
     key = ["athlete_id", "activity_id", "timestamp"]
     rest = [c for c in SAMPLE_COLUMNS if c not in key]
-    # A run has one landing here; grouping by it too keeps the join's partitioning.
-    cleaned = records.select("landed_at", *[_clean(records, c) for c in SAMPLE_COLUMNS])
-    kept = cleaned.groupBy(*RUN, "landed_at", "timestamp").agg(F.max(F.struct(*rest)).alias("_r"))
+    cleaned = records.select(*[_clean(records, c) for c in SAMPLE_COLUMNS])
+    kept = cleaned.groupBy(*key).agg(F.max(F.struct(*rest)).alias("_r"))
     return kept.select(*key, *[F.col("_r")[c].alias(c) for c in rest])
 
 
 def load_samples(run_records: DataFrame) -> DataFrame:
     """Decoded run records -> the clean samples table (see module doc)."""
-    return one_per_timestamp(first_landings(run_records))
+    return one_per_timestamp(first_landings(run_records).repartition(*RUN))

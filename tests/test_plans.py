@@ -1,5 +1,7 @@
 """Plan shape and scale invariants: one shuffle of samples, no Python, no cartesian products."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,10 +29,20 @@ def test_no_python_and_no_cartesian_product(spark, data_root, name):
         assert bad not in plan, f"{name} plans {bad}"
 
 
-@pytest.mark.parametrize("name", SAMPLE_QUERIES)
-def test_samples_shuffle_once(spark, data_root, name):
-    plan = physical(getattr(queries, name)(spark, f"{data_root}/sf0.001"))
-    scans = [line for line in plan.splitlines() if "run_records.parquet" in line]
+@pytest.mark.parametrize("name", [*SAMPLE_QUERIES, "run_form_snapshot", "grade_biomechanics"])
+@pytest.mark.parametrize("broadcast", ["-1", "10m"])
+def test_samples_shuffle_once(spark, data_root, name, broadcast):
+    """One exchange carries samples, whether or not the first landings are small enough to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        df = getattr(queries, name)(spark, f"{data_root}/sf0.001")
+        plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = re.findall(r"\(\d+\) Exchange\nInput[^\n]*", plan)
+    assert len([e for e in exchanges if " timestamp#" in e or "[timestamp#" in e]) == 1, "\n".join(exchanges)
+    scans = [line for line in physical(df).splitlines() if "run_records.parquet" in line]
     # Finding the first landings reads three narrow columns and no sample.
     of_samples = [line for line in scans if "timestamp#" in line]
     assert (len(of_samples), len(scans)) == (1, 2), f"{name} scans run records {len(scans)} times"
