@@ -39,12 +39,14 @@ def catalog_activities(catalog: DataFrame) -> DataFrame:
 
 
 def select_activities(catalog: DataFrame, activity_type: str, start, end) -> DataFrame:
-    """Catalog activities of ``activity_type`` whose local start date lies in [start, end]."""
+    """Catalog activities of ``activity_type`` whose local start date lies in [start, end].
+
+    The newest listing of an activity decides, also about its type and date, so a corrected one is
+    judged by its correction."""
     day = iso_date(F.substring("startTimeLocal", 1, 10))
-    rows = catalog.filter(
+    picked = catalog_activities(catalog).filter(
         (F.col("activityType")["typeKey"] == activity_type) & day.between(F.lit(start), F.lit(end))
     )
-    picked = catalog_activities(rows)
     return picked.select(
         "athlete_id",
         "activity_id",

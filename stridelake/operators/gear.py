@@ -2,29 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.functions.rounding import half_even
 from stridelake.functions.text import signed_minutes_text
-from stridelake.operators.joins import checked_broadcast
 from stridelake.operators.runs import RUN
 
 # Half-marathon distance in km.
 HALF_MARATHON_KM = 21.0975
-# Largest shoe table (rows, one per athlete and shoe) that is broadcast.
-MAX_BROADCAST_SHOES = 2_000_000
+
+
+def metres_by_day(samples: DataFrame, as_of) -> DataFrame:
+    """``athlete_id, date, metres`` such that the metres of all days from any date on are the distance run since then.
+
+    A run counts with the greatest distance it shows on or after the date. That is more than the part run since only if it
+    began the day before, and then the difference lies on its first day.
+    """
+    day = F.to_date("timestamp")
+    run_days = samples.filter(day <= F.lit(as_of)).groupBy(*RUN, day.alias("date")).agg(F.max("distance").alias("_d"))
+    later = Window.partitionBy(*RUN).orderBy(F.desc("date"))
+    from_here = F.coalesce(F.max("_d").over(later), F.lit(0.0))
+    steps = run_days.withColumn("_from_here", from_here).withColumn("_after", F.lag("_from_here", 1, 0.0).over(later))
+    return steps.groupBy("athlete_id", "date").agg(F.sum(F.col("_from_here") - F.col("_after")).alias("metres"))
 
 
 def shoe_wear(samples: DataFrame, profiles: DataFrame, as_of) -> DataFrame:
     """Km on each shoe since its start date, share of its life used, status and gauge.
 
-    Shoes have no end date, so a run counts for every shoe started on or
-    before it. The range condition is joined per athlete against per-run-day
-    rows (one row per run and calendar day), never against raw samples, and
-    fans out only by the athlete's own shoe count. The shoe table is broadcast
-    when a bounded count proves it small, so an athlete with a large share of
-    all runs is not gathered into one task.
+    Shoes have no end date, so a run counts for every shoe started on or before it. Each athlete's
+    days and shoes are put in one order, newest first, and a running total of the days' metres
+    gives every shoe its distance. An athlete has one row per day there, however many runs.
     """
     shoes = profiles.select("athlete_id", F.posexplode("shoes").alias("_pos", "s")).select(
         "athlete_id",
@@ -33,18 +41,9 @@ def shoe_wear(samples: DataFrame, profiles: DataFrame, as_of) -> DataFrame:
         F.col("s")["start_date"].alias("start_date"),
         F.col("s")["max_km"].alias("max_km"),
     )
-    day = F.to_date("timestamp")
-    run_days = (
-        samples.filter(day <= F.lit(as_of))
-        .groupBy(*RUN, day.alias("day"))
-        .agg(F.max("distance").alias("_d"))
-    )
-    small = checked_broadcast(shoes, MAX_BROADCAST_SHOES)
-    side = small if small is not None else shoes
-    hits = run_days.join(side, (side.athlete_id == run_days.athlete_id) & (run_days.day >= side.start_date), "inner")
-    per_run = hits.groupBy(run_days.athlete_id, "shoe_position", "activity_id").agg(F.max("_d").alias("_d"))
-    per_shoe = per_run.groupBy("athlete_id", "shoe_position").agg(F.sum("_d").alias("_m"))
-    out = shoes.join(per_shoe, ["athlete_id", "shoe_position"], "left").withColumn(
+    newest_first = Window.partitionBy("athlete_id").orderBy(F.desc("date"))  # days equal to the shoe's start are included
+    timeline = shoes.withColumn("date", F.col("start_date")).unionByName(metres_by_day(samples, as_of), allowMissingColumns=True)
+    out = timeline.withColumn("_m", F.sum("metres").over(newest_first)).filter(F.col("shoe_position").isNotNull()).withColumn(
         "km_used", F.coalesce(half_even(F.col("_m") / 1000.0, 1), F.lit(0.0))
     )
     has_life = F.col("max_km").isNotNull() & (F.col("max_km") != 0)

@@ -15,6 +15,8 @@ from stridelake.functions.rounding import half_even, half_up
 from stridelake.operators.runs import RUN, ms_between
 
 # Acute load is an exponential mean with this weight on the new day.
+# Days of the acute-load recurrence that are put together at a time.
+BLOCK_DAYS = 64
 ATL_WEIGHT = 0.25
 # Chronic load is a plain mean over this many days (today included).
 CTL_DAYS = 42
@@ -87,17 +89,26 @@ def daily_load(tss: DataFrame, as_of) -> DataFrame:
 
 
 def with_acute_load(daily: DataFrame) -> DataFrame:
-    """Daily rows with the acute load, one pass over each athlete's days from the first on."""
-    days = F.sort_array(F.collect_list(F.struct("date", "tss")))
-    start = F.struct(F.lit(None).cast("double").alias("atl"), F.array().cast("array<struct<date:date,tss:double,_atl:double>>").alias("days"))
-
-    def next_day(done: Column, day: Column) -> Column:
-        atl = F.coalesce(done["atl"] * (1.0 - ATL_WEIGHT) + day["tss"] * ATL_WEIGHT, day["tss"])
-        row = F.struct(day["date"].alias("date"), day["tss"].alias("tss"), atl.alias("_atl"))
-        return F.struct(atl.alias("atl"), F.concat(done["days"], F.array(row)).alias("days"))
-
-    folded = daily.groupBy("athlete_id").agg(days.alias("_days"))
-    return folded.select("athlete_id", F.inline(F.aggregate("_days", start, next_day, lambda done: done["days"])))
+    """Daily rows with the acute load, one pass over each athlete's days from the first on.
+
+    The recurrence runs through blocks of days, each going on from the last value of the one before.
+    An array that grows is copied with every step, so short blocks keep long histories cheap."""
+    day_type = "struct<date:date,tss:double,_atl:double>"
+    last = lambda rows: F.try_element_at(rows, F.lit(-1))
+
+    def next_block(done: Column, block: Column) -> Column:
+        def next_day(days: Column, day: Column) -> Column:
+            before = F.coalesce(last(days)["_atl"], last(last(done))["_atl"])
+            atl = F.coalesce(before * (1.0 - ATL_WEIGHT) + day["tss"] * ATL_WEIGHT, day["tss"])
+            return F.concat(days, F.array(F.struct(day["date"].alias("date"), day["tss"].alias("tss"), atl.alias("_atl"))))
+
+        return F.concat(done, F.array(F.aggregate(block, F.array().cast(f"array<{day_type}>"), next_day)))
+
+    folded = daily.groupBy("athlete_id").agg(F.sort_array(F.collect_list(F.struct("date", "tss"))).alias("_days"))
+    starts = F.sequence(F.lit(1), F.size("_days"), F.lit(BLOCK_DAYS))
+    blocks = F.transform(starts, lambda start: F.slice("_days", start, BLOCK_DAYS))
+    done = F.aggregate(blocks, F.array().cast(f"array<array<{day_type}>>"), next_block)
+    return folded.select("athlete_id", F.inline(F.flatten(done)))
 
 
 def load_curve(daily: DataFrame) -> DataFrame:

@@ -51,3 +51,16 @@ def test_pending_activities_match_by_athlete_and_exact_id(spark):
     )
     got = sorted(tuple(r) for r in C.pending_activities(catalog, runs, empty(spark, "hr_zone_docs"), empty(spark, "strength_docs")).collect())
     assert got == [(1, "123", "samples"), (1, "123", "zones"), (1, "77", "strength")]
+
+
+def test_the_newest_listing_decides_about_type_and_date(spark):
+    later = T + dt.timedelta(hours=1)
+    rows = [
+        (1, 1, "Run", ("running",), "2025-12-31 07:00:00", 1800.0, T), (1, 1, "Moved", ("running",), "2026-01-01 07:00:00", 1800.0, later),
+        (1, 2, "Run", ("running",), "2025-12-01T07:00:00", 1800.0, T), (1, 2, "Ride", ("cycling",), "2025-12-01 07:00:00", 1800.0, later),
+        (1, 3, "Hike", ("hiking",), "2025-12-31 23:59:59", None, T), (1, 3, "Run after all", ("running",), "2025-12-31 23:59:59", None, later),
+        (2, 1, "Run", ("running",), "2025-12-01 00:00:00", 60.0, T), (2, 4, None, None, "2025-12-05 00:00:00", 60.0, T),
+    ]
+    catalog = spark.createDataFrame(rows, LANDED["activity_catalog"])
+    got = C.select_activities(catalog, "running", dt.date(2025, 12, 1), dt.date(2025, 12, 31)).collect()
+    assert sorted((r.athlete_id, r.activity_id, r.activity_name) for r in got) == [(1, "3", "Run after all"), (2, "1", "Run")]

@@ -1,6 +1,7 @@
 """Shoe wear and race outlook with user edits built by the test (the landed tables hold none)."""
 
 import datetime as dt
+import random
 
 from stridelake.operators import gear as G
 from stridelake.operators import profiles as P
@@ -54,3 +55,22 @@ def test_race_outlook(spark):
     assert (one.predicted_half_sec, one.gap_sec, one.gap_text) == (6300, -29, "-0:29")
     two = got[2]
     assert (two.days_to_race, two.race_passed, two.target_pace_text, two.gap_sec, two.gap_text) == (-50, True, None, None, None)
+
+
+def test_shoe_distances_equal_a_plain_sum_over_runs(spark):
+    """Random runs, some over midnight with gaps in their distance, and shoes started on any day."""
+    draw, first = random.Random(4), dt.date(2026, 1, 1)
+    runs, rows = {}, []
+    for k in range(60):
+        start = dt.datetime(2026, 1, draw.randrange(1, 20), draw.choice([7, 23]), 58)
+        metres = [None if draw.random() < 0.2 else 100.0 * i + draw.randrange(100) for i in range(5)]
+        runs[k] = [(start + dt.timedelta(minutes=i), m) for i, m in enumerate(metres)]
+        rows += run(f"r{k}", start, metres)
+    shoes = [(f"s{d}", str(first + dt.timedelta(days=d)), 700) for d in range(-1, 24)]
+    updates = spark.createDataFrame([(a, dt.datetime(2026, 1, 5), "user", None, None, None, None, shoes) for a in (1, 2)], LANDED["profile_updates"])
+    got = G.shoe_wear(spark.createDataFrame(rows, SAMPLES), P.merge_profiles(updates), AS_OF).collect()
+    assert len(got) == 50 and all(r.km_used == 0 for r in got if r.athlete_id == 2)
+    for r in got:
+        if r.athlete_id == 1:
+            want = sum(max((m or 0.0 for t, m in run if r.start_date <= t.date() <= AS_OF), default=0.0) for run in runs.values())
+            assert abs(r.km_used - want / 1000) <= 0.05 + 1e-9

@@ -33,10 +33,10 @@ def test_load_curve_equals_sequential_recurrence_over_long_history(spark):
 
 
 def test_acute_load_follows_the_recurrence_over_long_histories(spark):
-    start, series = dt.date(2024, 11, 1), [float((k * 37) % 101) for k in range(400)]
+    start, series = dt.date(2015, 11, 1), [float((k * 37) % 101) for k in range(3650)]
     daily = spark.createDataFrame([(1, start + dt.timedelta(days=k), x) for k, x in enumerate(series)], "athlete_id long, date date, tss double")
     got = [r._atl for r in L.with_acute_load(daily.repartition(3)).orderBy("date").collect()]
     want = [series[0]]
     for x in series[1:]:
         want.append(0.75 * want[-1] + 0.25 * x)
-    assert got == pytest.approx(want, abs=1e-12)
+    assert got == want
