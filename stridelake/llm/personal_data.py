@@ -71,15 +71,35 @@ def known_personal_data(text: Column) -> Column:
 
 def proposals(text: Column) -> Column:
     """All generated candidates with the characters before them and their feature values."""
-    found = in_order(*(spans(text, pattern, "likely", 4 + k) for k, pattern in enumerate(GENERATORS)))
+    found = in_order(*(spans(text, pattern, "likely", 4 + k, CONTEXT) for k, pattern in enumerate(GENERATORS)))
 
     def described(s: Column) -> Column:
-        before = F.substring(text, F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT)))
-        return bound(F.struct(s["value"].alias("value"), before.alias("before")), lambda c: F.struct(s.alias("span"), F.array(*(make(c).cast("double") for make in FEATURES.values())).alias("x")))
+        span = F.struct(*(s[field].alias(field) for field in ("start", "rank", "kind", "end", "value")))
+        return F.struct(span.alias("span"), F.array(*(make(s).cast("double") for make in FEATURES.values())).alias("x"))
 
     return F.when(text.rlike(r"[0-9@]|[\[(]at[\])]"), F.transform(found, described)).otherwise(F.array())
 
 
+def labelled(found: Column, known: Column) -> Column:
+    """Candidates as ``struct<start, end, x, label>``: whether one of the known spans is the same.
+
+    Sorted together, a known span comes just before the candidates equal to it, of which every generator gives one at most."""
+    row = lambda s, other, x: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(other).alias("other"), x.alias("x"))
+    both = F.concat(F.transform(known, lambda s: row(s, 0, F.lit(None).cast("array<double>"))), F.transform(found, lambda c: row(c["span"], 1, c["x"])))
+
+    def marked(rows: Column) -> Column:
+        def label(r: Column, k: Column) -> Column:
+            same = F.lit(False)
+            for back in range(1, len(GENERATORS) + 1):
+                o = F.get(rows, k - back)
+                same = same | F.coalesce((o["other"] == 0) & (o["start"] == r["start"]) & (o["end"] == r["end"]), F.lit(False))
+            return F.struct(r["start"].alias("start"), r["end"].alias("end"), r["x"].alias("x"), same.alias("label"))
+
+        return F.filter(F.transform(rows, label), lambda r: r["x"].isNotNull())
+
+    return bound(F.sort_array(both), marked)
+
+
 def tree_value(node, x: Column) -> Column:
     """A trained regression tree as nested conditions over the feature array ``x``."""
     if node.numDescendants() == 0:
@@ -94,10 +114,8 @@ def fit_judge(documents: DataFrame, sample_rows: int = 20_000, precision: float
     Learns from the first ``sample_rows`` candidates by a hash of document and place."""
     text = F.coalesce("text", F.lit(""))
     both = documents.select("doc_id", known_personal_data(text).alias("known"), proposals(text).alias("c")).where(F.size("c") > 0)
-    rows = both.select("doc_id", "known", F.explode("c").alias("c")).select(
-        F.xxhash64("doc_id", "c.span.start", "c.span.value").alias("draw"),
-        "c.x",
-        F.exists("known", lambda k: (k["start"] == F.col("c.span.start")) & (k["end"] == F.col("c.span.end"))).cast("double").alias("label"),
+    rows = both.select("doc_id", F.explode(labelled(F.col("c"), F.col("known"))).alias("c")).select(
+        F.xxhash64("doc_id", "c.start", "c.end").alias("draw"), "c.x", F.col("c.label").cast("double").alias("label")
     )
     chosen = rows.orderBy("draw").limit(sample_rows).select("draw", "label", *(F.col("x")[k].alias(f"x{k}") for k in range(len(FEATURES)))).persist()
     vectors = VectorAssembler(inputCols=[f"x{k}" for k in range(len(FEATURES))], outputCol="features").transform(chosen)
