@@ -17,7 +17,7 @@ import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Bytes in each of the two generations of a worker's cache, as ``held_bytes`` estimates them.
-CACHED_BYTES = 150_000_000
+CACHED_BYTES = 120_000_000
 #: Longer chunks are encoded each time they come up: lines of text without spaces hardly repeat.
 LONGEST_CACHED = 100
 #: Chunks whose number of pieces a worker remembers.
@@ -43,7 +43,7 @@ def byte_letters() -> dict[int, str]:
 
 def held_bytes(chunks: dict[str, bytes]) -> int:
     """About the memory that chunks and their ids take in a dictionary."""
-    return 130 * len(chunks) + 2 * sum(map(len, chunks)) + sum(map(len, chunks.values()))
+    return 130 * len(chunks) + 2 * len("".join(chunks)) + len(b"".join(chunks.values()))
 
 
 class ChunkEncoder:
@@ -101,25 +101,28 @@ class ChunkEncoder:
 
         A word and the punctuation after it are encoded apart. Letters whose lower case is
         more than one letter may join what follows them, so their chunks stay whole."""
-        found, words = {}, {}
+        known, older, found, words = self.known, self.older, {}, {}
         for chunk in new:
-            ids = self.older.get(chunk)
+            ids = older.get(chunk)
             if ids is not None:
                 found[chunk] = ids
-            elif (word := chunk.rstrip(PUNCTUATION)).isalpha() and not any(letter in word for letter in ODD_CASE):
+            elif (word := chunk.rstrip(PUNCTUATION)).isalpha() and (word.isascii() or not any(letter in word for letter in ODD_CASE)):
                 words[chunk] = word
             else:
                 found[chunk] = self._whole(chunk)
-        heads = self._encode_words([word for word in set(words.values()) if word not in self.known])
+        heads = self._encode_words([word for word in set(words.values()) if word not in known])
         for chunk, word in words.items():
-            head, tail = heads[word] if word in heads else self.known[word], chunk[len(word) :]
-            if tail not in found and tail not in self.known:
-                found[tail] = self._whole(tail)
-            found[chunk] = head + (found[tail] if tail in found else self.known[tail])
-        kept = {chunk: ids for chunk, ids in found.items() if len(chunk) <= LONGEST_CACHED}
+            head = heads[word] if word in heads else known[word]
+            if len(chunk) > len(word):
+                tail = chunk[len(word) :]
+                if tail not in known:
+                    known[tail] = self._whole(tail)
+                head += known[tail]
+            found[chunk] = head
+        kept = found if max(map(len, found)) <= LONGEST_CACHED else {chunk: ids for chunk, ids in found.items() if len(chunk) <= LONGEST_CACHED}
         self.held += held_bytes(kept)
         if self.held > CACHED_BYTES:
-            self.known, self.older, self.held = {"": b""}, self.known, held_bytes(kept)
+            self.known, self.older, self.held = {"": b""}, known, held_bytes(kept)
         self.known.update(kept)
         return found
 
