@@ -17,7 +17,7 @@ import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Bytes in each of the two generations of a worker's cache, as ``held_bytes`` estimates them.
-CACHED_BYTES = 120_000_000
+CACHED_BYTES = 100_000_000
 #: Longer chunks are encoded each time they come up: lines of text without spaces hardly repeat.
 LONGEST_CACHED = 100
 #: Chunks whose number of pieces a worker remembers.
