@@ -9,7 +9,7 @@ from stridelake.operators import catalog, documents, profiles
 from stridelake.plans import jobs
 from stridelake.plans.silver_inputs import SilverInputs
 from stridelake.sources.schemas import LANDED
-from stridelake.streaming.runs import start_run_ingest
+from stridelake.streaming.runs import publish_rest, start_run_ingest
 from stridelake.streaming.sync import SilverSync
 
 
@@ -40,6 +40,7 @@ def test_a_file_older_than_those_already_read_is_loaded(spark, tmp_path):
     start_run_ingest(spark, str(landing), samples, str(tmp_path / "c")).awaitTermination()
     land("run_records_old.parquet", "8", 10)
     start_run_ingest(spark, str(landing), samples, str(tmp_path / "c")).awaitTermination()
+    publish_rest(spark, samples)
     assert {r.activity_id for r in spark.read.parquet(samples).collect()} == {"7", "8"}
 
 
