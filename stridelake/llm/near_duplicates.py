@@ -1,9 +1,12 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-grams.
 
-Equal texts are joined first and go on as one. MinHash signatures in bands then propose
-groups: texts meet that agree in a whole band, and stay together if enough of their
-signatures agrees. The length of a band and that share are set such that pairs at the
-threshold pass both with the target recall. Texts of a group are verified exactly, every pair of them once. Large
+Equal texts are joined first and go on as one. A forest then proposes groups: in each
+tree a text is a sequence of MinHash values, and texts whose sequences start alike are
+neighbours in the sorted tree. How much of the sequence must be alike is learned from the
+corpus: the matched prefix starts at its full length and is shortened until the similar
+texts of a probe would be found with the target recall. Its shortest length reaches that
+recall even if all pairs are right at the threshold. Neighbours stay together if enough of
+their whole signatures agrees. Texts of a group are verified exactly, every pair of them once. Large
 groups are cut into blocks, and each pair of blocks is a task of its own, which
 returns counts and a spanning set of links, never the pairs themselves.
 """
@@ -24,6 +27,8 @@ from stridelake.sources.store import materialize
 
 #: Members of one block; a task compares two blocks at a time.
 BLOCK = 400
+#: Values of a tree's sequence beyond the shortest prefix that may be matched.
+DEEPER = 2
 
 
 class WordHashes(dict):
@@ -66,31 +71,70 @@ def least_agreement(threshold: float, places: int, missed: float) -> int:
 
 
 def filters(threshold: float, trees: int, recall: float) -> tuple[int, int]:
-    """Prefix length and least agreement with which pairs at the threshold pass both often enough."""
+    """Shortest prefix and least agreement with which pairs at the threshold pass both often enough."""
     prefix = prefix_length(threshold, trees, (1 + recall) / 2)
-    return prefix, least_agreement(threshold, trees * prefix, 1 - recall - (1 - threshold**prefix) ** trees)
+    return prefix, least_agreement(threshold, trees * (prefix + DEEPER), 1 - recall - (1 - threshold**prefix) ** trees)
 
 
-def signer(width: int, trees: int, prefix: int) -> Callable[[str, WordHashes], tuple[list[int], bytes]]:
-    """A function giving a text's key in each tree and its signature of one byte per hash."""
-    factors = np.random.default_rng(1).integers(0, 2**63, trees * prefix, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    mix = np.random.default_rng(2).integers(0, 2**63, prefix, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+def signer(width: int, hashes_in_all: int) -> Callable[[str, WordHashes], tuple[bytes, bytes]]:
+    """A function giving a text's MinHash values, two bytes of each: all first bytes, and all second ones."""
+    factors = np.random.default_rng(1).integers(0, 2**63, hashes_in_all, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-    def sign(text: str, hashes: WordHashes) -> tuple[list[int], bytes]:
+    def sign(text: str, hashes: WordHashes) -> tuple[bytes, bytes]:
         grams = ngrams(text, width, hashes)
         if not len(grams):
-            return [], b""
+            return b"", b""
         least = np.full(len(factors), np.iinfo(np.uint64).max, dtype=np.uint64)
         for at in range(0, len(grams), 2048):
             np.minimum(least, (factors[:, None] * grams[None, at : at + 2048]).min(axis=1), out=least)
         least = least * np.uint64(0x94D049BB133111EB)
         least ^= least >> np.uint64(32)
-        keys = (least.reshape(trees, prefix) * mix).sum(axis=1, dtype=np.uint64) + np.arange(trees, dtype=np.uint64)
-        return keys.view(np.int64).tolist(), (least & np.uint64(255)).astype(np.uint8).tobytes()
+        return least.astype(np.uint8).tobytes(), (least >> np.uint64(8)).astype(np.uint8).tobytes()
 
     return sign
 
 
+def branches(trees: int, depth: int, prefix: int) -> Column:
+    """For each tree, the branch that a text is on after ``prefix`` of its ``depth`` values; texts without words are on none."""
+    start = lambda tree: tree * depth + 1
+    branch = lambda tree: F.xxhash64(tree, F.substring("signature", start(tree), F.lit(prefix)), F.substring("second", start(tree), F.lit(prefix)))
+    return F.when(F.length("signature") > 0, F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), branch))
+
+
+def least_similar(texts: DataFrame, threshold: float, probes: int) -> list[float]:
+    """For ``probes`` texts, the estimated similarity of the least similar text among all that reach the threshold.
+
+    The probe is the texts with the least hashes. Every text is compared with it by signature;
+    texts of the probe without a similar one are left out."""
+    chosen = texts.where(F.length("signature") > 0).select(F.xxhash64("h1", "h2").alias("draw"), "text_id", "signature").orderBy("draw", "text_id").limit(probes).collect()
+    if not chosen:
+        return []
+    own, signs = np.array([r["text_id"] for r in chosen]), np.stack([np.frombuffer(r["signature"], dtype=np.uint8) for r in chosen])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least = np.full(len(own), 2.0)
+        for batch in batches:
+            for text_id, signature in zip(batch.column("text_id").to_pylist(), batch.column("signature").to_pylist()):
+                if signature:
+                    alike = np.count_nonzero(signs == np.frombuffer(signature, dtype=np.uint8), axis=1) / signs.shape[1]
+                    alike[(alike < threshold) | (own == text_id)] = 2.0
+                    np.minimum(least, alike, out=least)
+        found = np.flatnonzero(least <= 1)
+        yield pa.RecordBatch.from_arrays([pa.array(found, type=pa.int64()), pa.array(least[found])], names=["probe", "similarity"])
+
+    compared = texts.select("text_id", "signature").mapInArrow(compare, "probe long, similarity double")
+    return [r["similarity"] for r in compared.groupBy("probe").agg(F.min("similarity").alias("similarity")).collect()]
+
+
+def matched_prefix(similarities: list[float], threshold: float, trees: int, shortest: int, recall: float) -> int:
+    """The longest prefix that finds pairs of these similarities, and one at the threshold besides, with the recall."""
+    seen = np.array([*similarities, threshold])
+    length = shortest + DEEPER
+    while length > shortest and np.mean((1 - seen**length) ** trees) > (1 - recall) / 2:
+        length -= 1
+    return length
+
+
 def in_cells(rows: DataFrame, key: str, count: Column, row: str) -> DataFrame:
     """``rows`` dealt over cells in which every pair of rows with the same key meets once.
 
@@ -224,28 +268,32 @@ def near_duplicates(documents: DataFrame, **settings) -> DataFrame:
     return text_classes(documents, **settings).select("doc_id", "class_id", "copies", "n_links")
 
 
-def text_classes(documents: DataFrame, threshold: float = 0.8, width: int = 5, trees: int = 20, recall: float = 0.9999) -> DataFrame:
-    """The rows of ``near_duplicates`` with the text's hashes and ``class``, which differs between any two classes."""
-    prefix, need = filters(threshold, trees, recall)
-    sign = signer(width, trees, prefix)
+def text_classes(documents: DataFrame, threshold: float = 0.8, width: int = 5, trees: int = 20, recall: float = 0.9999, probes: int = 500) -> DataFrame:
+    """The rows of ``near_duplicates`` with the text's hashes and ``class``, which differs between any two classes.
+
+    ``probes`` texts, compared with all others by signature, tell how long a prefix may be matched."""
+    shortest, need = filters(threshold, trees, recall)
+    depth = shortest + DEEPER
+    sign = signer(width, trees * depth)
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             signed = [sign(text or "", hashes) for text in batch.column("text").to_pylist()]
-            keys, signs = pa.array([s[0] for s in signed], type=pa.list_(pa.int64())), pa.array([s[1] for s in signed], type=pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("doc_id", "h1", "h2")] + [keys, signs], names=["doc_id", "h1", "h2", "keys", "signature"])
+            planes = [pa.array([s[k] for s in signed], type=pa.binary()) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("doc_id", "h1", "h2")] + planes, names=["doc_id", "h1", "h2", "signature", "second"])
 
     given = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumns(text_hashes(F.col("text")))
-    signed = materialize(given.mapInArrow(signatures, "doc_id long, h1 long, h2 long, keys array<long>, signature binary"))
+    signed = materialize(given.mapInArrow(signatures, "doc_id long, h1 long, h2 long, signature binary, second binary"))
     texts = materialize(
         signed.groupBy("h1", "h2")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.min(F.struct("keys", "signature")).alias("s"))
+        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.min(F.struct("signature", "second")).alias("s"))
         .select("h1", "h2", F.monotonically_increasing_id().alias("text_id"), "first_id", "copies", "s.*")
     )
+    prefix = matched_prefix(least_similar(texts, threshold, probes), threshold, trees, shortest, recall)
 
-    # Texts that meet in a tree, narrow rows first: most keys have one text only.
-    met = texts.select("text_id", F.explode("keys").alias("key"))
+    # Texts that meet in a tree, narrow rows first: most branches have one text only.
+    met = texts.select("text_id", F.explode(branches(trees, depth, prefix)).alias("key"))
     crowded = met.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     candidates = in_cells(met.join(crowded, "key"), "key", F.col("n"), "text_id").select("cell", "text_id").join(texts.select("text_id", "signature"), "text_id")
     similar = candidates.repartition("cell").sortWithinPartitions("cell").mapInArrow(link_similar_signatures(need), "a long, b long")
