@@ -2,9 +2,9 @@
 
 Generators propose every span that might be personal data, overlaps included.
 Gradient-boosted trees score them by format and context. They learn from the corpus
-itself: candidates that pass a format's own check (domain, parts, check digit) are
-examples of personal data, other candidates are not, and the check is not among the
-features. The cut is calibrated on candidates that training did not see. Trained
+itself: candidates that pass a format's own check (domain, parts, check digit), addresses
+with the signs written out and numbers introduced as a contact are examples of personal
+data, other candidates are not. The format checks are not among the features. The cut is calibrated on candidates that training did not see. Trained
 trees become one Spark expression, so scoring moves no rows.
 """
 
@@ -40,6 +40,7 @@ FEATURES = {
     "at sign": lambda c: c["value"].contains("@").cast("int"),
     "plus": lambda c: c["value"].startswith("+").cast("int"),
     "brackets": lambda c: c["value"].contains("(").cast("int"),
+    "signs written out": lambda c: c["value"].rlike(r"[\[(]at[\])].*[\[(]dot[\])]").cast("int"),
     "other marks": lambda c: F.length(F.regexp_replace(c["value"], r"[A-Za-z0-9.\s@()+-]+", "")),
     "contact word before": lambda c: c["before"].rlike(r"(?i)\b(?:tel|phone|call|fax|mobile|mail|contact|reach)").cast("int"),
     "payment word before": lambda c: c["before"].rlike(r"(?i)\b(?:card|visa|account|iban|payment)").cast("int"),
@@ -80,8 +81,15 @@ def proposals(text: Column) -> Column:
     return F.when(text.rlike(r"[0-9@]|[\[(]at[\])]"), F.transform(found, described)).otherwise(F.array())
 
 
+def told_by_context(x: Column) -> Column:
+    """Whether a candidate's features alone mark it as personal: an address written out, or a number to call."""
+    value = lambda name: x[list(FEATURES).index(name)]
+    number = value("digits").between(9, 15) & (value("letters") == 0) & (value("other marks") == 0)
+    return (value("signs written out") == 1) | (number & (value("contact word before") == 1) & (value("payment word before") == 0))
+
+
 def labelled(found: Column, known: Column) -> Column:
-    """Candidates as ``struct<start, end, x, label>``: whether one of the known spans is the same.
+    """Candidates as ``struct<start, end, x, label>``: whether one of the known spans is the same, or the context tells.
 
     Sorted together, a known span comes just before the candidates equal to it, of which every generator gives one at most."""
     row = lambda s, other, x: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(other).alias("other"), x.alias("x"))
@@ -89,7 +97,7 @@ def labelled(found: Column, known: Column) -> Column:
 
     def marked(rows: Column) -> Column:
         def label(r: Column, k: Column) -> Column:
-            same = F.lit(False)
+            same = F.coalesce(told_by_context(r["x"]), F.lit(False))
             for back in range(1, len(GENERATORS) + 1):
                 o = F.get(rows, k - back)
                 same = same | F.coalesce((o["other"] == 0) & (o["start"] == r["start"]) & (o["end"] == r["end"]), F.lit(False))

@@ -1,14 +1,14 @@
 """Quality rules run as a short-circuit cascade.
 
-Each rule rejects a document by one of its text's figures. On a sample, the share
-each rule rejects and the time it takes are measured, and the rules are tried in
-the order of rejection per cost. A document stops at the first rule that rejects
-it. The order changes how long the job takes, never which documents are kept.
+Each rule rejects a document by one of its text's figures. On a sample, chosen by a
+hash of the text, the share each rule rejects and the work it takes are summed up, and
+the rules are tried in the order of rejection per cost. A document stops at the first
+rule that rejects it. Work is counted, not timed, so the order is the same in every run
+over the same texts. It never changes which documents are kept.
 """
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -24,10 +24,13 @@ SYMBOLS = "#*$%&|<>"
 
 
 class Rule(NamedTuple):
-    """``rejects`` makes the condition from the row's columns, ``text`` and ``n_words`` among them."""
+    """``rejects`` makes the condition from the row's columns, ``text`` and ``n_words`` among them.
+
+    ``work`` is what the rule costs for each character of the text, next to a search for one character."""
 
     name: str
     rejects: Callable[[], Column]
+    work: float = 1.0
 
 
 def characters_of(text: Column, characters: str) -> Column:
@@ -85,27 +88,21 @@ def standard_rules() -> list[Rule]:
     text, words = F.coalesce("text", F.lit("")), F.greatest(F.col("n_words"), F.lit(1))
     marks = lambda pattern: F.size(F.split(text, pattern, -1)) - 1
     return [
-        Rule("short", lambda: F.col("n_words") < 50),
-        Rule("repeated windows", lambda: F.col("n_repeat_words") > 0.5 * words),
+        Rule("short", lambda: F.col("n_words") < 50, 4),
+        Rule("repeated windows", lambda: F.col("n_repeat_words") > 0.5 * words, 20),
         Rule("symbols", lambda: F.col("n_symbols") > 0.25 * words),
         Rule("word length", lambda: ~(F.col("word_chars") / words).between(2.5, 14)),
-        Rule("repeated lines", lambda: 2 * F.col("n_dup_lines") > F.size(F.split(text, "\n"))),
-        Rule("capitals", lambda: 2 * F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")) > F.col("word_chars")),
-        Rule("shouting", lambda: 4 * marks("!+") > words),
+        Rule("repeated lines", lambda: 2 * F.col("n_dup_lines") > F.size(F.split(text, "\n")), 3),
+        Rule("capitals", lambda: 2 * F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")) > F.col("word_chars"), 6),
+        Rule("shouting", lambda: 4 * marks("!+") > words, 2),
     ]
 
 
-def ordered_by_yield(sample: DataFrame, rules: list[Rule], repeats: int = 2) -> list[Rule]:
-    """Rules by the share of the sample they reject per second, best first."""
-    total = max(1, sample.count())
-    yields = {}
-    for rule in rules:
-        took = []
-        for _ in range(repeats):  # the first run also compiles the rule
-            start = time.perf_counter()
-            rejected = sample.agg(F.count_if(rule.rejects())).first()[0]
-            took.append(time.perf_counter() - start)
-        yields[rule.name] = rejected / total / max(min(took), 1e-6)
+def ordered_by_yield(figures: DataFrame, rules: list[Rule]) -> list[Rule]:
+    """Rules by the documents they reject for the work they take, best first; equal ones as given."""
+    size = F.length(F.coalesce("text", F.lit(""))) + 1
+    sums = figures.agg(F.sum(size).alias("size"), *(F.count_if(rule.rejects()).alias(f"r{k}") for k, rule in enumerate(rules))).first()
+    yields = {rule.name: sums[f"r{k}"] / ((sums["size"] or 1) * rule.work) for k, rule in enumerate(rules)}
     return sorted(rules, key=lambda rule: -yields[rule.name])
 
 
@@ -117,16 +114,15 @@ def cascade(rules: list[Rule]) -> Column:
     return verdict
 
 
-def apply_rules(documents: DataFrame, rules: list[Rule] | None = None, sample_share: float = 0.01, sample_rows: int = 1000) -> DataFrame:
+def apply_rules(documents: DataFrame, rules: list[Rule] | None = None, sample_share: float = 0.01) -> DataFrame:
     """``documents`` with their text figures, ``rejected_by`` (a rule or null) and ``kept``.
 
-    At most ``sample_rows`` rows of a random ``sample_share`` time the rules; every
-    row is judged. A null text counts as empty and is rejected as too short. An empty
-    table gives no rows. Columns of the same names in the input are replaced.
+    The texts whose hash falls into ``sample_share`` of all hashes put the rules in order;
+    every row is judged. A null text counts as empty and is rejected as too short. Repeated
+    rows are judged alike. An empty table gives no rows. Columns of the same names in the
+    input are replaced.
     """
     rules = rules or standard_rules()
-    figures = text_figures(documents)
-    sample = text_figures(documents.sample(sample_share, seed=11)).limit(sample_rows).persist()
-    order = ordered_by_yield(sample, rules)
-    sample.unpersist()
-    return figures.withColumn("rejected_by", cascade(order)).withColumn("kept", F.col("rejected_by").isNull())
+    sample = documents.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * sample_share))
+    order = ordered_by_yield(text_figures(sample), rules)
+    return text_figures(documents).withColumn("rejected_by", cascade(order)).withColumn("kept", F.col("rejected_by").isNull())

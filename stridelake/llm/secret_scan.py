@@ -33,6 +33,8 @@ ENCODINGS = {
 }
 #: p-values at which a cut may be set.
 CUTS = (0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.3, 0.5)
+#: Bands with fewer tokens say too little about their mixture; the second value is the cut there.
+FEW, CUT_FOR_FEW = 40, 0.03
 
 
 def known_secrets(text: Column) -> Column:
@@ -57,7 +59,7 @@ def upper_tail(z: Column) -> Column:
 def randomness(token: Column, encoding: Column) -> Column:
     """p-value of the hypothesis that the token's characters were drawn at random from its alphabet.
 
-    Three times the least of the three tests' p-values, 1 at most."""
+    The chance that the least of three such tests' p-values is as small as here."""
     alphabet = F.create_map(*(F.lit(x) for pair in ENCODINGS.items() for x in pair))[encoding]
     characters = F.split(F.regexp_replace(F.translate(token, "-_", "+/"), "=+$", ""), "")
     characters = F.filter(characters, lambda c: c != "")
@@ -77,7 +79,7 @@ def randomness(token: Column, encoding: Column) -> Column:
         neighbours = total(F.transform(x, lambda v, i: F.coalesce((v - middle) * (F.get(x, i - 1) - middle), F.lit(0.0))))
         variance = (size * size - 1) / 12
         p = [upper_tail(uniform), 2 * upper_tail(F.abs(turns - expected) / spread), 2 * upper_tail(F.abs(neighbours) / (variance * F.sqrt(n - 1)))]
-        return F.least(3 * F.least(*p), F.lit(1.0))
+        return 1 - F.pow(1 - F.least(*p, F.lit(1.0)), F.lit(3.0))
 
     return bound(codes, tests)
 
@@ -99,11 +101,15 @@ def fit_cuts(documents: DataFrame, false_share: float = 0.05) -> dict[str, float
 
     Above p = 0.5 nearly all tokens are random ones, and random ones are spread evenly,
     which tells their number. The cut is the lowest at which the surplus over that number
-    is at most ``false_share`` of what is accepted. Bands without such a cut are left out."""
+    is at most ``false_share`` of what is accepted. Bands without such a cut are left out.
+    Bands with few tokens take a fixed cut, so that a secret alone in its band is found."""
     tokens = documents.select(F.explode(candidates(F.coalesce("text", F.lit("")))).alias("c")).where("c.p is not null")
     counts = [F.count_if(F.col("c.p") >= cut).alias(f"c{k}") for k, cut in enumerate(CUTS)]
     cuts: dict[str, float] = {}
-    for row in tokens.groupBy("c.band").agg(*counts).collect():
+    for row in tokens.groupBy("c.band").agg(F.count("*").alias("n"), *counts).collect():
+        if row["n"] < FEW:
+            cuts[row["band"]] = CUT_FOR_FEW
+            continue
         accepted = [row[f"c{k}"] for k in range(len(CUTS))]
         random = accepted[-1] / (1 - CUTS[-1])
         fit = [cut for cut, n in zip(CUTS, accepted) if n and n - random * (1 - cut) <= false_share * n]
