@@ -20,7 +20,7 @@ from stridelake.operators import intensity as I
 from stridelake.operators import load as L
 from stridelake.operators import profiles as P
 from stridelake.operators import recovery as R
-from stridelake.operators.samples import RUN, SAMPLE_COLUMNS, one_per_timestamp
+from stridelake.operators.samples import RUN, SAMPLE_COLUMNS, one_per_timestamp, records_of
 from stridelake.plans.inputs import REPORT, Inputs, Params
 from stridelake.plans.silver_inputs import SilverInputs
 from stridelake.functions.dates import file_date
@@ -31,6 +31,22 @@ from stridelake.sources.versioned import complete_versions, read_current, versio
 # ---------------------------------------------------------------- samples
 
 
+LEDGER = "athlete_id BIGINT, activity_id STRING, first_landed_at TIMESTAMP_NTZ, run_month STRING"
+
+
+def _loaded_runs(runs: DataFrame, ledger_path: str) -> DataFrame:
+    """Those of ``runs`` that are in the ledger now, each with the time of its first landing."""
+    ledger = read_table(runs.sparkSession, ledger_path, LEDGER)
+    if ledger is None:
+        ledger = runs.sparkSession.createDataFrame([], LEDGER)
+    return ledger.join(runs, RUN, "left_semi").groupBy(*RUN).agg(F.min("first_landed_at").alias("first_landed_at"))
+
+
+def new_samples(run_records: DataFrame, landings: DataFrame) -> DataFrame:
+    """Clean samples, with their month, of the given landing of each run; one exchange carries them."""
+    return one_per_timestamp(records_of(landings, run_records).repartition(*RUN), month_of(F.col("timestamp")).alias("month"))
+
+
 def load_new_runs(run_records: DataFrame, samples_path: str) -> None:
     """Append the clean samples of each run's first landing to ``samples_path``.
 
@@ -43,42 +59,29 @@ def load_new_runs(run_records: DataFrame, samples_path: str) -> None:
     repaired by the replay.
 
     The ledger has one narrow row per run and is searched by run alone, as a later
-    landing may come under any file name. Samples lie by the month of each record,
-    and a batch reads only the months its own rows name.
+    landing may come under any file name. Samples lie by the month of each record.
+    They are read only if the batch goes on with a landing that was loaded before, and
+    then only the months its own rows name.
     """
     spark = run_records.sparkSession
     ledger_path = f"{samples_path}_runs"
-    rows = run_records.withColumn("run_month", F.coalesce(month_of(file_date(F.col("source_file"))), F.lit("unknown")))
-    batch_first = rows.groupBy(*RUN).agg(F.min("landed_at").alias("_batch_first"), F.min_by("run_month", "landed_at").alias("run_month"))
-    sample_months = [r[0] for r in rows.select(month_of(F.col("timestamp"))).distinct().collect()]
-    ledger = read_table(spark, ledger_path)
-    if ledger is None:
-        known = spark.createDataFrame([], "athlete_id bigint, activity_id string, first_landed_at timestamp_ntz")
-    else:
-        known = (
-            ledger.join(batch_first.select(*RUN), RUN, "left_semi")
-            .groupBy(*RUN).agg(F.min("first_landed_at").alias("first_landed_at"))
-        )
-    runs = batch_first.join(known, RUN, "left").select(
-        *RUN,
-        "run_month",
-        F.coalesce("first_landed_at", "_batch_first").alias("first_landed_at"),
-        F.col("first_landed_at").isNotNull().alias("_known"),
+    landings = run_records.select(*RUN, "landed_at", "source_file").distinct()
+    known = _loaded_runs(landings, ledger_path)
+    continued = known.join(landings.withColumnRenamed("landed_at", "first_landed_at"), [*RUN, "first_landed_at"], "left_semi")
+    seen = None
+    if not continued.isEmpty() and (existing := read_table(spark, samples_path)) is not None:
+        months = [r[0] for r in run_records.select(month_of(F.col("timestamp"))).distinct().collect()]
+        seen = existing.filter(F.col("month").isin(months)).join(continued, RUN, "left_semi").select(*RUN, "timestamp")
+    run_month = F.coalesce(month_of(file_date(F.col("source_file"))), F.lit("unknown"))
+    fresh_runs = (
+        landings.join(known, RUN, "left_anti")
+        .groupBy(*RUN).agg(F.min("landed_at").alias("first_landed_at"), F.min_by(run_month, "landed_at").alias("run_month"))
     )
-    fresh_runs = runs.filter(~F.col("_known")).select(*RUN, "first_landed_at", "run_month")
     fresh_runs.write.mode("append").partitionBy("run_month").parquet(ledger_path)
-    landing = runs.select(*RUN, F.col("first_landed_at").alias("landed_at"))
-    first = run_records.join(landing, [*RUN, "landed_at"], "left_semi")
-    cleaned = one_per_timestamp(first)
-    existing = read_table(spark, samples_path)
-    if existing is not None:
-        seen = (
-            existing.filter(F.col("month").isin(sample_months))
-            .join(known.select(*RUN), RUN, "left_semi")
-            .select(*RUN, "timestamp")
-        )
-        cleaned = cleaned.join(seen, [*RUN, "timestamp"], "left_anti")
-    write_table(cleaned, samples_path, "samples", mode="append")
+    samples = new_samples(run_records, _loaded_runs(landings, ledger_path))
+    if seen is not None:
+        samples = samples.join(seen, [*RUN, "timestamp"], "left_anti")
+    write_table(samples, samples_path, "samples", mode="append")
 
 
 def load_samples(spark: SparkSession, root: str, out: str | None = None, params: Params = REPORT) -> DataFrame:

@@ -64,7 +64,7 @@ def _write(df: DataFrame, path: str, table: str | None, mode: str) -> None:
         return
     order = ["month", *[c for c in ("athlete_id", "activity_id", "timestamp", "date") if c in df.columns]]
     (
-        df.withColumn("month", month_of(F.col(source)))
+        (df if "month" in df.columns else df.withColumn("month", month_of(F.col(source))))
         .sortWithinPartitions(*order)
         .write.mode(mode)
         .partitionBy("month")

@@ -1,15 +1,15 @@
 """Stream newly landed run records into the samples table, a run at a time.
 
 The landing folder is read as a file stream in landing order. A batch may end in the middle of a
-landing, so its rows wait in a ``pending`` table beside the samples. A landing is complete once a
-later one has begun; then its runs move to samples, each with all of its rows in one write, so readers see
-none or all of a run. The newest landing has no later one. ``publish_rest`` publishes it when
-the sender has finished.
+landing, so the rows of its newest landing wait in a ``pending`` table beside the samples. A landing is
+complete once a later one has begun; then its runs move to samples, each with all of its rows in one
+write, so readers see none or all of a run. Landings that a batch holds whole go there straight away.
+The newest landing has no later one. ``publish_rest`` publishes it when the sender has finished.
 
 Runs move through ``load_new_runs``: a run counts from its first landing, later landings and replayed
 batches change nothing. Progress lives in the query's checkpoint folder, so a query that is
-stopped goes on after its last batch. Nothing is lost in between: rows are pending before their batch is
-committed, and what has been published is written down only afterwards.
+stopped goes on after its last batch. Nothing is lost in between: rows are pending or published before
+their batch is committed, and what has been published is written down only afterwards.
 """
 
 from __future__ import annotations
@@ -49,20 +49,22 @@ def published_to(spark: SparkSession, samples_path: str, before: int | None = No
 
 
 def take_in(batch: DataFrame, batch_id: int, samples_path: str) -> None:
-    """Add a batch to the pending rows and publish the runs of every landing that it completes.
+    """Publish the runs of every landing that a batch completes; the rows of its newest landing wait for the next.
 
-    Rows that come late, from before what is published, don't wait. A replayed batch adds its rows again
+    Rows that come late, from before what is published, don't wait. A replayed batch adds its waiting rows again
     and publishes the same runs, of which ``load_new_runs`` keeps one."""
     spark = batch.sparkSession
     newest = batch.agg(F.max("landed_at")).first()[0]
     if newest is None:
         return
     since = published_to(spark, samples_path, before=batch_id)
-    batch.withColumn("landed_on", F.to_date("landed_at")).write.mode("append").partitionBy("landed_on").parquet(f"{samples_path}_pending")
     complete = max(newest, since or newest)
-    ready = pending_rows(spark, samples_path, since).where(F.col("landed_at") < F.lit(complete).cast("timestamp_ntz"))
+    whole = F.col("landed_at") < F.lit(complete).cast("timestamp_ntz")
+    waiting = batch.where(~whole).withColumn("landed_on", F.to_date("landed_at"))
+    waiting.write.mode("append").partitionBy("landed_on").parquet(f"{samples_path}_pending")
+    ready = batch.where(whole)
     if since is not None:
-        ready = ready.unionByName(batch.where(F.col("landed_at") < F.lit(since).cast("timestamp_ntz")))
+        ready = ready.unionByName(pending_rows(spark, samples_path, since).where(whole))
     if not ready.isEmpty():
         load_new_runs(ready, samples_path)
     spark.createDataFrame([(batch_id, complete)], "batch BIGINT, complete TIMESTAMP_NTZ").coalesce(1).write.mode("append").parquet(f"{samples_path}_progress")

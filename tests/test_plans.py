@@ -1,5 +1,6 @@
 """Plan shape and scale invariants: one shuffle of samples, no Python, no cartesian products."""
 
+import datetime as dt
 import re
 
 import pytest
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from compare import diff, duckdb_over, rows_of_spark, run_sql
 from stridelake.operators import runs as U
-from stridelake.plans import queries
+from stridelake.plans import jobs, queries
 from stridelake import catalog
 from stridelake.plans.reference_sql import REFERENCE_SQL
+from stridelake.sources.schemas import LANDED
 
 SAMPLE_QUERIES = [
     "zone_distribution", "recent_runs", "run_biomechanics", "weekly_intensity_samples", "weekly_intensity",
@@ -48,6 +50,28 @@ def test_samples_shuffle_once(spark, data_root, name, broadcast):
     assert (len(of_samples), len(scans)) == (1, 2), f"{name} scans run records {len(scans)} times"
 
 
+@pytest.mark.parametrize("broadcast", ["-1", "10m"])
+def test_appended_samples_shuffle_once(spark, tmp_path, broadcast):
+    """The same holds for samples on their way into the table, which are sorted once, by month."""
+    run, landed = "athlete_id BIGINT, activity_id STRING", dt.datetime(2026, 1, 3)
+    row = {"athlete_id": 1, "activity_id": "7", "source_file": "run_2026-01-02_7.zip", "landed_at": landed, "timestamp": dt.datetime(2026, 1, 2)}
+    names = spark.createDataFrame([], LANDED["run_records"]).columns
+    spark.createDataFrame([tuple(row.get(n) for n in names)], LANDED["run_records"]).write.parquet(str(tmp_path / "records"))
+    spark.createDataFrame([(1, "7", landed)], f"{run}, first_landed_at TIMESTAMP_NTZ").write.parquet(str(tmp_path / "landings"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        samples = jobs.new_samples(spark.read.parquet(str(tmp_path / "records")), spark.read.parquet(str(tmp_path / "landings")))
+        samples = samples.sortWithinPartitions("month", "athlete_id", "activity_id", "timestamp")
+        plan = spark._jvm.PythonSQLUtils.explainString(samples._jdf.queryExecution(), "formatted")
+        assert samples.count() == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = re.findall(r"\(\d+\) Exchange\nInput[^\n]*", plan)
+    assert len([e for e in exchanges if " timestamp#" in e or "[timestamp#" in e]) == 1, "\n".join(exchanges)
+    assert len(re.findall(r"\(\d+\) Sort\nInput[^\n]*month#", plan)) == 1, plan
+
+
 @pytest.mark.parametrize("name", ["run_load_inputs", "run_tss", "daily_load", "load_curve", "load_status"])
 def test_dates_reach_the_scan_of_samples(spark, data_root, name):
     plan = physical(getattr(queries, name)(spark, f"{data_root}/sf0.001"))

@@ -101,6 +101,21 @@ def test_a_landing_cut_by_a_batch_waits_for_its_rest(spark, tmp_path):
     assert read() == {(1, "a"): 3, (1, "c"): 1, (1, "b"): 2}
 
 
+def test_only_the_newest_landing_waits(spark, tmp_path):
+    """Of three made-up runs in one batch, two are published without being stored a second time."""
+    day = lambda d: dt.datetime(2026, 1, d)
+    rows = [(1, run, f"run_2026-01-0{d}_{run}.zip", day(d), day(1) + dt.timedelta(seconds=k)) for run, d in (("a", 2), ("b", 3), ("c", 4)) for k in range(3)]
+    names = "athlete_id long, activity_id string, source_file string, landed_at timestamp_ntz, timestamp timestamp_ntz"
+    batch = spark.createDataFrame(rows, names).unionByName(spark.createDataFrame([], LANDED["run_records"]), allowMissingColumns=True)
+    path = str(tmp_path / "samples")
+    take_in(batch, 0, path)
+    assert run_sizes(spark.read.parquet(path)) == {(1, "a"): 3, (1, "b"): 3}
+    assert run_sizes(spark.read.parquet(f"{path}_pending")) == {(1, "c"): 3}
+    take_in(batch, 0, path)  # a replayed batch
+    publish_rest(spark, path)
+    assert run_sizes(spark.read.parquet(path)) == {(1, "a"): 3, (1, "b"): 3, (1, "c"): 3}
+
+
 def test_sync_with_restarts_equals_full_rebuild(spark, data_root, tmp_path):
     source = Path(data_root) / "odd"
     staged, landing = tmp_path / "staged", tmp_path / "landing"
